@@ -1,0 +1,32 @@
+"""Join helpers for dimension lookups."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A dimension with at most this many rows is broadcast to every task.
+# Product catalogues and city lookups stay far below it.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def row_count_at_most(df: DataFrame, limit: int) -> bool:
+    """True when ``df`` has at most ``limit`` rows; stops counting past the limit."""
+    return df.limit(limit + 1).count() <= limit
+
+
+def lookup_join(fact: DataFrame, dim: DataFrame, on, how: str = "left",
+                bound: DataFrame | None = None,
+                max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Join a large fact to a dimension, broadcasting the dimension only when its size is checked.
+
+    ``bound`` is a DataFrame with at least as many rows as ``dim`` (usually the
+    raw feed the dimension is built from, whose count Parquet answers from
+    file footers). When it holds at most ``max_rows`` rows the dimension is
+    broadcast and the fact side is never shuffled; otherwise the planner's
+    shuffle join with adaptive skew handling takes over.
+    """
+    check = dim if bound is None else bound
+    if row_count_at_most(check, max_rows):
+        return fact.join(F.broadcast(dim), on, how)
+    return fact.join(dim, on, how)
