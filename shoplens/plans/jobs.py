@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import orders, products, sales, topk
+from shoplens.operators import cohorts, customers, orders, products, sales, topk
 from shoplens.sources.feeds import load_feeds, read_feed
 
 
@@ -123,3 +123,58 @@ def top_products(spark: SparkSession, folder: str) -> DataFrame:
 def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
     return topk.filter_orders(fact_rows(spark, folder), "2024-10-01", "2024-12-31",
                               ["Electronics", "Beauty"], [], "Delivered")
+
+
+# Customers, RFM and cohorts
+def customer_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_dimension(fact_rows(spark, folder))
+
+
+def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_rfm(fact_rows(spark, folder))
+
+
+def customer_recency(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_recency(fact_rows(spark, folder))
+
+
+def recency_monetary_scores(spark: SparkSession, folder: str) -> DataFrame:
+    rfm = customers.with_recency(customers.customer_rfm(fact_rows(spark, folder)))
+    return customers.recency_monetary_scores(rfm).select(
+        "customer_id", "recency_days", "monetary", "r_score", "m_score")
+
+
+def frequency_rank_score(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.frequency_rank_score(customers.customer_rfm(fact_rows(spark, folder)))
+
+
+def rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.rfm_segments(fact_rows(spark, folder))
+
+
+def rfm_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.rfm_summary(customers.rfm_segments(fact_rows(spark, folder)))
+
+
+def segment_share(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.segment_share(customers.rfm_segments(fact_rows(spark, folder)))
+
+
+def customer_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_profile(fact_rows(spark, folder))
+
+
+def segment_city_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.segment_city_mix(customers.customer_profile(fact_rows(spark, folder)))
+
+
+def cohort_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return cohorts.cohort_counts(fact_rows(spark, folder))
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return cohorts.cohort_retention(cohorts.cohort_counts(fact_rows(spark, folder)))
+
+
+def cohort_revenue_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return cohorts.cohort_revenue_retention(fact_rows(spark, folder))
