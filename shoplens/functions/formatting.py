@@ -14,35 +14,40 @@ import math
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
-def _fixed_text(value, places: int):
-    if value is None or (isinstance(value, float) and math.isnan(value)):
-        return None
-    return f"{value:.{places}f}"
+def _make_udfs():
+    """Build the formatting UDFs as closures so executors need not import this package."""
 
+    def fixed_text(value, places: int):
+        if value is None or math.isnan(value):
+            return None
+        return f"{value:.{places}f}"
 
-def _inr_text(value):
-    if value is None or (isinstance(value, float) and math.isnan(value)):
-        return "₹0"
-    if value >= 1e7:
-        return f"₹{value / 1e7:.2f} Cr"
-    if value >= 1e5:
-        return f"₹{value / 1e5:.1f}L"
-    if value >= 1e3:
-        return f"₹{value / 1e3:.1f}K"
-    return f"₹{int(value)}"
+    def inr_text(value):
+        if value is None or math.isnan(value):
+            return "₹0"
+        if value >= 1e7:
+            return f"₹{value / 1e7:.2f} Cr"
+        if value >= 1e5:
+            return f"₹{value / 1e5:.1f}L"
+        if value >= 1e3:
+            return f"₹{value / 1e3:.1f}K"
+        return f"₹{int(value)}"
 
+    def fixed_batch(values: pd.Series, places: pd.Series) -> pd.Series:
+        return pd.Series([fixed_text(None if pd.isna(v) else float(v), int(p))
+                          for v, p in zip(values, places)], dtype=object)
 
-@F.pandas_udf("string")
-def _fixed_udf(values: pd.Series, places: pd.Series) -> pd.Series:
-    return pd.Series([_fixed_text(None if pd.isna(v) else float(v), int(p))
-                      for v, p in zip(values, places)], dtype=object)
+    def inr_batch(values: pd.Series) -> pd.Series:
+        return pd.Series([inr_text(None if pd.isna(v) else float(v)) for v in values],
+                         dtype=object)
 
+    return (F.pandas_udf(fixed_batch, StringType()), F.pandas_udf(inr_batch, StringType()))
 
-@F.pandas_udf("string")
-def _inr_udf(values: pd.Series) -> pd.Series:
-    return pd.Series([_inr_text(None if pd.isna(v) else float(v)) for v in values], dtype=object)
+
+_fixed_udf, _inr_udf = _make_udfs()
 
 
 def fixed(col: Column, places: int) -> Column:

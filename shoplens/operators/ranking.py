@@ -126,3 +126,29 @@ def bin_by_edges(value: Column, edges: list[Column]) -> Column:
     for edge in edges:
         total = total + F.when(edge < value, 1).otherwise(0)
     return total.cast("int")
+
+
+def positions_within(counts: DataFrame, groups: list[str], value: str, weight: str,
+                     partitions: int | None = None) -> DataFrame:
+    """Add ``start`` and ``end``: the 0-based position range of each value within its group.
+
+    ``counts`` has one row per (groups, value) with a non-negative ``weight``
+    (how many times the value occurs). Rows are range-partitioned on
+    (groups, value); per-partition group totals (at most partitions + groups
+    rows) give the offsets, so no group is gathered in one task.
+    """
+    ranged = (counts.repartitionByRange(partitions or _default_partitions(counts), *groups, value)
+              .withColumn(_PART, F.spark_partition_id()))
+    sizes = ranged.groupBy(_PART, *groups).agg(F.sum(weight).alias("_size"))
+    before = (Window.partitionBy(*groups).orderBy(_PART)
+              .rowsBetween(Window.unboundedPreceding, -1)) if groups else \
+        Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(_PART, *groups, F.coalesce(F.sum("_size").over(before), F.lit(0))
+                           .cast("long").alias("_offset"))
+    running = (Window.partitionBy(_PART, *groups).orderBy(value)
+               .rowsBetween(Window.unboundedPreceding, 0))
+    return (ranged.withColumn("_within", F.sum(weight).over(running))
+            .join(F.broadcast(offsets), [_PART, *groups])
+            .withColumn("start", F.col("_offset") + F.col("_within") - F.col(weight))
+            .withColumn("end", F.col("_offset") + F.col("_within"))
+            .drop(_PART, "_offset", "_within"))

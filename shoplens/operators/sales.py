@@ -19,7 +19,10 @@ from shoplens.operators.measures import (AVG_DELIVERY_SQL, AVG_DISCOUNT_SQL, COR
                                          AVG_ORDER_VALUE_SQL, ratio_half_up_sql)
 from shoplens.operators.orders import FACT_CTE_SQL
 
-_ALL = Window.partitionBy()
+
+def _all() -> Window:
+    """A window over all rows of a small summary result."""
+    return Window.partitionBy()
 
 
 def _in_range(fact: DataFrame, date_from: str | None, date_to: str | None) -> DataFrame:
@@ -121,7 +124,7 @@ def payment_summary(fact: DataFrame) -> DataFrame:
     """Per payment method: core measures and share of all orders (2 places)."""
     grouped = fact.groupBy("payment_method").agg(*m.core())
     return (grouped.withColumn("pct_of_orders", ratio_half_up(
-                F.col("total_orders") * F.lit(100), F.sum("total_orders").over(_ALL)))
+                F.col("total_orders") * F.lit(100), F.sum("total_orders").over(_all())))
             .orderBy(F.desc("total_orders"), F.asc_nulls_last("payment_method")))
 
 
@@ -136,14 +139,14 @@ def ab_summary(fact: DataFrame) -> DataFrame:
 def category_share(fact: DataFrame) -> DataFrame:
     """Each department's percent of total revenue, unrounded."""
     grouped = fact.groupBy("category").agg(m.total_revenue())
-    share = F.col("total_revenue") * F.lit(100) / F.sum("total_revenue").over(_ALL)
+    share = F.col("total_revenue") * F.lit(100) / F.sum("total_revenue").over(_all())
     return grouped.withColumn("share_pct", share).orderBy(F.desc("total_revenue"), "category")
 
 
 def status_mix(fact: DataFrame) -> DataFrame:
     """Orders and percent of orders per status, counted from the data."""
     grouped = fact.groupBy("status").agg(F.count(F.lit(1)).alias("orders"))
-    share = F.col("orders") * F.lit(100) / F.sum("orders").over(_ALL)
+    share = F.col("orders") * F.lit(100) / F.sum("orders").over(_all())
     return grouped.withColumn("share_pct", share).orderBy(F.desc("orders"))
 
 

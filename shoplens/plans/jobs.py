@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import cohorts, customers, orders, products, sales, topk
+from shoplens.operators import (cohorts, customers, experiments, forecast, orders, products,
+                                sales, topk)
 from shoplens.sources.feeds import load_feeds, read_feed
 
 
@@ -178,3 +179,61 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 def cohort_revenue_retention(spark: SparkSession, folder: str) -> DataFrame:
     return cohorts.cohort_revenue_retention(fact_rows(spark, folder))
+
+
+# Forecast
+def revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.revenue_trend(fact_rows(spark, folder))
+
+
+def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.revenue_forecast(fact_rows(spark, folder), periods=3)
+
+
+def actuals_and_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.actuals_and_forecast(fact_rows(spark, folder), periods=3)
+
+
+def forecast_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.forecast_outlook(actuals_and_forecast(spark, folder))
+
+
+def grouped_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.grouped_revenue_forecast(fact_rows(spark, folder), ["category"], periods=3)
+
+
+# A/B tests
+def ab_describe(spark: SparkSession, folder: str) -> DataFrame:
+    return experiments.ab_describe(fact_rows(spark, folder), "amount")
+
+
+def welch_test(spark: SparkSession, folder: str) -> DataFrame:
+    return experiments.welch_test(fact_rows(spark, folder), "amount")
+
+
+def mann_whitney(spark: SparkSession, folder: str) -> DataFrame:
+    return experiments.mann_whitney(fact_rows(spark, folder), "amount")
+
+
+def ab_effect(spark: SparkSession, folder: str) -> DataFrame:
+    return experiments.ab_effect(fact_rows(spark, folder), "amount")
+
+
+def ab_test(spark: SparkSession, folder: str) -> DataFrame:
+    return experiments.ab_test(fact_rows(spark, folder), "amount")
+
+
+def ab_test_all(spark: SparkSession, folder: str) -> DataFrame:
+    return experiments.ab_test_all(fact_rows(spark, folder))
+
+
+def ab_test_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return experiments.ab_test_by_category(fact_rows(spark, folder), "amount")
+
+
+def ab_density(spark: SparkSession, folder: str) -> DataFrame:
+    return experiments.ab_density(ab_describe(spark, folder))
+
+
+def assign_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    return experiments.assign_buckets(fact_rows(spark, folder), ["A", "B"], [0.5, 0.5], "exp-2025")
