@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.session import shared_dir
+
 _PART = "_rank_part"
 _ROW = "_rank_row"
 
@@ -30,21 +32,39 @@ def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
             .drop(key))
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str],
+                   how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where null equals null (a null group is a group)."""
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+                           *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+        cond = c if cond is None else cond & c
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def _default_partitions(df: DataFrame) -> int:
     conf = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
     return max(1, int(conf))
 
 
+def _pinned(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared folder so its partitioning is fixed from now on."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _ranged(df: DataFrame, order: list[str], partitions: int) -> DataFrame:
     """Range-partition and sort by ``order``; tag each row with its partition and row id.
 
     The row id of ``monotonically_increasing_id`` is (partition << 33) + the
     row's index in the sorted partition.
     """
-    return (df.repartitionByRange(partitions, *order)
-            .sortWithinPartitions(*order)
-            .withColumn(_PART, F.spark_partition_id())
-            .withColumn(_ROW, F.monotonically_increasing_id()))
+    return _pinned(df.repartitionByRange(partitions, *order)
+                   .sortWithinPartitions(*order)
+                   .withColumn(_PART, F.spark_partition_id())
+                   .withColumn(_ROW, F.monotonically_increasing_id()))
 
 
 def _offsets(sizes: DataFrame, size_col: str) -> DataFrame:
@@ -78,8 +98,8 @@ def value_counts_with_positions(values: DataFrame, value: str,
     """
     counts = (values.where(F.col(value).isNotNull())
               .groupBy(value).agg(F.count(F.lit(1)).alias("_count")))
-    ranged = counts.repartitionByRange(partitions or _default_partitions(values), value) \
-        .withColumn(_PART, F.spark_partition_id())
+    ranged = _pinned(counts.repartitionByRange(partitions or _default_partitions(values), value)
+                     .withColumn(_PART, F.spark_partition_id()))
     sizes = ranged.groupBy(_PART).agg(F.sum("_count").alias("_size"))
     running = Window.partitionBy(_PART).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     return (ranged.withColumn("_within", F.sum("_count").over(running))
@@ -137,8 +157,9 @@ def positions_within(counts: DataFrame, groups: list[str], value: str, weight: s
     (groups, value); per-partition group totals (at most partitions + groups
     rows) give the offsets, so no group is gathered in one task.
     """
-    ranged = (counts.repartitionByRange(partitions or _default_partitions(counts), *groups, value)
-              .withColumn(_PART, F.spark_partition_id()))
+    ranged = _pinned(counts.repartitionByRange(partitions or _default_partitions(counts),
+                                               *groups, value)
+                     .withColumn(_PART, F.spark_partition_id()))
     sizes = ranged.groupBy(_PART, *groups).agg(F.sum(weight).alias("_size"))
     before = (Window.partitionBy(*groups).orderBy(_PART)
               .rowsBetween(Window.unboundedPreceding, -1)) if groups else \
@@ -147,8 +168,8 @@ def positions_within(counts: DataFrame, groups: list[str], value: str, weight: s
                            .cast("long").alias("_offset"))
     running = (Window.partitionBy(_PART, *groups).orderBy(value)
                .rowsBetween(Window.unboundedPreceding, 0))
-    return (ranged.withColumn("_within", F.sum(weight).over(running))
-            .join(F.broadcast(offsets), [_PART, *groups])
+    return (join_null_safe(ranged.withColumn("_within", F.sum(weight).over(running)),
+                           F.broadcast(offsets), [_PART, *groups])
             .withColumn("start", F.col("_offset") + F.col("_within") - F.col(weight))
             .withColumn("end", F.col("_offset") + F.col("_within"))
             .drop(_PART, "_offset", "_within"))

@@ -18,6 +18,7 @@ from shoplens.operators.measures import (AVG_DELIVERY_SQL, AVG_DISCOUNT_SQL, COR
                                          TOTAL_REVENUE_SQL, UNIQUE_CUSTOMERS_SQL,
                                          AVG_ORDER_VALUE_SQL, ratio_half_up_sql)
 from shoplens.operators.orders import FACT_CTE_SQL
+from shoplens.operators.ranking import attach_scalars
 
 
 def _all() -> Window:
@@ -54,7 +55,7 @@ def kpi_growth(fact: DataFrame, recent_rows: int = 25000) -> DataFrame:
     cutoff = ranked.agg(F.coalesce(
         F.max(F.when(F.col("rows_from_newest") >= recent_rows, F.col("date"))),
         F.min("date")).alias("cutoff"))
-    totals = daily.crossJoin(F.broadcast(cutoff)).agg(
+    totals = attach_scalars(daily, cutoff).agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_orders"),
         F.coalesce(F.sum("rev"), F.lit(0)).cast("long").alias("total_revenue"),
         F.coalesce(F.sum(F.when(F.col("date") < F.col("cutoff"), F.col("n"))), F.lit(0))

@@ -12,8 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import (cohorts, customers, experiments, forecast, orders, products,
-                                sales, topk)
+from shoplens.operators import (approx, carts, cohorts, customers, experiments, feed_quality,
+                                forecast, funnel, orders, products, reports, sales, topk)
 from shoplens.sources.feeds import load_feeds, read_feed
 
 
@@ -237,3 +237,69 @@ def ab_density(spark: SparkSession, folder: str) -> DataFrame:
 
 def assign_buckets(spark: SparkSession, folder: str) -> DataFrame:
     return experiments.assign_buckets(fact_rows(spark, folder), ["A", "B"], [0.5, 0.5], "exp-2025")
+
+
+# Clickstream funnels
+def conversion_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    return funnel.conversion_funnel(read_feed(spark, folder, "site_events"))
+
+
+def session_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return funnel.session_summary(read_feed(spark, folder, "site_events"))
+
+
+def product_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    return funnel.product_funnel(read_feed(spark, folder, "site_events"))
+
+
+# Carts
+def flatten_carts(spark: SparkSession, folder: str) -> DataFrame:
+    return carts.flatten_carts(read_feed(spark, folder, "cart_feed"))
+
+
+def cart_lines_valued(spark: SparkSession, folder: str) -> DataFrame:
+    feed = read_feed(spark, folder, "product_feed")
+    return carts.cart_lines_valued(carts.flatten_carts(read_feed(spark, folder, "cart_feed")),
+                                   products.load_products(feed), product_bound=feed)
+
+
+def cart_product_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return carts.cart_product_coverage(cart_lines_valued(spark, folder))
+
+
+# Feed quality
+def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_quality.late_arrival_report(read_feed(spark, folder, "order_feed"))
+
+
+def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_quality.order_status_transitions(read_feed(spark, folder, "order_feed"))
+
+
+def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
+    feeds = load_feeds(spark, folder)
+    return feed_quality.constraint_violations(
+        feeds.orders, feeds.products, products.load_products(feeds.products), feeds.geo,
+        carts.flatten_carts(feeds.carts))
+
+
+# Approximate aggregates
+def approx_unique_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_unique_customers(fact_rows(spark, folder))
+
+
+def approx_amount_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_amount_percentiles(fact_rows(spark, folder))
+
+
+def approx_monetary_edges(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_monetary_edges(customers.customer_rfm(fact_rows(spark, folder)))
+
+
+# Reports
+def inr_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.inr_report(sales.category_summary(fact_rows(spark, folder)))
+
+
+def warehouse_checks(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.warehouse_checks(fact_rows(spark, folder))
