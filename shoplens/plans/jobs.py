@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import (approx, carts, cohorts, customers, experiments, feed_quality,
                                 forecast, funnel, orders, products, reports, sales, topk)
+from shoplens.plans import dashboard, warehouse
+from shoplens.schemas import RUN_MANIFEST
+from shoplens.session import run_dir
+from shoplens.sources import export, staging
 from shoplens.sources.feeds import load_feeds, read_feed
 
 
@@ -30,7 +34,7 @@ def fact_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Warehouse tables
-def build_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
+def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
     return fact_rows(spark, folder)
 
 
@@ -303,3 +307,36 @@ def inr_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_checks(spark: SparkSession, folder: str) -> DataFrame:
     return reports.warehouse_checks(fact_rows(spark, folder))
+
+
+# Loads, staging, export and refresh; each writes under a fresh folder of the
+# shared checkpoint location.
+def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    return warehouse.build_warehouse(spark, load_feeds(spark, folder), run_dir(spark, "warehouse"),
+                                     api_source=folder)
+
+
+def run_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    root = run_dir(spark, "warehouse")
+    warehouse.build_warehouse(spark, load_feeds(spark, folder), root, api_source=folder)
+    return spark.read.schema(RUN_MANIFEST).json(warehouse.WarehouseLayout(root).manifest)
+
+
+def stage_feeds_csv(spark: SparkSession, folder: str) -> DataFrame:
+    feeds = load_feeds(spark, folder)
+    dim = products.load_products(feeds.products)
+    fact = orders.build_fact_orders(feeds.orders, dim, feeds.geo, product_bound=feeds.products,
+                                    geo_bound=feeds.geo)
+    return staging.stage_feeds_csv(spark, dim, carts.flatten_carts(feeds.carts), fact,
+                                   run_dir(spark, "staged"))
+
+
+def export_orders(spark: SparkSession, folder: str) -> DataFrame:
+    filtered = filter_orders(spark, folder)
+    result = export.export_orders(spark, filtered, run_dir(spark, "export"),
+                                  "2024-10-01", "2024-12-31")
+    return result.rows
+
+
+def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.dashboard_refresh(spark, fact_rows(spark, folder), run_dir(spark, "dashboard"))
