@@ -151,3 +151,7 @@ PRODUCT_FUNNEL_SQL = """SELECT product_id,
 FROM site_events
 WHERE product_id IS NOT NULL AND event_type IN ('product_view', 'add_to_cart', 'purchase')
 GROUP BY product_id"""
+
+STREAM_EVENT_COUNTS_SQL = """SELECT date_trunc('hour', event_ts) AS window_start, event_type,
+       count(DISTINCT event_id) AS events
+FROM site_events GROUP BY 1, 2"""

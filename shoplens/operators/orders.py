@@ -63,8 +63,13 @@ def classify_orders(latest: DataFrame, products: DataFrame, city_geo: DataFrame
     return with_geo.withColumn("reason", reason)
 
 
-def enrich_orders(classified: DataFrame, loaded_at: Column | None = None) -> DataFrame:
-    """Fact rows from classified order versions that were not rejected."""
+def enrich_orders(classified: DataFrame, loaded_at: Column | None = None,
+                  keep: list[str] | None = None) -> DataFrame:
+    """Fact rows from classified order versions that were not rejected.
+
+    ``keep`` names extra input columns to carry along (such as ingested_at).
+    """
+    keep = keep or []
     kept = classified.where(F.col("reason").isNull())
     quantity = F.coalesce(F.col("quantity"), F.lit(1)).cast("int")
     discount = F.coalesce(F.col("discount"), F.lit(0.0))
@@ -79,8 +84,9 @@ def enrich_orders(classified: DataFrame, loaded_at: Column | None = None) -> Dat
         flag_returns(F.col("status")).alias("is_returned"),
         "ab_group",
         (loaded_at if loaded_at is not None else F.current_timestamp()).alias("loaded_at"),
+        *keep,
     )
-    return add_calendar(fact, "date").select(*FACT_COLUMNS)
+    return add_calendar(fact, "date").select(*FACT_COLUMNS, *keep)
 
 
 def quarantine_rows(classified: DataFrame) -> DataFrame:

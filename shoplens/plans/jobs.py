@@ -18,7 +18,8 @@ from shoplens.plans import dashboard, warehouse
 from shoplens.schemas import RUN_MANIFEST
 from shoplens.session import run_dir
 from shoplens.sources import export, staging
-from shoplens.sources.feeds import load_feeds, read_feed
+from shoplens.sources.feeds import load_feeds, read_feed, stream_feed
+from shoplens.streaming import events_stream, orders_stream
 
 
 def product_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -340,3 +341,42 @@ def export_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.dashboard_refresh(spark, fact_rows(spark, folder), run_dir(spark, "dashboard"))
+
+
+# Streams: each runs over everything landed so far and returns its table.
+def _upsert(spark: SparkSession, folder: str, with_daily: bool) -> tuple[str, str]:
+    root = run_dir(spark, "order-stream")
+    feed = read_feed(spark, folder, "product_feed")
+    products.load_products(feed).write.mode("overwrite").parquet(f"{root}/dim_products")
+    query = orders_stream.start_order_upsert(
+        stream_feed(spark, folder, "order_feed"), spark.read.parquet(f"{root}/dim_products"),
+        read_feed(spark, folder, "city_geo"), f"{root}/fact_orders", f"{root}/quarantine",
+        f"{root}/_checkpoint", daily=f"{root}/daily_revenue" if with_daily else None)
+    query.awaitTermination()
+    return f"{root}/fact_orders", f"{root}/daily_revenue"
+
+
+def incremental_order_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    table, _ = _upsert(spark, folder, with_daily=False)
+    return orders_stream.read_upserted_orders(spark, table)
+
+
+def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    _, daily = _upsert(spark, folder, with_daily=True)
+    return orders_stream.read_daily(spark, daily)
+
+
+def stream_event_counts(spark: SparkSession, folder: str) -> DataFrame:
+    root = run_dir(spark, "event-counts")
+    query = events_stream.start_event_counts(stream_feed(spark, folder, "site_events"),
+                                             f"{root}/hourly", f"{root}/_checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{root}/hourly").orderBy("window_start", "event_type")
+
+
+def stream_session_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    root = run_dir(spark, "session-funnel")
+    query = events_stream.start_session_funnel(stream_feed(spark, folder, "site_events"),
+                                               f"{root}/visits", f"{root}/_checkpoint")
+    query.awaitTermination()
+    return events_stream.funnel_from_visits(spark, f"{root}/visits")

@@ -1,0 +1,32 @@
+"""Partition-level replacement of small parts of a Parquet table from a micro-batch."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shoplens.session import shared_dir
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception as err:  # a missing folder surfaces as an analysis error
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) \
+                or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return False
+        raise
+
+
+def replace_partitions(rows: DataFrame, path: str, partition_col: str) -> None:
+    """Overwrite only the partitions of ``path`` that ``rows`` has values for.
+
+    ``rows`` usually reads from ``path`` itself, so it is first checkpointed
+    to the shared folder; the write then no longer depends on the files it
+    replaces.
+    """
+    spark = rows.sparkSession
+    shared_dir(spark)
+    pinned = rows.checkpoint(eager=True)
+    (pinned.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(path))
