@@ -101,7 +101,8 @@ def project(fit: DataFrame, periods: int = 3, groups: list[str] | None = None) -
         month_key(F.add_months(month_start(F.col("last_month")), F.col("_i"))).alias("month"),
         t.alias("t"),
         half_even(F.greatest(pred, F.lit(0.0))).cast("long").alias("forecast"),
-        half_even(F.greatest(pred - band, F.lit(0.0))).cast("long").alias("ci_lower"),
+        F.when(band.isNotNull(), half_even(F.greatest(pred - band, F.lit(0.0))))
+        .cast("long").alias("ci_lower"),
         half_even(pred + band).cast("long").alias("ci_upper"),
         half_even(F.col("r_squared"), 3).alias("r_squared"),
         half_even(F.col("slope"), 2).alias("slope"),
@@ -178,7 +179,8 @@ fc AS (SELECT {gsel}strftime(CAST(last_month || '-01' AS DATE) + to_months(CAST(
                 AS band, r_squared, slope
        FROM fit3, range(1, 4) AS r(i) WHERE n >= 2),
 out AS (SELECT {gsel}month, t, CAST(round_even(greatest(pred, 0), 0) AS BIGINT) AS forecast,
-               CAST(round_even(greatest(pred - band, 0), 0) AS BIGINT) AS ci_lower,
+               CAST(CASE WHEN band IS NOT NULL THEN round_even(greatest(pred - band, 0), 0) END
+                    AS BIGINT) AS ci_lower,
                CAST(round_even(pred + band, 0) AS BIGINT) AS ci_upper,
                round_even(r_squared * 1000, 0) / 1000 AS r_squared,
                round_even(slope * 100, 0) / 100 AS slope
