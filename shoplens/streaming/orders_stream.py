@@ -37,7 +37,7 @@ def merge_order_batch(batch: DataFrame, epoch_id: int, products: DataFrame, city
         if not table_exists(spark, table):
             (incoming.hint("rebalance", "month").write.mode("overwrite")
              .partitionBy("month").parquet(table))
-            touched_dates = incoming.select("date").distinct()
+            touched_dates = incoming.select("date").distinct().checkpoint(eager=True)
         else:
             stored = spark.read.parquet(table).select(*STORED_COLUMNS)
             current = stored.join(incoming.select("order_id"), "order_id", "left_semi")
@@ -46,11 +46,13 @@ def merge_order_batch(batch: DataFrame, epoch_id: int, products: DataFrame, city
                      .where(F.col("_old").isNull() | (F.col("ingested_at") > F.col("_old")))
                      .select(*STORED_COLUMNS))
             replaced = current.join(newer.select("order_id"), "order_id", "left_semi")
+            # Dates whose totals change, fixed before the partitions they come from are replaced.
+            touched_dates = (newer.select("date").union(replaced.select("date")).distinct()
+                             .checkpoint(eager=True))
             months = newer.select("month").union(replaced.select("month")).distinct()
             kept = (stored.join(F.broadcast(months), "month", "left_semi")
                     .join(newer.select("order_id"), "order_id", "left_anti"))
             replace_partitions(kept.unionByName(newer).select(*STORED_COLUMNS), table, "month")
-            touched_dates = newer.select("date").union(replaced.select("date")).distinct()
     finally:
         classified.unpersist()
     if daily is not None:
@@ -63,12 +65,12 @@ def refresh_daily(spark: SparkSession, table: str, daily: str, touched_dates: Da
     months = dates.select(F.date_format("date", "yyyy-MM").alias("month")).distinct()
     fact = (spark.read.parquet(table).join(F.broadcast(months), "month", "left_semi")
             .join(F.broadcast(dates), "date", "left_semi"))
-    fresh = daily_revenue(fact)
+    fresh = daily_revenue(fact).withColumn("month", F.date_format("date", "yyyy-MM"))
     if table_exists(spark, daily):
-        old = spark.read.parquet(daily).join(F.broadcast(dates), "date", "left_anti")
+        old = (spark.read.parquet(daily).join(F.broadcast(months), "month", "left_semi")
+               .join(F.broadcast(dates), "date", "left_anti"))
         fresh = old.unionByName(fresh)
-    fresh = fresh.withColumn("_month", F.date_format("date", "yyyy-MM"))
-    replace_partitions(fresh, daily, "_month")
+    replace_partitions(fresh, daily, "month")
 
 
 def start_order_upsert(orders_stream: DataFrame, products: DataFrame, city_geo: DataFrame,
