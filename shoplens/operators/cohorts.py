@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.calendar import month_index
 from shoplens.functions.rounding import half_even
 from shoplens.operators.orders import FACT_CTE_SQL
-from shoplens.operators.ranking import attach_scalars
+from shoplens.operators.ranking import attach_scalars, pin
 
 
 def customer_months(fact: DataFrame) -> DataFrame:
@@ -40,6 +40,7 @@ def cohort_retention(counts: DataFrame) -> DataFrame:
     One row per cohort and per period that occurs in any cohort.
     retention_pct = customers / period-0 customers, half-even to 3 places, x 100.
     """
+    counts = pin(counts)
     periods = counts.agg(F.array_sort(F.collect_set("period_number")).alias("_periods"))
     cohorts = counts.groupBy("cohort_month").agg(
         F.max(F.when(F.col("period_number") == 0, F.col("customers"))).alias("_size"))

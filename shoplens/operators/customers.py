@@ -15,8 +15,8 @@ from shoplens.functions.calendar import month_key
 from shoplens.functions.rounding import half_even, ratio_half_up
 from shoplens.operators.measures import ratio_half_up_sql
 from shoplens.operators.orders import FACT_CTE_SQL
-from shoplens.operators.ranking import (attach_scalars, bin_by_edges, exact_quantiles,
-                                        global_positions)
+from shoplens.operators.ranking import (attach_scalars, bin_by_edges,
+                                        exact_quantiles_by_column, global_positions, pin)
 
 QUINTILE_PROBS = [0.2, 0.4, 0.6, 0.8]
 
@@ -81,11 +81,11 @@ def recency_monetary_scores(rfm_with_recency: DataFrame) -> DataFrame:
     Edges are the exact 20/40/60/80% quantiles over all customers; a value's
     bin is 1 + the number of edges strictly below it.
     """
-    r_edges = exact_quantiles(rfm_with_recency, "recency_days", QUINTILE_PROBS) \
-        .select(*[F.col(f"q{i}").alias(f"_r{i}") for i in range(4)])
-    m_edges = exact_quantiles(rfm_with_recency, "monetary", QUINTILE_PROBS) \
-        .select(*[F.col(f"q{i}").alias(f"_m{i}") for i in range(4)])
-    scored = attach_scalars(attach_scalars(rfm_with_recency, r_edges), m_edges)
+    edges = exact_quantiles_by_column(rfm_with_recency, ["recency_days", "monetary"],
+                                      QUINTILE_PROBS).select(
+        *[F.col(f"recency_days_q{i}").alias(f"_r{i}") for i in range(4)],
+        *[F.col(f"monetary_q{i}").alias(f"_m{i}") for i in range(4)])
+    scored = attach_scalars(rfm_with_recency, edges)
     r_bin = bin_by_edges(F.col("recency_days"), [F.col(f"_r{i}") for i in range(4)])
     m_bin = bin_by_edges(F.col("monetary"), [F.col(f"_m{i}") for i in range(4)])
     return scored.withColumns({
@@ -123,7 +123,16 @@ RFM_COLUMNS = ["customer_id", "frequency", "monetary", "last_order_date", "first
 
 def rfm_segments(fact: DataFrame) -> DataFrame:
     """The customer RFM table with recency, three quintile scores, their sum and segment."""
-    rfm = with_recency(customer_rfm(fact))
+    return segments_from_rfm(with_recency(customer_rfm(fact)))
+
+
+def segments_from_rfm(rfm_with_recency: DataFrame) -> DataFrame:
+    """Scores and segments from one row per customer with the RFM measures and recency_days.
+
+    The customer table is checkpointed once, since the recency and spend
+    edges and the frequency ranks each read it.
+    """
+    rfm = pin(rfm_with_recency)
     rm = recency_monetary_scores(rfm)
     f = frequency_rank_score(rfm).select("customer_id", "f_score")
     joined = rm.join(f, "customer_id")
@@ -164,11 +173,26 @@ def segment_share(segments: DataFrame) -> DataFrame:
 
 
 def customer_profile(fact: DataFrame) -> DataFrame:
-    """One row per customer: home city, tier and age band, cohort, RFM figures and segment."""
-    dim = customer_dimension(fact).select("customer_id", "city", "tier", "age_group")
-    seg = rfm_segments(fact).select("customer_id", month_key(F.col("first_order_date"))
-                                    .alias("cohort_month"), "frequency", "monetary",
-                                    "recency_days", "rfm_score", "segment")
+    """One row per customer: home city, tier and age band, cohort, RFM figures and segment.
+
+    The dimension attributes and the RFM measures come from one aggregation
+    of the fact rows.
+    """
+    seq = F.struct(order_number(F.col("order_id")), F.col("order_id"))
+    both = pin(with_recency(fact.groupBy("customer_id").agg(
+        *[F.min_by(c, F.when(F.col(c).isNotNull(), seq)).alias(c)
+          for c in ("city", "tier", "age_group")],
+        F.count(F.lit(1)).alias("frequency"),
+        F.sum("amount").cast("long").alias("monetary"),
+        F.max("date").alias("last_order_date"),
+        F.min("date").alias("first_order_date"),
+        ratio_half_up(F.sum("amount"), F.count("amount")).alias("avg_order_value"),
+        F.countDistinct("category").alias("categories_bought"),
+        F.sum("is_returned").cast("long").alias("total_returns"))))
+    dim = both.select("customer_id", "city", "tier", "age_group")
+    seg = segments_from_rfm(both.drop("city", "tier", "age_group")).select(
+        "customer_id", month_key(F.col("first_order_date")).alias("cohort_month"), "frequency",
+        "monetary", "recency_days", "rfm_score", "segment")
     return dim.join(seg, "customer_id").select(
         "customer_id", "city", "tier", "age_group", "cohort_month", "frequency", "monetary",
         "recency_days", "rfm_score", "segment")

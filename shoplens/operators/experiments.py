@@ -19,6 +19,7 @@ from shoplens.functions.hashing import salted_uniform, weighted_choice
 from shoplens.functions.rounding import half_even
 from shoplens.functions.stats import normal_two_sided_p, student_t_two_sided_p
 from shoplens.operators.orders import FACT_CTE_SQL
+from shoplens.operators.ranking import pin
 
 # Metric -> factor that makes its values integers.
 METRIC_SCALE = {"amount": 1, "is_returned": 1, "delivery_days": 1, "discount_pct": 10}
@@ -133,7 +134,8 @@ def ab_statistics(fact: DataFrame, metrics: list[str],
                   groups: list[str] | None = None) -> DataFrame:
     """Every test figure per (groups, metric) before rounding and labelling."""
     groups = groups or []
-    counts = metric_value_counts(fact, metrics, groups)
+    # The value counts are small (bounded metric domains) and read three times.
+    counts = pin(metric_value_counts(fact, metrics, groups))
     keys = [*groups, "metric"]
     stats = (_arm_moments(counts, groups)
              .join(_medians(counts, groups), keys, "left")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.calendar import month_key
 from shoplens.operators.orders import latest_order_versions
 from shoplens.functions.joins import lookup_join
-from shoplens.operators.ranking import attach_scalars, join_null_safe, positions_within
+from shoplens.operators.ranking import attach_scalars, join_null_safe, pin, positions_within
 
 # An order record landing this many days or more after its order date is late.
 LATE_DAYS = 2
@@ -64,10 +64,10 @@ def order_status_transitions(order_feed: DataFrame) -> DataFrame:
         F.lag("ingested_at").over(by_time).alias("_prev_at"),
         "ingested_at",
         F.row_number().over(by_time).alias("_version"))
-    changes = (steps.where((F.col("_version") > 1)
+    changes = pin(steps.where((F.col("_version") > 1)
                            & ~F.col("from_status").eqNullSafe(F.col("to_status")))
                .withColumn("hours", (F.unix_micros("ingested_at") - F.unix_micros("_prev_at"))
-                           / F.lit(3.6e9)))
+                           / F.lit(3.6e9)).select("order_id", "from_status", "to_status", "hours"))
     keys = ["from_status", "to_status"]
     counts = changes.groupBy(*keys).agg(F.countDistinct("order_id").alias("orders"))
     medians = grouped_median(changes, keys, "hours", "median_hours")

@@ -15,7 +15,7 @@ from shoplens.functions.calendar import month_key, month_start
 from shoplens.functions.rounding import half_even
 from shoplens.functions.stats import student_t_two_sided_p
 from shoplens.operators.orders import FACT_CTE_SQL
-from shoplens.operators.ranking import attach_scalars
+from shoplens.operators.ranking import attach_scalars, pin
 
 # Normal quantile for the 95% band.
 Z_95 = 1.96
@@ -117,7 +117,7 @@ def revenue_forecast(fact: DataFrame, periods: int = 3) -> DataFrame:
 
 def actuals_and_forecast(fact: DataFrame, periods: int = 3) -> DataFrame:
     """Actual months followed by forecast months in one series, fit figures on every row."""
-    series = monthly_series(fact)
+    series = pin(monthly_series(fact))
     fit = fit_trend(series)
     figures = fit.select(half_even(F.col("r_squared"), 3).alias("r_squared"),
                          half_even(F.col("slope"), 2).alias("slope"))

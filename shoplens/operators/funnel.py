@@ -5,7 +5,9 @@ followed, at or after each previous stage's time, by the earliest event of
 every next stage: t_k = min(ts of stage k events >= t_(k-1)). Out-of-order
 stages therefore do not count. Each stage is one shuffle join of that
 stage's events with the visits that reached the previous stage, followed by
-a min per visit, so no visit's events are ever collected together.
+a min per visit, so no visit's events are ever collected together. Each
+stage's visit table is checkpointed, so the next stage and the counts read
+it instead of recomputing the chain.
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.operators.ranking import pin
+
 # Funnel stages in order; other event types are ignored.
 STAGES = ["page_view", "product_view", "add_to_cart", "checkout", "purchase"]
 
@@ -36,14 +40,14 @@ def stage_events(events: DataFrame) -> DataFrame:
 def stage_reach_times(events: DataFrame) -> list[DataFrame]:
     """[t1, ..., t5]: per stage, (session_id, t<k>) for the visits that reach it."""
     staged = stage_events(events)
-    reached = [staged.where(F.col("stage_no") == 1).groupBy("session_id")
-               .agg(F.min("ts").alias("t1"))]
+    reached = [pin(staged.where(F.col("stage_no") == 1).groupBy("session_id")
+                   .agg(F.min("ts").alias("t1")))]
     for k in range(2, len(STAGES) + 1):
         prev = reached[-1].select("session_id", F.col(f"t{k - 1}").alias("_prev"))
         nxt = (staged.where(F.col("stage_no") == k).join(prev, "session_id")
                .where(F.col("ts") >= F.col("_prev"))
                .groupBy("session_id").agg(F.min("ts").alias(f"t{k}")))
-        reached.append(nxt)
+        reached.append(pin(nxt))
     return reached
 
 

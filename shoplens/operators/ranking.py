@@ -49,8 +49,9 @@ def _default_partitions(df: DataFrame) -> int:
     return max(1, int(conf))
 
 
-def _pinned(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` to the shared folder so its partitioning is fixed from now on."""
+def pin(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared folder: later reads, and recomputation after a lost
+    executor, see exactly these rows and partitions, and its lineage is computed once."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -61,7 +62,7 @@ def _ranged(df: DataFrame, order: list[str], partitions: int) -> DataFrame:
     The row id of ``monotonically_increasing_id`` is (partition << 33) + the
     row's index in the sorted partition.
     """
-    return _pinned(df.repartitionByRange(partitions, *order)
+    return pin(df.repartitionByRange(partitions, *order)
                    .sortWithinPartitions(*order)
                    .withColumn(_PART, F.spark_partition_id())
                    .withColumn(_ROW, F.monotonically_increasing_id()))
@@ -98,7 +99,7 @@ def value_counts_with_positions(values: DataFrame, value: str,
     """
     counts = (values.where(F.col(value).isNotNull())
               .groupBy(value).agg(F.count(F.lit(1)).alias("_count")))
-    ranged = _pinned(counts.repartitionByRange(partitions or _default_partitions(values), value)
+    ranged = pin(counts.repartitionByRange(partitions or _default_partitions(values), value)
                      .withColumn(_PART, F.spark_partition_id()))
     sizes = ranged.groupBy(_PART).agg(F.sum("_count").alias("_size"))
     running = Window.partitionBy(_PART).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
@@ -140,6 +141,38 @@ def exact_quantiles(values: DataFrame, value: str, probs: list[float],
         .alias(f"q{i}") for i in range(len(probs))])
 
 
+def exact_quantiles_by_column(df: DataFrame, columns: list[str], probs: list[float],
+                              partitions: int | None = None) -> DataFrame:
+    """One row with ``<column>_q<i>`` for each column: exact quantiles of several columns in one pass.
+
+    The columns are unpivoted to (column, value) and share one grouped
+    position computation; values are compared as doubles.
+    """
+    pairs = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("_column"), F.col(c).cast("double").alias("_value"))
+        for c in columns])).alias("_p")).select("_p._column", "_p._value")
+    counts = (pairs.where(F.col("_value").isNotNull()).groupBy("_column", "_value")
+              .agg(F.count(F.lit(1)).alias("_count")))
+    pos = positions_within(counts, ["_column"], "_value", "_count", partitions)
+    sizes = counts.groupBy("_column").agg(F.sum("_count").alias("_n"))
+    pos = pos.join(F.broadcast(sizes), "_column")
+    aggs, wanted = [], None
+    for i, p in enumerate(probs):
+        at_pos = (F.col("_n") - F.lit(1)) * F.lit(float(p))
+        lo, hi = F.floor(at_pos), F.ceil(at_pos)
+        at_lo = (F.col("start") <= lo) & (lo < F.col("end"))
+        at_hi = (F.col("start") <= hi) & (hi < F.col("end"))
+        either = at_lo | at_hi
+        wanted = either if wanted is None else wanted | either
+        aggs.append((F.max(F.when(at_lo, F.col("_value")))
+                     + (F.max(F.when(at_hi, F.col("_value"))) - F.max(F.when(at_lo, F.col("_value"))))
+                     * F.max(at_pos - lo)).alias(f"q{i}"))
+    per_column = pos.where(wanted).groupBy("_column").agg(*aggs)
+    return per_column.agg(*[
+        F.max(F.when(F.col("_column") == c, F.col(f"q{i}"))).alias(f"{c}_q{i}")
+        for c in columns for i in range(len(probs))])
+
+
 def bin_by_edges(value: Column, edges: list[Column]) -> Column:
     """1 + number of edges strictly below the value: equal values share a bin."""
     total = F.lit(1)
@@ -157,7 +190,7 @@ def positions_within(counts: DataFrame, groups: list[str], value: str, weight: s
     (groups, value); per-partition group totals (at most partitions + groups
     rows) give the offsets, so no group is gathered in one task.
     """
-    ranged = _pinned(counts.repartitionByRange(partitions or _default_partitions(counts),
+    ranged = pin(counts.repartitionByRange(partitions or _default_partitions(counts),
                                                *groups, value)
                      .withColumn(_PART, F.spark_partition_id()))
     sizes = ranged.groupBy(_PART, *groups).agg(F.sum(weight).alias("_size"))

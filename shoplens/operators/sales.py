@@ -18,7 +18,7 @@ from shoplens.operators.measures import (AVG_DELIVERY_SQL, AVG_DISCOUNT_SQL, COR
                                          TOTAL_REVENUE_SQL, UNIQUE_CUSTOMERS_SQL,
                                          AVG_ORDER_VALUE_SQL, ratio_half_up_sql)
 from shoplens.operators.orders import FACT_CTE_SQL
-from shoplens.operators.ranking import attach_scalars
+from shoplens.operators.ranking import attach_scalars, pin
 
 
 def _all() -> Window:
@@ -48,8 +48,8 @@ def kpi_growth(fact: DataFrame, recent_rows: int = 25000) -> DataFrame:
     dates; the previous period is every row dated strictly before it. Works
     on daily totals (one row per day), so the ranking never touches fact rows.
     """
-    daily = fact.groupBy("date").agg(F.count(F.lit(1)).alias("n"),
-                                     F.sum("amount").cast("long").alias("rev"))
+    daily = pin(fact.groupBy("date").agg(F.count(F.lit(1)).alias("n"),
+                                         F.sum("amount").cast("long").alias("rev")))
     newest_first = Window.orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, 0)
     ranked = daily.withColumn("rows_from_newest", F.sum("n").over(newest_first))
     cutoff = ranked.agg(F.coalesce(

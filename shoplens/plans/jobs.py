@@ -16,7 +16,7 @@ from shoplens.operators import (approx, carts, cohorts, customers, experiments,
                                 forecast, funnel, orders, products, reports, sales, topk)
 from shoplens.plans import dashboard, warehouse
 from shoplens.schemas import RUN_MANIFEST
-from shoplens.session import run_dir
+from shoplens.session import run_dir, shared_dir
 from shoplens.sources import export, staging
 from shoplens.sources.feeds import load_feeds, read_feed, stream_feed
 from shoplens.streaming import events_stream, orders_stream
@@ -26,17 +26,27 @@ def product_table(spark: SparkSession, folder: str) -> DataFrame:
     return products.load_products(read_feed(spark, folder, "product_feed"))
 
 
-def fact_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Fact rows built from the landed feeds, as build_fact_orders defines them."""
+def built_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows computed from the landed feeds, as build_fact_orders defines them."""
     feeds = load_feeds(spark, folder)
     dim = products.load_products(feeds.products)
     return orders.build_fact_orders(feeds.orders, dim, feeds.geo,
                                     product_bound=feeds.products, geo_bound=feeds.geo)
 
 
+def fact_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored fact table of the feeds' current snapshot (built on first use).
+
+    Analytics read the month-partitioned fact table, as a loaded warehouse
+    serves its dashboard; the table is rebuilt whenever a feed file changes.
+    """
+    return warehouse.stored_fact_orders(spark, load_feeds(spark, folder), folder,
+                                        f"{shared_dir(spark)}/fact-snapshots")
+
+
 # Warehouse tables
 def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return fact_rows(spark, folder)
+    return built_fact_rows(spark, folder)
 
 
 def load_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -326,8 +336,7 @@ def run_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def stage_feeds_csv(spark: SparkSession, folder: str) -> DataFrame:
     feeds = load_feeds(spark, folder)
     dim = products.load_products(feeds.products)
-    fact = orders.build_fact_orders(feeds.orders, dim, feeds.geo, product_bound=feeds.products,
-                                    geo_bound=feeds.geo)
+    fact = fact_rows(spark, folder)
     return staging.stage_feeds_csv(spark, dim, carts.flatten_carts(feeds.carts), fact,
                                    run_dir(spark, "staged"))
 
@@ -340,7 +349,8 @@ def export_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.dashboard_refresh(spark, fact_rows(spark, folder), run_dir(spark, "dashboard"))
+    return dashboard.dashboard_refresh(spark, fact_rows(spark, folder), run_dir(spark, "dashboard"),
+                                       materialize=False)
 
 
 # Streams: each runs over everything landed so far and returns its table.

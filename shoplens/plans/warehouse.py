@@ -93,6 +93,48 @@ def fact_is_missing_or_empty(spark: SparkSession, path: str) -> bool:
         raise
 
 
+def feed_fingerprint(spark: SparkSession, folder: str, names: list[str]) -> str:
+    """A digest of the feed files' paths, sizes and modification times.
+
+    Listed with the binary-file source without reading any file content.
+    """
+    paths = [f"{folder.rstrip('/')}/{n}.parquet" for n in names]
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+               .select("path", "length", "modificationTime")
+               .agg(F.sha2(F.concat_ws("|", F.array_sort(F.collect_list(F.concat_ws(
+                   ",", "path", F.col("length").cast("string"),
+                   F.col("modificationTime").cast("string"))))), 256)))
+    return listing.first()[0]
+
+
+def stored_fact_orders(spark: SparkSession, feeds: Feeds, folder: str, root: str) -> DataFrame:
+    """The fact table of a feed snapshot: built and written once, then read.
+
+    The table lives under ``root`` in a folder named by the fingerprint of
+    the order, product and city feeds, so a changed feed builds a new one.
+    Reads prune by month like any stored fact table.
+    """
+    key = feed_fingerprint(spark, folder, ["order_feed", "product_feed", "city_geo"])
+    path = f"{root.rstrip('/')}/fact-{key[:24]}"
+    if not write_completed(spark, path):
+        dim = products.load_products(feeds.products)
+        write_fact_orders(orders.build_fact_orders(feeds.orders, dim, feeds.geo,
+                                                   product_bound=feeds.products,
+                                                   geo_bound=feeds.geo), path)
+    return read_fact_orders(spark, path)
+
+
+def write_completed(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` finished (its _SUCCESS marker exists)."""
+    try:
+        spark.read.format("text").load(f"{path}/_SUCCESS")
+        return True
+    except Exception as err:  # a missing marker surfaces as an analysis error
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return False
+        raise
+
+
 def publish_views(spark: SparkSession, fact: DataFrame, product_table: DataFrame,
                   customer_table: DataFrame) -> list[str]:
     """Register the three tables and the seven summaries as session views; safe to repeat."""

@@ -14,12 +14,18 @@ def plan(df) -> str:
 
 
 def test_fact_build_broadcasts_lookups_and_stays_in_the_jvm(spark, small_dir):
-    text = plan(sales.monthly_revenue(jobs.fact_rows(spark, small_dir)))
+    text = plan(sales.monthly_revenue(jobs.built_fact_rows(spark, small_dir)))
     assert "BroadcastHashJoin" in text
     assert "SortMergeJoin" not in text
     assert "EvalPython" not in text and "ArrowEvalPython" not in text
 
 
+def test_summaries_read_only_needed_columns_of_the_stored_table(spark, small_dir):
+    text = plan(sales.monthly_revenue(jobs.fact_rows(spark, small_dir)))
+    schema = [line for line in text.splitlines() if "ReadSchema" in line][0]
+    assert "amount" in schema and "description" not in schema and "city" not in schema
+
+
 def test_ab_tests_reduce_to_value_counts_before_the_shuffle(spark, small_dir):
     text = plan(experiments.ab_statistics(jobs.fact_rows(spark, small_dir), ["amount"]))
     assert "partial_count" in text
