@@ -27,7 +27,8 @@ def test_summaries_read_only_needed_columns_of_the_stored_table(spark, small_dir
 
 
 def test_ab_tests_reduce_to_value_counts_before_the_shuffle(spark, small_dir):
-    text = plan(experiments.ab_statistics(jobs.fact_rows(spark, small_dir), ["amount"]))
+    text = plan(experiments.metric_value_counts(jobs.fact_rows(spark, small_dir),
+                                                experiments.ALL_METRICS))
     assert "partial_count" in text
     assert "EvalPython" not in text
 
