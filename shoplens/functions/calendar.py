@@ -11,17 +11,20 @@ def month_key(date: Column) -> Column:
     return F.date_format(date, "yyyy-MM")
 
 
-def add_calendar(df: DataFrame, date_col: str = "date") -> DataFrame:
-    """Add month ('2024-04'), month_name ('Apr 2024'), ISO week, calendar year and day name.
+def add_calendar(df: DataFrame, date_col: str = "date", iso_year: bool = False) -> DataFrame:
+    """Add month ('2024-04'), month_name ('Apr 2024'), ISO week, year and day name.
 
-    The ISO week is paired with the calendar year, so 2024-12-30 is (2024, week 1).
+    By default the ISO week is paired with the calendar year, so 2024-12-30
+    is (2024, week 1); with ``iso_year`` the year is the ISO week-numbering
+    year, giving (2025, week 1).
     """
     d = F.col(date_col)
+    year = F.extract(F.lit("YEAROFWEEK"), d) if iso_year else F.year(d)
     return df.withColumns({
         "month": month_key(d),
         "month_name": F.date_format(d, "MMM yyyy"),
         "week": F.weekofyear(d),
-        "year": F.year(d),
+        "year": year.cast("int"),
         "dow": F.date_format(d, "EEEE"),
     })
 

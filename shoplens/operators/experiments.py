@@ -164,8 +164,13 @@ def _ttest(na: Column, nb: Column, mean_a: Column, mean_b: Column, va: Column, v
     return t, df
 
 
-def ab_results(fact: DataFrame, metrics: list[str], groups: list[str] | None = None) -> DataFrame:
-    """The full A/B result row per (groups, metric)."""
+def ab_results(fact: DataFrame, metrics: list[str], groups: list[str] | None = None,
+               lower_is_better: bool = False) -> DataFrame:
+    """The full A/B result row per (groups, metric).
+
+    The winner of a significant test is the arm with the higher mean, or
+    with ``lower_is_better`` (returns, delivery days) the lower mean.
+    """
     groups = groups or []
     st = ab_statistics(fact, metrics, groups)
     na, nb = F.col("n_a").cast("double"), F.col("n_b").cast("double")
@@ -191,8 +196,10 @@ def ab_results(fact: DataFrame, metrics: list[str], groups: list[str] | None = N
     label = (F.when(abs_d > 0.8, "Large").when(abs_d > 0.5, "Medium")
              .when(abs_d > 0.2, "Small").otherwise("Negligible"))
     significant = F.coalesce(F.col("_p") < F.lit(ALPHA), F.lit(False))
-    winner = (F.when(significant & (mean_b > mean_a), "B")
-              .when(significant & (mean_a > mean_b), "A")
+    b_better = (mean_b < mean_a) if lower_is_better else (mean_b > mean_a)
+    a_better = (mean_a < mean_b) if lower_is_better else (mean_a > mean_b)
+    winner = (F.when(significant & b_better, "B")
+              .when(significant & a_better, "A")
               .otherwise("No winner (inconclusive)"))
     lift_pct = half_even(F.col("_lift"), 2)
     sentence = F.concat(

@@ -80,11 +80,15 @@ def revenue_trend(fact: DataFrame) -> DataFrame:
     return fit.select("n", "slope", "intercept", "r_squared", "se", "p_value")
 
 
-def project(fit: DataFrame, periods: int = 3, groups: list[str] | None = None) -> DataFrame:
+def project(fit: DataFrame, periods: int = 3, groups: list[str] | None = None,
+            residual_band: bool = False) -> DataFrame:
     """Forecast rows for the next ``periods`` months of each fitted group with n >= 2.
 
     pred = intercept + slope * t; band = 1.96 * se * sqrt(1 + 1/n + (t - mean t)^2 / Sxx);
     forecast and lower bound floored at 0; all half-even integers; bounds null when n < 3.
+    The band uses the slope's standard error by default; ``residual_band``
+    uses the residual standard error (se * sqrt(Sxx)), the usual prediction
+    interval, which is wider.
     """
     if periods < 1:
         raise ValueError("periods must be at least 1")
@@ -93,7 +97,8 @@ def project(fit: DataFrame, periods: int = 3, groups: list[str] | None = None) -
     rows = fit.where(F.col("n") >= 2).select("*", step)
     t = (F.col("n") + F.col("_i") - F.lit(1)).cast("int")
     pred = F.col("intercept") + F.col("slope") * t
-    band = F.lit(Z_95) * F.col("se") * F.sqrt(
+    spread = F.col("se") * F.sqrt(F.col("sxx")) if residual_band else F.col("se")
+    band = F.lit(Z_95) * spread * F.sqrt(
         F.lit(1.0) + F.lit(1.0) / F.col("n")
         + (t - F.col("t_mean")) * (t - F.col("t_mean")) / F.col("sxx"))
     return rows.select(
@@ -109,9 +114,9 @@ def project(fit: DataFrame, periods: int = 3, groups: list[str] | None = None) -
     )
 
 
-def revenue_forecast(fact: DataFrame, periods: int = 3) -> DataFrame:
+def revenue_forecast(fact: DataFrame, periods: int = 3, residual_band: bool = False) -> DataFrame:
     """Forecast of total monthly revenue for the next ``periods`` months."""
-    return project(fit_trend(monthly_series(fact)), periods) \
+    return project(fit_trend(monthly_series(fact)), periods, residual_band=residual_band) \
         .select("month", "t", "forecast", "ci_lower", "ci_upper").orderBy("t")
 
 

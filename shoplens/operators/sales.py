@@ -41,12 +41,15 @@ def kpis(fact: DataFrame, date_from: str | None = None, date_to: str | None = No
         m.avg_delivery_days(), m.avg_discount_pct("avg_discount"))
 
 
-def kpi_growth(fact: DataFrame, recent_rows: int = 25000) -> DataFrame:
+def kpi_growth(fact: DataFrame, recent_rows: int = 25000, recent_vs_previous: bool = False
+               ) -> DataFrame:
     """All-time revenue and orders against the period before the latest ``recent_rows`` orders.
 
     cutoff = earliest date among the ``recent_rows`` rows with the latest
     dates; the previous period is every row dated strictly before it. Works
     on daily totals (one row per day), so the ranking never touches fact rows.
+    With ``recent_vs_previous`` the growth compares the recent period (dated
+    on or after the cutoff) with the previous one instead of the all-time total.
     """
     daily = pin(fact.groupBy("date").agg(F.count(F.lit(1)).alias("n"),
                                          F.sum("amount").cast("long").alias("rev")))
@@ -64,7 +67,8 @@ def kpi_growth(fact: DataFrame, recent_rows: int = 25000) -> DataFrame:
         .cast("long").alias("prev_revenue"))
 
     def growth(total: str, prev: str):
-        rate = half_even((F.col(total) - F.col(prev)) / F.col(prev) * F.lit(100.0), 1)
+        current = F.col(total) - F.col(prev) if recent_vs_previous else F.col(total)
+        rate = half_even((current - F.col(prev)) / F.col(prev) * F.lit(100.0), 1)
         return F.when(F.col(prev) == 0, F.lit(0.0)).otherwise(rate)
 
     return totals.select("total_orders", "total_revenue", "prev_orders", "prev_revenue",

@@ -240,3 +240,28 @@ def test_buckets_are_repeatable_and_balanced(spark):
     other = experiments.assign_buckets(fact, salt="another")
     agree = first.join(other, "customer_id").where(first.bucket == other.bucket).count()
     assert abs(agree / 20000 - 0.5) < 0.02
+
+
+def test_iso_year_option(spark):
+    df = add_calendar(spark.createDataFrame([(dt.date(2024, 12, 30),)], "date date"), iso_year=True)
+    assert (df.first().year, df.first().week) == (2025, 1)
+
+
+def test_residual_band_is_wider(spark):
+    fact = _monthly(spark, [100, 120, 130, 160])
+    narrow = forecast.revenue_forecast(fact, periods=1).first()
+    wide = forecast.revenue_forecast(fact, periods=1, residual_band=True).first()
+    assert wide.ci_upper - wide.ci_lower > narrow.ci_upper - narrow.ci_lower
+
+
+def test_lower_is_better_flips_the_winner(spark):
+    fact = _ab_fact(spark, [1, 1, 2, 1, 2, 1, 1, 2] * 20, [5, 6, 5, 6, 5, 6, 5, 6] * 20)
+    assert experiments.ab_results(fact, ["amount"]).first().winner == "B"
+    assert experiments.ab_results(fact, ["amount"], lower_is_better=True).first().winner == "A"
+
+
+def test_recent_against_previous_growth(spark):
+    days = [dt.date(2024, 4, d) for d in (1, 2, 3, 4)]
+    fact = fact_table(spark, [{"date": d, "amount": a} for d, a in zip(days, [100, 100, 150, 150])])
+    row = sales.kpi_growth(fact, recent_rows=2, recent_vs_previous=True).first()
+    assert row.revenue_growth == 50.0 and row.orders_growth == 0.0
