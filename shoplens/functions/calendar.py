@@ -29,6 +29,17 @@ def add_calendar(df: DataFrame, date_col: str = "date", iso_year: bool = False)
     })
 
 
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_hour(ts: Column) -> Column:
+    """A timestamp truncated to its UTC hour, whatever the session time zone."""
+    hour = F.lit(3_600_000_000)
+    return F.timestamp_micros(F.floor(F.unix_micros(ts) / hour) * hour)
+
+
 def month_index(month: Column) -> Column:
     """Months since year 0 for a 'yyyy-MM' key, for month differences."""
     return (F.substring(month, 1, 4).cast("int") * F.lit(12)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.functions.calendar import utc_date
 from shoplens.functions.joins import lookup_join
 from shoplens.functions.rounding import half_even
 from shoplens.operators.products import PRODUCTS_SQL
@@ -28,7 +29,7 @@ def flatten_carts(cart_feed: DataFrame) -> DataFrame:
         "cart_id", "fetched_at",
         (F.col("_pos") + F.lit(1)).cast("int").alias("line_no"),
         F.coalesce(F.col("user_id"), F.lit(0)).cast("long").alias("user_id"),
-        F.to_date("fetched_at").alias("cart_date"),
+        utc_date(F.col("fetched_at")).alias("cart_date"),
         F.coalesce(F.col("_item.id"), F.col("_item.productId")).alias("product_id"),
         F.coalesce(F.col("_item.quantity"), F.lit(1)).cast("int").alias("quantity"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.calendar import month_key
+from shoplens.functions.calendar import month_key, utc_date
 from shoplens.operators.orders import latest_order_versions
 from shoplens.functions.joins import lookup_join
 from shoplens.operators.ranking import attach_scalars, join_null_safe, pin, positions_within
@@ -18,7 +18,7 @@ def late_arrival_report(order_feed: DataFrame, late_days: int = LATE_DAYS) -> Da
     """Per order month: records, late records, worst lag in days and when the month was complete."""
     rows = (order_feed.dropDuplicates(["order_id", "ingested_at"])
             .where(F.col("order_date").isNotNull())
-            .withColumn("lag_days", F.datediff(F.to_date("ingested_at"), F.col("order_date"))))
+            .withColumn("lag_days", F.datediff(utc_date(F.col("ingested_at")), F.col("order_date"))))
     return (rows.groupBy(month_key(F.col("order_date")).alias("month")).agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count(F.when(F.col("lag_days") >= late_days, True)).alias("late_rows"),

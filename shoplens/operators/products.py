@@ -64,8 +64,10 @@ def inr_price(usd: Column, rate: float = USD_TO_INR) -> Column:
 
 
 def untitled_products(product_feed: DataFrame) -> DataFrame:
-    """Catalogue rows rejected for a missing title."""
-    return product_feed.where(F.col("title").isNull())
+    """Catalogue rows rejected for a missing title, with the reason."""
+    return (product_feed.where(F.col("title").isNull())
+            .select("id", "category", "price", "fetched_at",
+                    F.lit("missing_title").alias("reason")))
 
 
 def load_products(product_feed: DataFrame, loaded_at: Column | None = None,

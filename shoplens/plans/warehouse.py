@@ -52,6 +52,10 @@ class WarehouseLayout:
     def quarantine(self) -> str:
         return self.path("quarantined_orders")
 
+    @property
+    def quarantined_products(self) -> str:
+        return self.path("quarantined_products")
+
     @property
     def checks(self) -> str:
         return self.path("warehouse_checks")
@@ -174,7 +178,8 @@ def build_warehouse(spark: SparkSession, feeds: Feeds, root: str, api_source: st
                     guarded: bool = False, last_run: dt.datetime | None = None) -> DataFrame:
     """Run the full load and return the stored fact rows.
 
-    Writes dim_products, cart_lines, fact_orders (by month), quarantined_orders,
+    Writes dim_products, quarantined_products, cart_lines, fact_orders (by month),
+    quarantined_orders,
     dim_customers, warehouse_checks, constraint_violations and the run
     manifest (JSON) under ``root``, and publishes the views. With
     ``guarded`` the load runs only when the fact table is missing or empty.
@@ -187,6 +192,8 @@ def build_warehouse(spark: SparkSession, feeds: Feeds, root: str, api_source: st
     stamp = _ts(loaded_at)
 
     products.load_products(feeds.products, stamp).write.mode("overwrite").parquet(layout.products)
+    (products.untitled_products(feeds.products).write.mode("overwrite")
+     .parquet(layout.quarantined_products))
     product_table = spark.read.parquet(layout.products)
 
     carts.flatten_carts(feeds.carts).write.mode("overwrite").parquet(layout.cart_lines)

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
+from shoplens.functions.calendar import utc_hour
 from shoplens.operators.funnel import STAGES, funnel_from_counts, stage_number
 from shoplens.streaming.tables import replace_partitions, table_exists
 
@@ -35,7 +36,7 @@ _OUTPUT = StructType([StructField("session_id", StringType()),
 def hourly_event_counts(events_stream: DataFrame) -> DataFrame:
     """Distinct events per (UTC hour, event_type) of a stream of events."""
     return (events_stream.dropDuplicates(["event_id"])
-            .groupBy(F.date_trunc("hour", "event_ts").alias("window_start"), "event_type")
+            .groupBy(utc_hour(F.col("event_ts")).alias("window_start"), "event_type")
             .agg(F.count(F.lit(1)).alias("events")))
 
 

@@ -265,3 +265,16 @@ def test_recent_against_previous_growth(spark):
     fact = fact_table(spark, [{"date": d, "amount": a} for d, a in zip(days, [100, 100, 150, 150])])
     row = sales.kpi_growth(fact, recent_rows=2, recent_vs_previous=True).first()
     assert row.revenue_growth == 50.0 and row.orders_growth == 0.0
+
+
+def test_utc_dates_do_not_follow_the_session_zone(spark):
+    from shoplens.functions.calendar import utc_date, utc_hour
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(1_704_070_800_000_000,)], "us long").select(
+            F.timestamp_micros("us").alias("ts"))  # 2024-01-01 01:00 UTC, still 2023 in New York
+        row = df.select(utc_date(F.col("ts")).alias("d"),
+                        F.unix_micros(utc_hour(F.col("ts"))).alias("h")).first()
+        assert row.d == dt.date(2024, 1, 1) and row.h == 1_704_070_800_000_000
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
