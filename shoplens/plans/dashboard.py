@@ -9,6 +9,7 @@ results instead of recomputing them per view.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,20 +46,26 @@ def dashboard_results(fact: DataFrame) -> dict[str, Callable[[], DataFrame]]:
 
 
 def dashboard_refresh(spark: SparkSession, fact: DataFrame, out_dir: str,
-                      materialize: bool = True) -> DataFrame:
+                      materialize: bool = True, parallel_jobs: int = 4) -> DataFrame:
     """Compute and store every dashboard result; return (result, rows, path) per result.
 
     With ``materialize`` the fact rows are checkpointed first so the many
-    results share one computation of them.
+    results share one computation of them. Up to ``parallel_jobs`` results
+    are submitted at once from driver threads, so small result jobs fill
+    the cluster together instead of one after another.
     """
     if materialize:
         shared_dir(spark)
         fact = fact.checkpoint(eager=True)
-    written = []
-    for name, build in dashboard_results(fact).items():
+
+    def write(item: tuple[str, Callable[[], DataFrame]]) -> tuple[str, str]:
+        name, build = item
         path = f"{out_dir.rstrip('/')}/{name}"
         build().write.mode("overwrite").parquet(path)
-        written.append((name, path))
+        return name, path
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        written = list(pool.map(write, dashboard_results(fact).items()))
     counts = None
     for name, path in written:
         one = spark.read.parquet(path).agg(
