@@ -182,7 +182,7 @@ def ab_results(fact: DataFrame, metrics: list[str], groups: list[str] | None = N
     big_n = na + nb
     u = F.col("_rank_sum_a") - na * (na + F.lit(1.0)) / F.lit(2.0)
     sigma2 = na * nb / F.lit(12.0) * (big_n + F.lit(1.0)
-                                      - F.col("_ties") / (big_n * (big_n - F.lit(1.0))))
+                                      - F.try_divide(F.col("_ties"), big_n * (big_n - F.lit(1.0))))
     st = st.withColumns({"_u": u, "_sigma": F.sqrt(sigma2)})
     mwu_ok = (na > 0) & (nb > 0) & (F.col("_sigma") > 0)
     z = F.when(mwu_ok, (F.abs(F.col("_u") - na * nb / F.lit(2.0)) - F.lit(0.5)) / F.col("_sigma"))

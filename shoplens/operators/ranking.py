@@ -44,9 +44,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str],
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def _default_partitions(df: DataFrame) -> int:
-    conf = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
-    return max(1, int(conf))
+def _by_range(df: DataFrame, partitions: int | None, *cols) -> DataFrame:
+    """Range-partition on ``cols``.
+
+    Without an explicit count adaptive execution may merge adjacent ranges
+    into fewer, larger partitions, which keeps them in key order.
+    """
+    if partitions:
+        return df.repartitionByRange(partitions, *cols)
+    return df.repartitionByRange(*cols)
 
 
 def pin(df: DataFrame) -> DataFrame:
@@ -56,13 +62,13 @@ def pin(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _ranged(df: DataFrame, order: list[str], partitions: int) -> DataFrame:
+def _ranged(df: DataFrame, order: list[str], partitions: int | None) -> DataFrame:
     """Range-partition and sort by ``order``; tag each row with its partition and row id.
 
     The row id of ``monotonically_increasing_id`` is (partition << 33) + the
     row's index in the sorted partition.
     """
-    return pin(df.repartitionByRange(partitions, *order)
+    return pin(_by_range(df, partitions, *order)
                    .sortWithinPartitions(*order)
                    .withColumn(_PART, F.spark_partition_id())
                    .withColumn(_ROW, F.monotonically_increasing_id()))
@@ -82,7 +88,7 @@ def global_positions(df: DataFrame, order: list[str], name: str = "position",
     ``order`` must be unique per row (end it with a key) for the positions to
     be repeatable.
     """
-    ranged = _ranged(df, order, partitions or _default_partitions(df))
+    ranged = _ranged(df, order, partitions)
     sizes = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_size"))
     in_part = F.col(_ROW) - F.shiftleft(F.col(_PART).cast("long"), 33)
     return (ranged.join(F.broadcast(_offsets(sizes, "_size")), _PART)
@@ -99,8 +105,8 @@ def value_counts_with_positions(values: DataFrame, value: str,
     """
     counts = (values.where(F.col(value).isNotNull())
               .groupBy(value).agg(F.count(F.lit(1)).alias("_count")))
-    ranged = pin(counts.repartitionByRange(partitions or _default_partitions(values), value)
-                     .withColumn(_PART, F.spark_partition_id()))
+    ranged = pin(_by_range(counts, partitions, value)
+                 .withColumn(_PART, F.spark_partition_id()))
     sizes = ranged.groupBy(_PART).agg(F.sum("_count").alias("_size"))
     running = Window.partitionBy(_PART).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     return (ranged.withColumn("_within", F.sum("_count").over(running))
@@ -190,9 +196,8 @@ def positions_within(counts: DataFrame, groups: list[str], value: str, weight: s
     (groups, value); per-partition group totals (at most partitions + groups
     rows) give the offsets, so no group is gathered in one task.
     """
-    ranged = pin(counts.repartitionByRange(partitions or _default_partitions(counts),
-                                               *groups, value)
-                     .withColumn(_PART, F.spark_partition_id()))
+    ranged = pin(_by_range(counts, partitions, *groups, value)
+                 .withColumn(_PART, F.spark_partition_id()))
     sizes = ranged.groupBy(_PART, *groups).agg(F.sum(weight).alias("_size"))
     before = (Window.partitionBy(*groups).orderBy(_PART)
               .rowsBetween(Window.unboundedPreceding, -1)) if groups else \

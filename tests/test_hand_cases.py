@@ -182,6 +182,8 @@ def test_missing_arm_and_zero_variance(spark):
     row = experiments.ab_results(_ab_fact(spark, [3, 3, 3], []), ["amount"]).first()
     assert row.n_b == 0 and row.mean_b is None and row.t_statistic is None
     assert row.p_value_mwu is None and row.winner == "No winner (inconclusive)"
+    lone = experiments.ab_results(_ab_fact(spark, [5], []), ["amount"]).first()
+    assert lone.n_a == 1 and lone.std_a == 0.0 and lone.p_value_mwu is None
     flat = experiments.ab_results(_ab_fact(spark, [3, 3], [3, 3]), ["amount"]).first()
     assert flat.t_statistic is None and flat.cohens_d == 0.0
 
