@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """One row per key: the row that is greatest in ``order`` (then in the other columns).
 
-    One shuffle on the key followed by a sort within each key's partition;
-    every version of a key meets in one task, and a key has only a few
-    versions. Ties in ``order`` are broken by the remaining columns, so the
-    result does not depend on row order.
+    An aggregate of a struct rather than a window: every task first keeps
+    only the greatest version of each key it holds (map-side partial
+    aggregation), so repeated deliveries and many versions of a hot key
+    collapse before the shuffle instead of piling into one task. Ties in
+    ``order`` are broken by the remaining columns, so the result does not
+    depend on row order.
     """
     rest = [c for c in df.columns if c not in keys and c not in order]
-    newest = Window.partitionBy(*keys).orderBy(*[F.desc_nulls_last(c) for c in order + rest])
-    return (df.withColumn("_version", F.row_number().over(newest))
-            .where(F.col("_version") == 1).drop("_version"))
+    packed = F.struct(*[F.col(c) for c in order + rest])
+    return (df.groupBy(*keys).agg(F.max(packed).alias("_latest"))
+            .select(*keys, *[F.col("_latest")[c].alias(c) for c in order + rest])
+            .select(*df.columns))

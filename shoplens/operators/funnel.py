@@ -31,10 +31,14 @@ def stage_number(event_type: Column) -> Column:
 
 
 def stage_events(events: DataFrame) -> DataFrame:
-    """(session_id, stage_no, ts) of funnel events; repeated deliveries add no new times."""
+    """Distinct (session_id, stage_no, ts) of funnel events.
+
+    Repeated deliveries add no new times and collapse map-side before any
+    shuffle.
+    """
     return (events.select("session_id", stage_number(F.col("event_type")).alias("stage_no"),
                           F.col("event_ts").alias("ts"))
-            .where(F.col("stage_no").isNotNull()))
+            .where(F.col("stage_no").isNotNull()).distinct())
 
 
 def stage_reach_times(events: DataFrame) -> list[DataFrame]:
