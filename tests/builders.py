@@ -1,4 +1,4 @@
-"""Small fact tables built row by row for hand-computed cases."""
+"""Small fact tables built row by row for hand-computed cases; all rows are made up for the tests."""
 
 from __future__ import annotations
 
