@@ -10,16 +10,31 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import cohorts, customers, experiments, forecast, sales, topk
+from shoplens.operators.ranking import pin
 from shoplens.session import shared_dir
 
 
 def dashboard_results(fact: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-    """Every result the dashboard shows, by name, as lazy builders over ``fact``."""
+    """Every result the dashboard shows, by name, as lazy builders over ``fact``.
+
+    The RFM segments feed two results and are computed (and checkpointed)
+    once, on first use.
+    """
+    segments: list[DataFrame] = []
+    lock = Lock()
+
+    def rfm() -> DataFrame:
+        with lock:
+            if not segments:
+                segments.append(pin(customers.rfm_segments(fact)))
+            return segments[0]
+
     return {
         "kpis": lambda: sales.kpis(fact),
         "kpi_growth": lambda: sales.kpi_growth(fact),
@@ -37,8 +52,8 @@ def dashboard_results(fact: DataFrame) -> dict[str, Callable[[], DataFrame]]:
         "city_leaders": lambda: sales.city_leaders(sales.top_cities(sales.city_performance(fact))),
         "top_products": lambda: topk.top_products(fact),
         "recent_orders": lambda: topk.recent_orders(fact),
-        "rfm_summary": lambda: customers.rfm_summary(customers.rfm_segments(fact)),
-        "segment_share": lambda: customers.segment_share(customers.rfm_segments(fact)),
+        "rfm_summary": lambda: customers.rfm_summary(rfm()),
+        "segment_share": lambda: customers.segment_share(rfm()),
         "actuals_and_forecast": lambda: forecast.actuals_and_forecast(fact),
         "cohort_retention": lambda: cohorts.cohort_retention(cohorts.cohort_counts(fact)),
         "ab_test_all": lambda: experiments.ab_test_all(fact),
