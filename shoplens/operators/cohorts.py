@@ -55,10 +55,18 @@ def cohort_retention(counts: DataFrame) -> DataFrame:
             .orderBy("cohort_month", "period_number"))
 
 
-def retention_matrix(retention: DataFrame, periods: list[int]) -> DataFrame:
-    """Wide form: one column per period number (pass the periods for a stable schema)."""
-    return (retention.groupBy("cohort_month").pivot("period_number", periods)
-            .agg(F.first("retention_pct")).na.fill(0.0).orderBy("cohort_month"))
+def retention_matrix(retention: DataFrame, periods: list[int] | None = None) -> DataFrame:
+    """Wide form for a heat map: one row per cohort, one retention column per period number.
+
+    Pass ``periods`` for a fixed schema (missing periods read 0); without it
+    the columns are the period numbers present, found by a small distinct
+    job over the (cohort, period) rows. Each cell comes from exactly one long
+    row, so the pivot is a map-side partial aggregate keyed by cohort.
+    """
+    grouped = retention.groupBy("cohort_month")
+    pivoted = (grouped.pivot("period_number", periods) if periods is not None
+               else grouped.pivot("period_number"))
+    return pivoted.agg(F.first("retention_pct")).na.fill(0.0).orderBy("cohort_month")
 
 
 def cohort_revenue_retention(fact: DataFrame) -> DataFrame:

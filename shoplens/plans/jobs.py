@@ -192,6 +192,12 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return cohorts.cohort_retention(cohorts.cohort_counts(fact_rows(spark, folder)))
 
 
+def cohort_retention_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Cohort retention with one column per months-since-first-order, for the heat map."""
+    return cohorts.retention_matrix(cohorts.cohort_retention(
+        cohorts.cohort_counts(fact_rows(spark, folder))))
+
+
 def cohort_revenue_retention(spark: SparkSession, folder: str) -> DataFrame:
     return cohorts.cohort_revenue_retention(fact_rows(spark, folder))
 

@@ -117,6 +117,14 @@ def test_cohort_retention_matrix(spark):
     assert got[("2024-01", 2)] == pytest.approx(33.3)
     assert (got[("2024-02", 0)], got[("2024-02", 1)], got[("2024-02", 2)]) == (100.0, 0.0, 0.0)
 
+    wide = cohorts.retention_matrix(cohorts.cohort_retention(cohorts.cohort_counts(fact)))
+    assert wide.columns == ["cohort_month", "0", "1", "2"]
+    rows = {r.cohort_month: tuple(r)[1:] for r in wide.collect()}
+    assert rows == {m: tuple(got[(m, p)] for p in range(3)) for m in ("2024-01", "2024-02")}
+    fixed = cohorts.retention_matrix(cohorts.cohort_retention(cohorts.cohort_counts(fact)),
+                                     [0, 1, 2, 3])
+    assert [r["3"] for r in fixed.collect()] == [0.0, 0.0]
+
 
 def _monthly(spark, revenues):
     days = [dt.date(2024, 1 + i, 15) for i in range(len(revenues))]
