@@ -3,22 +3,17 @@
 Hourly counts drop repeated event_ids with Spark's streaming deduplication
 (the seen ids live in the state store, RocksDB on clusters) and keep the
 per-hour totals as a complete-mode aggregate, rewritten whole each batch
-(a few rows per hour). The funnel keeps per-visit stage times in
-``applyInPandasWithState`` and merges each visit's deepest stage into a
-visit table bucketed by session, so a late or out-of-order event revises
-only its own visit.
+(a few rows per hour). The funnel keeps per-visit stage times as a
+streaming aggregate in the state store and merges each visit's deepest
+stage into a visit table bucketed by session, so a late or out-of-order
+event revises only its own visit.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from shoplens.functions.calendar import utc_hour
 from shoplens.operators.funnel import STAGES, funnel_from_counts, stage_number
@@ -27,11 +22,6 @@ from shoplens.streaming.tables import replace_partitions, table_exists
 # Visit table partitions (by hash of session_id); a batch rewrites only the ones it touches.
 SESSION_BUCKETS = 64
 
-_STATE = StructType([StructField("t1", LongType())]
-                    + [StructField(f"s{k}", ArrayType(LongType())) for k in range(2, 6)])
-_OUTPUT = StructType([StructField("session_id", StringType()),
-                      StructField("stage_reached", IntegerType())])
-
 
 def hourly_event_counts(events_stream: DataFrame) -> DataFrame:
     """Distinct events per (UTC hour, event_type) of a stream of events."""
@@ -50,62 +40,42 @@ def start_event_counts(events_stream: DataFrame, out: str, checkpoint: str,
     return writer.start()
 
 
-def _make_stage_tracker():
-    """The per-visit state function, built as a closure so executors need not import this package."""
-    stages = len(STAGES)
-
-    def chain(t1, lists):
-        """Stage times t1..tk of the visit and the deepest stage reached."""
-        if t1 is None:
-            return 0, []
-        times, prev = [t1], t1
-        for k in range(2, stages + 1):
-            later = [x for x in lists[k] if x >= prev]
-            if not later:
-                break
-            prev = min(later)
-            times.append(prev)
-        return len(times), times
-
-    def track(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            saved = state.get
-            t1 = saved[0]
-            lists = {k: list(saved[k - 1] or []) for k in range(2, stages + 1)}
-        else:
-            t1, lists = None, {k: [] for k in range(2, stages + 1)}
-        for pdf in batches:
-            for stage, ts in zip(pdf["stage_no"].tolist(), pdf["ts"].tolist()):
-                stage, ts = int(stage), int(ts)
-                if stage == 1:
-                    t1 = ts if t1 is None else min(t1, ts)
-                else:
-                    lists[stage].append(ts)
-        reached, times = chain(t1, lists)
-        # A stage time above the current t_k can never become the earliest
-        # qualifying time again, so only times up to t_k are kept.
-        for k in range(2, stages + 1):
-            values = sorted(set(lists[k]))
-            if k <= reached:
-                values = [x for x in values if x <= times[k - 1]]
-            lists[k] = values
-        state.update((t1, *[lists[k] for k in range(2, stages + 1)]))
-        yield pd.DataFrame({"session_id": [key[0]], "stage_reached": [reached]})
-
-    return track
-
-
-_track_stages = _make_stage_tracker()
-
+def visit_stage_times(events_stream: DataFrame) -> DataFrame:
+    """Per visit: the earliest page_view time t1 and the distinct times of each later stage.
 
-def visit_stages(events_stream: DataFrame) -> DataFrame:
-    """Stream of (session_id, stage_reached) updates for visits with new funnel events."""
+    A streaming aggregate: the state store keeps these per visit between
+    batches, and each task combines its own events before the shuffle, so
+    repeated deliveries and a busy visit collapse map-side.
+    """
     staged = (events_stream
               .select("session_id", stage_number(F.col("event_type")).alias("stage_no"),
                       F.unix_micros("event_ts").alias("ts"))
               .where(F.col("stage_no").isNotNull()))
-    return staged.groupBy("session_id").applyInPandasWithState(
-        _track_stages, _OUTPUT, _STATE, "update", GroupStateTimeout.NoTimeout)
+    return staged.groupBy("session_id").agg(
+        F.min(F.when(F.col("stage_no") == 1, F.col("ts"))).alias("t1"),
+        *[F.collect_set(F.when(F.col("stage_no") == k, F.col("ts"))).alias(f"s{k}")
+          for k in range(2, len(STAGES) + 1)])
+
+
+def deepest_stage() -> Column:
+    """Deepest stage reached from t1 and the stage time sets s2..s5.
+
+    t_k is the earliest stage-k time at or after t_(k-1); the visit reaches
+    the last stage whose time exists, 0 without a page_view.
+    """
+    prev = F.col("t1")
+    reached = F.when(prev.isNotNull(), F.lit(1)).otherwise(F.lit(0))
+    for k in range(2, len(STAGES) + 1):
+        t_k = F.array_min(F.filter(F.col(f"s{k}"), lambda x: x >= prev))
+        reached = F.when(t_k.isNotNull(), F.lit(k)).otherwise(reached)
+        prev = t_k
+    return reached.cast("int")
+
+
+def visit_stages(events_stream: DataFrame) -> DataFrame:
+    """Stream of (session_id, stage_reached) updates for visits with new funnel events."""
+    return visit_stage_times(events_stream).select(
+        "session_id", deepest_stage().alias("stage_reached"))
 
 
 def merge_visit_batch(batch: DataFrame, visits: str, buckets: int = SESSION_BUCKETS) -> None:

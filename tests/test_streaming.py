@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -93,3 +94,39 @@ def test_registered_stream_jobs_run_once_over_the_landed_feed(spark, small_dir):
     got = jobs.stream_session_funnel(spark, small_dir).toPandas()
     assert list(got["stage_no"]) == [1, 2, 3, 4, 5]
     assert (got["sessions"].diff().dropna() <= 0).all()
+
+
+def test_visit_stage_revised_by_late_earlier_events(spark, landing):
+    from shoplens.schemas import SITE_EVENTS
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    folder = f"{landing}/site_events.parquet"
+    os.makedirs(folder)
+
+    def land(part, rows):
+        ts = [dt.datetime(2025, 1, 1, 10, 0, s) for s in range(60)]
+        spark.createDataFrame(
+            [(i, sid, None, kind, None, ts[sec], ts[sec], None, None, None)
+             for i, (sid, kind, sec) in enumerate(rows, start=part * 100)], SITE_EVENTS
+        ).coalesce(1).write.mode("append").parquet(folder)
+
+    def run():
+        _run(events_stream.start_session_funnel(
+            stream_feed(spark, landing, "site_events", max_files_per_trigger=1),
+            f"{work}/visits", f"{work}/ck"))
+
+    def stages():
+        return {r.session_id: r.stage_reached
+                for r in spark.read.parquet(f"{work}/visits").collect()}
+
+    # Visit a skips product_view at first; visit b's product_view precedes its page_view;
+    # visit c has no page_view; visit d buys twice.
+    land(0, [("a", "page_view", 10), ("a", "add_to_cart", 30), ("b", "page_view", 50),
+             ("b", "product_view", 45), ("c", "product_view", 5),
+             ("d", "page_view", 1), ("d", "product_view", 2), ("d", "add_to_cart", 3),
+             ("d", "checkout", 4), ("d", "purchase", 5), ("d", "purchase", 5)])
+    run()
+    assert stages() == {"a": 1, "b": 1, "c": 0, "d": 5}
+    # The missing product_view of a and an earlier page_view of b arrive late.
+    land(1, [("a", "product_view", 20), ("b", "page_view", 40), ("b", "checkout", 46)])
+    run()
+    assert stages() == {"a": 3, "b": 2, "c": 0, "d": 5}
