@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.common import table, whole_groups
 from shoplens.llm.components import connected_components
+from shoplens.session import shared_dir
 
 BLOCKS = 2
 CODES = 4
@@ -122,6 +123,7 @@ def near_duplicates(vectors: DataFrame, least: float = 0.95, block: int = 512) -
     Vectors that are null, empty, zero, of another length than most, or that hold nulls or non-finite
     numbers are linked with nothing. Rows with a null id are left out. Repeated ids count as copies.
     """
+    shared_dir(vectors.sparkSession)
     rows = vectors.select("vec_id", "embedding").where("vec_id is not null")
     fine = rows.where("size(embedding) > 0 and forall(embedding, x -> coalesce(not isnan(x) and abs(x) < double('inf'), false)) "
                       "and exists(embedding, x -> x <> 0)")

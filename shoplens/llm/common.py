@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 << 20
 
@@ -42,12 +43,24 @@ def strings(column: pa.Array) -> list[str]:
     return pc.fill_null(column, "").to_pylist()
 
 
-def map_text(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str,
+def map_text(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType,
              column: str = "text", limit: int = SLICE_BYTES) -> DataFrame:
     """Apply ``function`` to bounded slices of the rows, wherever Spark has put them."""
     return df.mapInArrow(lambda batches: map(function, slices(batches, column, limit)), schema)
 
 
+def change_texts(docs: DataFrame, function: Callable[[list[str]], list[str]]) -> DataFrame:
+    """``docs`` with new texts, and ``n_chars`` to match if there is such a column; other columns stay. Null texts become empty."""
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        texts = function(strings(batch.column("text")))
+        batch = batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
+        if (at := batch.schema.get_field_index("n_chars")) >= 0:
+            batch = batch.set_column(at, "n_chars", pa.array(map(len, texts), batch.schema.field(at).type))
+        return batch
+
+    return map_text(docs, run, docs.schema)
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str, limit: int = 16 << 20) -> Iterator[pa.Table]:
     """Tables of about ``limit`` bytes that hold every row of their keys; the batches come sorted by ``key``."""
     held: list[pa.RecordBatch] = []

@@ -177,6 +177,17 @@ def fit(docs: DataFrame, labels: DataFrame, max_docs: int = 4000) -> Model:
     return train(features, owner, rows["length"].combine_chunks().flatten().to_numpy(), quality)
 
 
+def _scores(batch: pa.RecordBatch, model: Model) -> np.ndarray:
+    features, owner, length = line_features(*utf8(batch.column("text")))
+    mean = _mean(marginals(model, features, owner), owner, length, batch.num_rows)
+    return 1 / (1 + np.exp(-(model.scale * (mean - 0.5) + model.shift)))
+
+
+def keep_good(docs: DataFrame, model: Model, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose text scores ``least`` or more, with all their columns."""
+    return map_text(docs, lambda batch: batch.filter(pa.array(_scores(batch, model) >= least)), docs.schema, limit=6 << 20)
+
+
 def score_texts(docs: DataFrame, model: Model) -> DataFrame:
     """doc_id and score (0 to 1, higher is better) of each row of ``docs``, by its text alone.
 
@@ -184,10 +195,7 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
     line and scores as such. Repeated rows are scored each; an empty table gives no rows.
     """
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        features, owner, length = line_features(*utf8(batch.column("text")))
-        mean = _mean(marginals(model, features, owner), owner, length, batch.num_rows)
-        score = 1 / (1 + np.exp(-(model.scale * (mean - 0.5) + model.shift)))
-        return pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "score": pa.array(score)})
+        return pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "score": pa.array(_scores(batch, model))})
 
     return map_text(docs.select("doc_id", "text"), run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double", limit=6 << 20)
 

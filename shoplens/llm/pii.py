@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.common import map_text, strings, table
+from shoplens.llm.common import change_texts, map_text, strings, table
 
 #: In the order in which spans with the same start are listed. The first four are the base kinds.
 KINDS = ("email", "ip", "card", "phone", "url", "secret", "account")
@@ -140,6 +140,11 @@ def personal_data(docs: DataFrame) -> DataFrame:
                     + ", ".join(f"n_{kind} long" for kind in BASE))
 
 
+def redact_texts(docs: DataFrame) -> DataFrame:
+    """``docs`` with the personal data in ``text`` replaced by its kinds; texts without any stay as they are."""
+    return change_texts(docs, lambda texts: [redact(text, find_spans(text)) for text in texts])
+
+
 def scan_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's personal data: counts, a digest of the base spans, and all spans."""
     return personal_data(table(spark, folder, "documents")).select(

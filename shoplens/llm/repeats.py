@@ -15,8 +15,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoplens.llm.common import map_text, mix, slices, table, utf8, whole_groups
+from shoplens.session import shared_dir
 
 LENGTH = 50
 GRAM = 16
@@ -104,7 +106,11 @@ def _shared(rows: pa.Table) -> pa.RecordBatch:
     starts = np.flatnonzero(np.diff(key, prepend=-1))
     several = np.minimum.reduceat(docs, starts) < np.maximum.reduceat(docs, starts)
     keep = np.repeat(several, np.diff(np.append(starts, len(key))))
-    return pa.RecordBatch.from_pydict({"doc_id": pa.array(docs[keep]), "sample": pa.array(key[keep])})
+    key, docs = key[keep], docs[keep]
+    order = np.lexsort((docs, key))
+    key, docs = key[order], docs[order]
+    new = (np.diff(key, prepend=-1) != 0) | (np.diff(docs, prepend=0) != 0)
+    return pa.RecordBatch.from_pydict({"doc_id": pa.array(docs[new]), "sample": pa.array(key[new])})
 
 
 def _contexts(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
@@ -210,18 +216,22 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """Remove from each text of ``docs`` (doc_id, text) every byte that lies in a string of 50 bytes which also
     starts in a text with a smaller doc_id.
 
-    Returns doc_id, n_bytes, n_removed, n_spans (runs removed), kept_sha256 and kept, the bytes left over as
-    text; a character that lost some of its bytes goes from that text. Strings are judged on the texts as they
-    came, in UTF-8.
+    Returns doc_id, n_bytes, n_removed, n_spans (runs removed), kept_sha256, kept (the bytes left over as
+    text; a character that lost some of its bytes goes from that text) and row, a struct of the other columns.
+    Strings are judged on the texts as they came, in UTF-8.
 
     A null text counts as empty, and texts under 50 bytes are left alone. Rows without an id are left out; for
     rows that repeat an id, neither counts as earlier. An empty table gives no rows.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
+    shared_dir(docs.sparkSession)
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
+                       F.struct(*[x for x in docs.columns if x != "text"]).alias("row")).where("doc_id is not null")
     shared = (docs.mapInArrow(_samples, "bucket int, docs binary, hashes binary")
               .repartition("bucket").sortWithinPartitions("bucket")
               .mapInArrow(lambda batches: (_shared(x) for x in whole_groups(batches, "bucket")), "doc_id long, sample long"))
-    marked = docs.join(shared.distinct().groupBy("doc_id").agg(F.collect_list("sample").alias("samples")), "doc_id")
+    # Merge joins deal the texts by doc_id; the three uses of them share that one shuffle.
+    samples = shared.groupBy("doc_id").agg(F.collect_list("sample").alias("samples")).checkpoint()
+    marked = docs.hint("merge").join(samples, "doc_id")
     places = map_text(marked, _places, "doc_id long, place long, sample long, context long")
     firsts = (map_text(marked, _different, "sample long, context long, doc_id long, left long, right long, around binary")
               .groupBy("sample", "context").agg(F.min("doc_id").alias("doc_id"), *[F.first(x).alias(x) for x in ("left", "right", "around")])
@@ -244,12 +254,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             "n_removed": pa.array([len(x) - len(y) for x, (y, _) in zip(raw, kept)], pa.int64()),
             "n_spans": pa.array([n for _, n in kept], pa.int64()),
             "kept_sha256": pa.array([hashlib.sha256(y).hexdigest() for y, _ in kept]),
-            "kept": pa.array([y.decode(errors="ignore") for y, _ in kept])})
+            "kept": pa.array([y.decode(errors="ignore") for y, _ in kept]), "row": batch.column("row")})
 
-    return map_text(docs.join(ranges, "doc_id", "left"), cut,
-                    "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string")
+    schema = StructType.fromDDL("doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string").add(docs.schema["row"])
+    return map_text(docs.hint("merge").join(ranges, "doc_id", "left"), cut, schema)
 
 
 def clean_documents(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of every document without the strings that earlier ones have."""
-    return remove_repeats(table(spark, folder, "documents")).drop("kept")
+    return remove_repeats(table(spark, folder, "documents").select("doc_id", "text")).drop("kept", "row")
