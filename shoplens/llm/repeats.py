@@ -21,7 +21,7 @@ from shoplens.llm.common import map_text, mix, slices, table, utf8, whole_groups
 from shoplens.session import shared_dir
 
 LENGTH = 50
-GRAM = 16
+GRAM = 24
 BEFORE = LENGTH - GRAM
 CONTEXT = BEFORE + LENGTH
 BUCKETS = 4096
@@ -43,7 +43,12 @@ def sample(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     if len(data) < LENGTH:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     words = np.ndarray(len(data) - 7, "<u8", np.ascontiguousarray(data), strides=(1,)).copy()
-    value = words[:-8] * np.uint64(0x9E3779B97F4A7C15) + (words[8:] ^ (words[8:] >> np.uint64(29))) * np.uint64(0xD6E8FEB86659FD93)
+    n = len(data) - GRAM + 1
+    value = words[:n] * np.uint64(0x9E3779B97F4A7C15)
+    for at in range(8, GRAM, 8):
+        value ^= value >> np.uint64(32)
+        value += words[at:at + n]
+        value *= np.uint64(0xD6E8FEB86659FD93)
     value ^= value >> np.uint64(32)
     value *= np.uint64(0xFF51AFD7ED558CCD)
     rank = (value >> np.uint64(32)).astype(np.uint32)
@@ -68,43 +73,44 @@ def _unpacked(raw: bytes) -> np.ndarray:
 
 def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The sample's hashes with their documents, a row for each bucket and some megabytes of text."""
-    held: list[tuple[np.ndarray, np.ndarray]] = []
+    held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
     def flush() -> pa.RecordBatch:
-        docs, values = (np.concatenate(x) for x in zip(*held))
+        docs, values, marks = (np.concatenate(x) for x in zip(*held))
         held.clear()
         bucket = (values >> np.uint64(52)).astype(np.uint16)
         order = np.lexsort((docs, bucket)) if (np.diff(docs) < 0).any() else np.argsort(bucket, kind="stable")
-        docs, values = docs[order], values[order].astype("<u4")
+        docs, values, marks = docs[order], values[order].astype("<u4"), marks[order]
         cuts = np.append(0, np.cumsum(np.bincount(bucket, minlength=BUCKETS)))
         full = np.flatnonzero(np.diff(cuts))
         parts = [slice(cuts[b], cuts[b + 1]) for b in full]
         return pa.RecordBatch.from_pydict({
             "bucket": pa.array(full, pa.int32()), "docs": pa.array([_packed(np.diff(docs[p], prepend=0)) for p in parts], pa.binary()),
-            "hashes": pa.array([values[p].tobytes() for p in parts], pa.binary())})
+            "hashes": pa.array([values[p].tobytes() for p in parts], pa.binary()),
+            "marks": pa.array([marks[p].tobytes() for p in parts], pa.binary())})
 
     for batch in slices(batches):
         data, offsets = utf8(batch.column("text"))
         places, values = sample(data, offsets)
         if len(places):
-            docs = batch.column("doc_id").to_numpy()[np.searchsorted(offsets, places, side="right") - 1]
-            held.append((docs.astype(np.int64), values))
-        if sum(len(x) for x, _ in held) >= FLUSH:
+            owner = np.searchsorted(offsets, places, side="right") - 1
+            held.append((batch.column("doc_id").to_numpy()[owner], values, batch.column("mark").to_numpy()[owner].astype("<u4")))
+        if sum(len(x) for x, _, _ in held) >= FLUSH:
             yield flush()
     if held:
         yield flush()
 
 
 def _shared(rows: pa.Table) -> pa.RecordBatch:
-    """(doc_id, sample): hashes that several documents have."""
+    """(doc_id, sample): hashes that several different texts have."""
     docs = [np.cumsum(_unpacked(x)) for x in rows["docs"].to_pylist()]
     key = np.concatenate([np.frombuffer(x, "<u4") for x in rows["hashes"].to_pylist()]).astype(np.int64)
     key |= np.repeat(rows["bucket"].to_numpy().astype(np.int64), [len(x) for x in docs]) << 32
-    docs = np.concatenate(docs)
+    docs, marks = np.concatenate(docs), np.frombuffer(b"".join(rows["marks"].to_pylist()), "<u4")
     order = np.argsort(key)
-    key, docs = key[order], docs[order]
+    key, docs, marks = key[order], docs[order], marks[order]
     starts = np.flatnonzero(np.diff(key, prepend=-1))
-    several = np.minimum.reduceat(docs, starts) < np.maximum.reduceat(docs, starts)
+    several = np.minimum.reduceat(marks, starts) < np.maximum.reduceat(marks, starts)
     keep = np.repeat(several, np.diff(np.append(starts, len(key))))
     key, docs = key[keep], docs[keep]
     order = np.lexsort((docs, key))
@@ -144,13 +150,19 @@ def _places(batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({name: pa.array(found[name], pa.int64()) for name in ("doc_id", "place", "sample", "context")})
 
 
+def _earliest(sample: np.ndarray, context: np.ndarray, doc_id: np.ndarray) -> np.ndarray:
+    """The rows that have each different context first, by sample."""
+    order = np.lexsort((doc_id, context, sample))
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(context[order]) != 0) | (np.diff(sample[order]) != 0)
+    return order[new]
+
+
 def _different(batch: pa.RecordBatch) -> pa.RecordBatch:
     """Each different context once, with the first document that has it."""
     found = _contexts(batch)
-    order = np.lexsort((found["doc_id"], found["context"], found["sample"]))
-    new = np.ones(len(order), bool)
-    new[1:] = (np.diff(found["context"][order]) != 0) | (np.diff(found["sample"][order]) != 0)
-    found = {name: column[order[new]] for name, column in found.items()}
+    first = _earliest(found["sample"], found["context"], found["doc_id"])
+    found = {name: column[first] for name, column in found.items()}
     around = np.ascontiguousarray(found["around"])
     return pa.RecordBatch.from_pydict({
         **{name: pa.array(found[name], pa.int64()) for name in ("sample", "context", "doc_id", "left", "right")},
@@ -170,7 +182,7 @@ def _ranks(words: np.ndarray, sample: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def _firsts(rows: pa.Table) -> pa.RecordBatch:
     """For each context the first document that has the string from each of its starts, as runs of starts."""
-    rows = rows.combine_chunks()
+    rows = rows.take(_earliest(*(rows[name].to_numpy() for name in ("sample", "context", "doc_id")))).combine_chunks()
     sample_, context, doc, left, right = (rows[name].to_numpy() for name in ("sample", "context", "doc_id", "left", "right"))
     around = np.frombuffer(b"".join(rows["around"].to_pylist()), np.uint8).reshape(-1, CONTEXT)
     n = len(around)
@@ -226,20 +238,25 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     shared_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
                        F.struct(*[x for x in docs.columns if x != "text"]).alias("row")).where("doc_id is not null")
-    shared = (docs.mapInArrow(_samples, "bucket int, docs binary, hashes binary")
+    # A copy of an earlier text goes as a whole, and its strings are the earlier text's.
+    texts = docs.select("doc_id", F.sha2("text", 256).alias("same"), F.octet_length("text").alias("end"))
+    copies = (texts.join(texts.groupBy("same").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1"), "same")
+              .where(f"first < doc_id and end >= {LENGTH}").select("doc_id", F.lit(0).cast("long").alias("start"), F.col("end").cast("long")).checkpoint())
+    shared = (docs.select("doc_id", "text", F.pmod(F.xxhash64("text"), F.lit(1 << 32)).alias("mark"))
+              .mapInArrow(_samples, "bucket int, docs binary, hashes binary, marks binary")
               .repartition("bucket").sortWithinPartitions("bucket")
-              .mapInArrow(lambda batches: (_shared(x) for x in whole_groups(batches, "bucket")), "doc_id long, sample long"))
+              .mapInArrow(lambda batches: (_shared(x) for x in whole_groups(batches, "bucket")), "doc_id long, sample long")
+              .join(copies, "doc_id", "left_anti"))
     # Merge joins deal the texts by doc_id; the three uses of them share that one shuffle.
     samples = shared.groupBy("doc_id").agg(F.collect_list("sample").alias("samples")).checkpoint()
     marked = docs.hint("merge").join(samples, "doc_id")
     places = map_text(marked, _places, "doc_id long, place long, sample long, context long")
     firsts = (map_text(marked, _different, "sample long, context long, doc_id long, left long, right long, around binary")
-              .groupBy("sample", "context").agg(F.min("doc_id").alias("doc_id"), *[F.first(x).alias(x) for x in ("left", "right", "around")])
               .repartition("sample").sortWithinPartitions("sample")
               .mapInArrow(lambda batches: (_firsts(x) for x in whole_groups(batches, "sample")), "sample long, context long, low int, high int, first long"))
     ranges = (places.join(firsts, ["sample", "context"]).where("first < doc_id")
-              .groupBy("doc_id").agg(F.collect_list(F.struct((F.col("place") - F.col("high")).alias("start"),
-                                                             (F.col("place") - F.col("low") + LENGTH).alias("end"))).alias("ranges")))
+              .select("doc_id", (F.col("place") - F.col("high")).alias("start"), (F.col("place") - F.col("low") + LENGTH).alias("end"))
+              .union(copies).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges")))
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         ranges = batch.column("ranges")
