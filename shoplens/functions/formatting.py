@@ -1,58 +1,15 @@
-"""Report formatting: rupee short labels, thousands separators and percents.
-
-Fixed-decimal text must be correctly rounded from the binary value of the
-double (Java's formatter rounds its shortest decimal form instead, so
-0.25 -> '0.3' where correct rounding gives '0.2'). Those labels are made by
-an Arrow-batched pandas function; they are applied only to report rows
-(one per category, metric or check), never to fact rows.
-"""
+"""Report formatting: rupee short labels, thousands separators and percents, all in built-in expressions."""
 
 from __future__ import annotations
 
-import math
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
-
-
-def _make_udfs():
-    """Build the formatting UDFs as closures so executors need not import this package."""
-
-    def fixed_text(value, places: int):
-        if value is None or math.isnan(value):
-            return None
-        return f"{value:.{places}f}"
-
-    def inr_text(value):
-        if value is None or math.isnan(value):
-            return "₹0"
-        if value >= 1e7:
-            return f"₹{value / 1e7:.2f} Cr"
-        if value >= 1e5:
-            return f"₹{value / 1e5:.1f}L"
-        if value >= 1e3:
-            return f"₹{value / 1e3:.1f}K"
-        return f"₹{int(value)}"
-
-    def fixed_batch(values: pd.Series, places: pd.Series) -> pd.Series:
-        return pd.Series([fixed_text(None if pd.isna(v) else float(v), int(p))
-                          for v, p in zip(values, places)], dtype=object)
-
-    def inr_batch(values: pd.Series) -> pd.Series:
-        return pd.Series([inr_text(None if pd.isna(v) else float(v)) for v in values],
-                         dtype=object)
-
-    return (F.pandas_udf(fixed_batch, StringType()), F.pandas_udf(inr_batch, StringType()))
-
-
-_fixed_udf, _inr_udf = _make_udfs()
 
 
 def fixed(col: Column, places: int) -> Column:
-    """A double as text with ``places`` decimals, correctly rounded; null stays null."""
-    return _fixed_udf(col.cast("double"), F.lit(places))
+    """A double as text with ``places`` decimals, rounded from its binary value; null and NaN give null."""
+    value = col.cast("double")
+    return F.when(~F.isnan(value), F.call_function("format_number", value, F.lit("0." + "0" * places)))
 
 
 def format_inr(col: Column) -> Column:
@@ -61,7 +18,11 @@ def format_inr(col: Column) -> Column:
     Below 1,000 the value is truncated toward zero; null or non-numeric input
     gives '₹0'.
     """
-    return _inr_udf(col.try_cast("double"))
+    value = F.nanvl(col.try_cast("double"), F.lit(0.0))
+    return (F.when(value >= 1e7, F.concat(F.lit("₹"), fixed(value / 1e7, 2), F.lit(" Cr")))
+            .when(value >= 1e5, F.concat(F.lit("₹"), fixed(value / 1e5, 1), F.lit("L")))
+            .when(value >= 1e3, F.concat(F.lit("₹"), fixed(value / 1e3, 1), F.lit("K")))
+            .otherwise(F.concat(F.lit("₹"), F.coalesce(value, F.lit(0.0)).cast("long").cast("string"))))
 
 
 def thousands(col: Column) -> Column:

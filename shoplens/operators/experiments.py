@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.formatting import fixed
+from shoplens.functions.formatting import fixed, percent_label
 from shoplens.functions.hashing import salted_uniform, weighted_choice
 from shoplens.functions.rounding import half_even
 from shoplens.functions.stats import normal_two_sided_p, student_t_two_sided_p
@@ -137,7 +137,12 @@ def ab_statistics(fact: DataFrame, metrics: list[str],
     # The value counts are small (bounded metric domains) and read three times.
     counts = pin(metric_value_counts(fact, metrics, groups))
     keys = [*groups, "metric"]
-    stats = (_arm_moments(counts, groups)
+    # A row without values for each group and metric, so that none goes missing where both arms are empty.
+    every = fact.select(*groups).distinct() if groups else fact.sparkSession.range(1)
+    every = every.select(*groups, F.explode(F.array(*map(F.lit, metrics))).alias("metric"),
+                         F.lit(None).cast("string").alias("ab_group"), F.lit(None).cast("long").alias("x"),
+                         F.lit(0).cast("long").alias("count"))
+    stats = (_arm_moments(counts.unionByName(every), groups)
              .join(_medians(counts, groups), keys, "left")
              .join(_rank_sums(counts, groups), keys, "left"))
     q = _scale(F.col("metric"))
@@ -271,6 +276,16 @@ def ab_test_by_category(fact: DataFrame, metric: str = "amount") -> DataFrame:
             .select("category", *TEST_COLUMNS).orderBy("category"))
 
 
+def ab_comparison(fact: DataFrame) -> DataFrame:
+    """The comparison table of the dashboard: one row per metric with a signed lift label."""
+    return ab_test_all(fact).select(
+        "metric", F.col("mean_a").alias("a_mean"), F.col("mean_b").alias("b_mean"),
+        percent_label(F.col("lift_pct") + F.lit(0.0), 2, signed=True).alias("lift"),
+        F.col("p_value_ttest").alias("p_value"),
+        F.when(F.col("significant"), "✅ Yes").otherwise("❌ No").alias("significant"),
+        "winner", F.col("effect_size_label").alias("effect_size"))
+
+
 def ab_density(describe: DataFrame, points: int = 200) -> DataFrame:
     """Fitted normal density per arm at ``points`` even x across mean +- 3 std.
 

@@ -29,8 +29,9 @@ def _all() -> Window:
 def _in_range(fact: DataFrame, date_from: str | None, date_to: str | None) -> DataFrame:
     """Rows with date in [date_from, date_to]; the range applies only when both are given."""
     if date_from and date_to:
-        return fact.where(F.col("date").between(F.to_date(F.lit(date_from)),
-                                                F.to_date(F.lit(date_to))))
+        # The months prune the partitions of a stored fact table.
+        return fact.where(F.col("month").between(date_from[:7], date_to[:7])
+                          & F.col("date").between(F.to_date(F.lit(date_from)), F.to_date(F.lit(date_to))))
     return fact
 
 

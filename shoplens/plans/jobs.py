@@ -252,6 +252,10 @@ def ab_test_by_category(spark: SparkSession, folder: str) -> DataFrame:
     return experiments.ab_test_by_category(fact_rows(spark, folder), "amount")
 
 
+def ab_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    return experiments.ab_comparison(fact_rows(spark, folder))
+
+
 def ab_density(spark: SparkSession, folder: str) -> DataFrame:
     return experiments.ab_density(ab_describe(spark, folder))
 
@@ -360,26 +364,24 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Streams: each runs over everything landed so far and returns its table.
-def _upsert(spark: SparkSession, folder: str, with_daily: bool) -> tuple[str, str]:
+def _upsert(spark: SparkSession, folder: str) -> str:
     root = run_dir(spark, "order-stream")
     feed = read_feed(spark, folder, "product_feed")
     products.load_products(feed).write.mode("overwrite").parquet(f"{root}/dim_products")
     query = orders_stream.start_order_upsert(
         stream_feed(spark, folder, "order_feed"), spark.read.parquet(f"{root}/dim_products"),
         read_feed(spark, folder, "city_geo"), f"{root}/fact_orders", f"{root}/quarantine",
-        f"{root}/_checkpoint", daily=f"{root}/daily_revenue" if with_daily else None)
+        f"{root}/_checkpoint")
     query.awaitTermination()
-    return f"{root}/fact_orders", f"{root}/daily_revenue"
+    return f"{root}/fact_orders"
 
 
 def incremental_order_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    table, _ = _upsert(spark, folder, with_daily=False)
-    return orders_stream.read_upserted_orders(spark, table)
+    return orders_stream.read_upserted_orders(spark, _upsert(spark, folder))
 
 
 def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    _, daily = _upsert(spark, folder, with_daily=True)
-    return orders_stream.read_daily(spark, daily)
+    return orders_stream.read_daily(spark, _upsert(spark, folder))
 
 
 def stream_event_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql.types import TimestampType
 
 from shoplens.operators import carts, customers, feed_quality, orders, products, reports, sales
 from shoplens.operators.ranking import attach_scalars
-from shoplens.schemas import FACT_ORDERS
+from shoplens.schemas import FACT_ORDERS, RUN_MANIFEST
 from shoplens.sources.feeds import Feeds
 
 
@@ -79,7 +79,7 @@ def _ts(value: dt.datetime):
 
 def write_fact_orders(fact: DataFrame, path: str) -> None:
     """Write the fact table partitioned by month, files sorted by date for pruning."""
-    (fact.hint("rebalance", "month").sortWithinPartitions("date")
+    (fact.hint("rebalance", "month").sortWithinPartitions("month", "date")
      .write.mode("overwrite").partitionBy("month").parquet(path))
 
 
@@ -97,6 +97,13 @@ def fact_is_missing_or_empty(spark: SparkSession, path: str) -> bool:
         raise
 
 
+def load_finished(spark: SparkSession, layout: WarehouseLayout) -> bool:
+    """Whether the last load wrote its manifest, which comes last, and left order facts."""
+    return (write_completed(spark, layout.manifest)
+            and not spark.read.schema(RUN_MANIFEST).json(layout.manifest).isEmpty()
+            and not fact_is_missing_or_empty(spark, layout.fact_orders))
+
+
 def feed_fingerprint(spark: SparkSession, folder: str, names: list[str]) -> str:
     """A digest of the feed files' paths, sizes and modification times.
 
@@ -182,11 +189,14 @@ def build_warehouse(spark: SparkSession, feeds: Feeds, root: str, api_source: st
     quarantined_orders,
     dim_customers, warehouse_checks, constraint_violations and the run
     manifest (JSON) under ``root``, and publishes the views. With
-    ``guarded`` the load runs only when the fact table is missing or empty.
+    ``guarded`` the load runs only when no load has finished there or its fact
+    table is empty.
     """
     layout = WarehouseLayout(root)
-    if guarded and not fact_is_missing_or_empty(spark, layout.fact_orders):
+    if guarded and load_finished(spark, layout):
         return read_fact_orders(spark, layout.fact_orders)
+    # Without a manifest the load counts as unfinished, until the last step writes one.
+    spark.createDataFrame([], RUN_MANIFEST).write.mode("overwrite").json(layout.manifest)
     last_run = last_run or _now()
     loaded_at = _now()
     stamp = _ts(loaded_at)

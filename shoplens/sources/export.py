@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.sources.staging import CSV_OPTIONS, STAGED_SCHEMAS
+from shoplens.sources.staging import read_staged_csv, write_staged_csv
 
 PREVIEW_ROWS = 50
 
@@ -35,11 +35,14 @@ def export_orders(spark: SparkSession, filtered: DataFrame, out_dir: str,
     The export is a CSV dataset (a folder of part files, each with the
     header) written in parallel and in filter order (newest date first, then
     order_id); concatenating the parts in name order, minus repeated headers,
-    gives a single file.
+    gives a single file. The row count and the preview are stored beside it.
     """
     path = f"{out_dir.rstrip('/')}/{export_name(date_from, date_to)}"
-    filtered.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
-    rows = spark.read.schema(STAGED_SCHEMAS["orders"]).options(**CSV_OPTIONS).csv(path)
+    write_staged_csv(filtered, path)
+    rows = read_staged_csv(spark, path, "orders")
     ordered = rows.orderBy(F.desc("date"), F.asc("order_id"))
-    return OrderExport(path=path, rows=ordered, row_count=rows.count(),
+    report = path.removesuffix(".csv")
+    rows.agg(F.count(F.lit(1)).alias("row_count")).write.mode("overwrite").json(f"{report}_count")
+    ordered.limit(preview_rows).write.mode("overwrite").json(f"{report}_preview")
+    return OrderExport(path=path, rows=ordered, row_count=spark.read.json(f"{report}_count").first()[0],
                        preview=ordered.limit(preview_rows))

@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 
 from shoplens.schemas import CART_LINES, DIM_PRODUCTS, FACT_ORDERS
 
+# A code point that Unicode keeps out of texts, so that no value reads as a null.
+NULL_MARK = "\ufdd0"
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -22,8 +25,7 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "\\N",
-    "emptyValue": '""',
+    "nullValue": NULL_MARK,
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "dateFormat": "yyyy-MM-dd",
 }
@@ -48,12 +50,12 @@ STAGED_SCHEMAS = {
 
 def write_staged_csv(df: DataFrame, path: str) -> None:
     """Write a headed, quoted UTF-8 CSV folder, replacing what was there."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS, emptyValue='""').csv(path)
 
 
 def read_staged_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a staged CSV folder with its explicit schema; a missing folder is an error."""
-    return spark.read.schema(STAGED_SCHEMAS[name]).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(STAGED_SCHEMAS[name]).options(**CSV_OPTIONS, emptyValue="").csv(path)
 
 
 def stage_feeds_csv(spark: SparkSession, products: DataFrame, cart_lines: DataFrame,

@@ -4,9 +4,9 @@ Hourly counts drop repeated event_ids with Spark's streaming deduplication
 (the seen ids live in the state store, RocksDB on clusters) and keep the
 per-hour totals as a complete-mode aggregate, rewritten whole each batch
 (a few rows per hour). The funnel keeps per-visit stage times as a
-streaming aggregate in the state store and merges each visit's deepest
-stage into a visit table bucketed by session, so a late or out-of-order
-event revises only its own visit.
+streaming aggregate in the state store and appends each revised visit's
+deepest stage, so a late or out-of-order event revises only its own visit
+and a batch that is replayed after a stop changes nothing.
 """
 
 from __future__ import annotations
@@ -17,10 +17,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions.calendar import utc_hour
 from shoplens.operators.funnel import STAGES, funnel_from_counts, stage_number
-from shoplens.streaming.tables import replace_partitions, table_exists
-
-# Visit table partitions (by hash of session_id); a batch rewrites only the ones it touches.
-SESSION_BUCKETS = 64
 
 
 def hourly_event_counts(events_stream: DataFrame) -> DataFrame:
@@ -78,26 +74,22 @@ def visit_stages(events_stream: DataFrame) -> DataFrame:
         "session_id", deepest_stage().alias("stage_reached"))
 
 
-def merge_visit_batch(batch: DataFrame, visits: str, buckets: int = SESSION_BUCKETS) -> None:
-    """Replace the touched visits' deepest stage in the visit table."""
-    spark = batch.sparkSession
-    incoming = (batch.groupBy("session_id").agg(F.max("stage_reached").alias("stage_reached"))
-                .withColumn("bucket", F.pmod(F.xxhash64("session_id"), F.lit(buckets))))
-    if not table_exists(spark, visits):
-        incoming.write.mode("overwrite").partitionBy("bucket").parquet(visits)
-        return
-    stored = spark.read.parquet(visits)
-    touched = incoming.select("bucket").distinct()
-    kept = (stored.join(F.broadcast(touched), "bucket", "left_semi")
-            .join(incoming.select("session_id"), "session_id", "left_anti"))
-    replace_partitions(kept.unionByName(incoming), visits, "bucket")
+def write_visit_batch(batch: DataFrame, epoch_id: int, visits: str) -> None:
+    """Write the deepest stages that a micro-batch revised to its own folder; a replay overwrites it."""
+    batch.write.mode("overwrite").parquet(f"{visits.rstrip('/')}/batch={epoch_id}")
+
+
+def read_visits(spark: SparkSession, visits: str) -> DataFrame:
+    """(session_id, stage_reached) as of the newest batch that revised each visit."""
+    return (spark.read.parquet(visits).groupBy("session_id")
+            .agg(F.max_by("stage_reached", "batch").alias("stage_reached")))
 
 
 def start_session_funnel(events_stream: DataFrame, visits: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
     """Maintain the visit table at ``visits`` from a stream of clickstream events."""
     writer = (visit_stages(events_stream).writeStream.outputMode("update")
-              .foreachBatch(lambda df, epoch: merge_visit_batch(df, visits))
+              .foreachBatch(lambda df, epoch: write_visit_batch(df, epoch, visits))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -105,7 +97,7 @@ def start_session_funnel(events_stream: DataFrame, visits: str, checkpoint: str,
 
 def funnel_from_visits(spark: SparkSession, visits: str) -> DataFrame:
     """The five-row funnel from the visit table."""
-    table = spark.read.parquet(visits)
+    table = read_visits(spark, visits)
     counts = table.agg(*[F.count(F.when(F.col("stage_reached") >= k, True)).alias(f"c{k}")
                          for k in range(1, len(STAGES) + 1)])
     rows = counts.select(F.explode(F.array(*[

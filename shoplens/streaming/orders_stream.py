@@ -1,12 +1,9 @@
-"""Keep the order fact table and daily sales current from the order feed read as a stream.
+"""Keep order facts and daily sales current from the order feed read as a stream.
 
-Each micro-batch is deduplicated to the latest version per order, priced and
-enriched exactly as the batch load does, and merged into the fact table by
-order_id: a version replaces the stored row only when its ingested_at is
-later, so replaying a batch after a restart changes nothing. Only the month
-partitions that gain or lose a row are rewritten. Rejected versions are kept
-aside per batch and never delete a stored row. Daily totals are recomputed
-for the dates the batch touched and merged into the small daily table.
+Each micro-batch is deduplicated to the latest version per order, priced and enriched exactly as the
+batch load does, and written to a folder of its own. Replaying a batch after a stop overwrites that
+folder and nothing else, so a stop at any point loses and doubles nothing. Readers take the version of
+each order with the latest ingested_at; an order whose latest version was rejected has no row.
 """
 
 from __future__ import annotations
@@ -19,78 +16,41 @@ from shoplens.operators.orders import (classify_orders, enrich_orders, latest_or
                                        quarantine_rows)
 from shoplens.operators.sales import daily_revenue
 from shoplens.schemas import FACT_COLUMNS
-from shoplens.streaming.tables import replace_partitions, table_exists
 
-STORED_COLUMNS = [*FACT_COLUMNS, "ingested_at"]
 
-
-def merge_order_batch(batch: DataFrame, epoch_id: int, products: DataFrame, city_geo: DataFrame,
-                      table: str, quarantine: str, daily: str | None = None) -> None:
-    """Merge one micro-batch of order records into the fact table (and the daily table)."""
-    spark = batch.sparkSession
+def write_order_batch(batch: DataFrame, epoch_id: int, products: DataFrame, city_geo: DataFrame,
+                      table: str, quarantine: str) -> None:
+    """Write one micro-batch: rejected versions with their reason, then the latest version of each order."""
     classified = classify_orders(latest_order_versions(batch), products, city_geo,
-                                 product_bound=products, geo_bound=city_geo).persist()
-    try:
-        (quarantine_rows(classified).write.mode("overwrite")
-         .parquet(f"{quarantine.rstrip('/')}/batch={epoch_id}"))
-        incoming = enrich_orders(classified, keep=["ingested_at"])
-        if not table_exists(spark, table):
-            (incoming.hint("rebalance", "month").write.mode("overwrite")
-             .partitionBy("month").parquet(table))
-            touched_dates = incoming.select("date").distinct().checkpoint(eager=True)
-        else:
-            stored = spark.read.parquet(table).select(*STORED_COLUMNS)
-            current = stored.join(incoming.select("order_id"), "order_id", "left_semi")
-            newer = (incoming.join(current.select("order_id", F.col("ingested_at").alias("_old")),
-                                   "order_id", "left")
-                     .where(F.col("_old").isNull() | (F.col("ingested_at") > F.col("_old")))
-                     .select(*STORED_COLUMNS))
-            replaced = current.join(newer.select("order_id"), "order_id", "left_semi")
-            # Dates whose totals change, fixed before the partitions they come from are replaced.
-            touched_dates = (newer.select("date").union(replaced.select("date")).distinct()
-                             .checkpoint(eager=True))
-            months = newer.select("month").union(replaced.select("month")).distinct()
-            kept = (stored.join(F.broadcast(months), "month", "left_semi")
-                    .join(newer.select("order_id"), "order_id", "left_anti"))
-            replace_partitions(kept.unionByName(newer).select(*STORED_COLUMNS), table, "month")
-    finally:
-        classified.unpersist()
-    if daily is not None:
-        refresh_daily(spark, table, daily, touched_dates)
-
-
-def refresh_daily(spark: SparkSession, table: str, daily: str, touched_dates: DataFrame) -> None:
-    """Recompute the touched dates from the fact table and replace them in the daily table."""
-    dates = touched_dates.where(F.col("date").isNotNull())
-    months = dates.select(F.date_format("date", "yyyy-MM").alias("month")).distinct()
-    fact = (spark.read.parquet(table).join(F.broadcast(months), "month", "left_semi")
-            .join(F.broadcast(dates), "date", "left_semi"))
-    fresh = daily_revenue(fact).withColumn("month", F.date_format("date", "yyyy-MM"))
-    if table_exists(spark, daily):
-        old = (spark.read.parquet(daily).join(F.broadcast(months), "month", "left_semi")
-               .join(F.broadcast(dates), "date", "left_anti"))
-        fresh = old.unionByName(fresh)
-    replace_partitions(fresh, daily, "month")
+                                 product_bound=products, geo_bound=city_geo)
+    rejected = quarantine_rows(classified)
+    rejected.write.mode("overwrite").parquet(f"{quarantine.rstrip('/')}/batch={epoch_id}")
+    accepted = enrich_orders(classified, keep=["ingested_at"]).withColumn("accepted", F.lit(True))
+    versions = accepted.unionByName(rejected.select("order_id", "ingested_at", F.lit(False).alias("accepted")),
+                                    allowMissingColumns=True)
+    versions.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch={epoch_id}")
 
 
 def start_order_upsert(orders_stream: DataFrame, products: DataFrame, city_geo: DataFrame,
-                       table: str, quarantine: str, checkpoint: str, daily: str | None = None,
+                       table: str, quarantine: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
     """Start the upsert stream; with ``available_now`` it stops after what has landed."""
     writer = (orders_stream.writeStream
-              .foreachBatch(lambda df, epoch: merge_order_batch(
-                  df, epoch, products, city_geo, table, quarantine, daily))
+              .foreachBatch(lambda df, epoch: write_order_batch(df, epoch, products, city_geo, table, quarantine))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def read_upserted_orders(spark: SparkSession, table: str) -> DataFrame:
-    """The fact rows of the upsert table, without its bookkeeping column."""
-    return spark.read.parquet(table).select(*FACT_COLUMNS)
+    """The fact rows: each order's latest version over all batches, unless that was rejected."""
+    versions = spark.read.parquet(table)
+    latest = versions.groupBy("order_id").agg(
+        F.max_by(F.struct(*[c for c in FACT_COLUMNS if c != "order_id"], "accepted"), "ingested_at").alias("row"))
+    return latest.where("row.accepted").select(*[
+        F.col(c) if c == "order_id" else F.col(f"row.{c}") for c in FACT_COLUMNS])
 
 
-def read_daily(spark: SparkSession, daily: str) -> DataFrame:
-    return (spark.read.parquet(daily)
-            .select("date", "total_orders", "total_revenue", "avg_order_value",
-                    "unique_customers").orderBy("date"))
+def read_daily(spark: SparkSession, table: str) -> DataFrame:
+    """Daily sales of the stream's order table; a late or corrected record counts on its own day."""
+    return daily_revenue(read_upserted_orders(spark, table)).orderBy("date")

@@ -45,12 +45,12 @@ def test_order_upsert_resumes_to_the_batch_table(spark, small_dir, landing):
     dim.write.parquet(f"{work}/products")
     dim = spark.read.parquet(f"{work}/products")
     geo = read_feed(spark, small_dir, "city_geo")
-    table, daily = f"{work}/fact", f"{work}/daily"
+    table = f"{work}/fact"
 
     def run():
         _run(orders_stream.start_order_upsert(
             stream_feed(spark, landing, "order_feed", max_files_per_trigger=1), dim, geo, table,
-            f"{work}/quarantine", f"{work}/checkpoint", daily=daily))
+            f"{work}/quarantine", f"{work}/checkpoint"))
 
     land_in_parts(small_dir, "order_feed", "ingested_at", landing, range(0, 2))
     run()
@@ -60,7 +60,7 @@ def test_order_upsert_resumes_to_the_batch_table(spark, small_dir, landing):
     expected = orders.build_fact_orders(read_feed(spark, small_dir, "order_feed"), dim, geo)
     assert_frames_match(orders_stream.read_upserted_orders(spark, table).toPandas(),
                         expected.toPandas())
-    assert_frames_match(orders_stream.read_daily(spark, daily).toPandas(),
+    assert_frames_match(orders_stream.read_daily(spark, table).toPandas(),
                         sales.daily_revenue(expected).toPandas())
 
 
@@ -116,7 +116,7 @@ def test_visit_stage_revised_by_late_earlier_events(spark, landing):
 
     def stages():
         return {r.session_id: r.stage_reached
-                for r in spark.read.parquet(f"{work}/visits").collect()}
+                for r in events_stream.read_visits(spark, f"{work}/visits").collect()}
 
     # Visit a skips product_view at first; visit b's product_view precedes its page_view;
     # visit c has no page_view; visit d buys twice.
