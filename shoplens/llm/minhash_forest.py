@@ -14,8 +14,8 @@ from shoplens.llm.components import connected_components
 from shoplens.session import shared_dir
 
 TREES = 16
-SHALLOW, DEEP = 4, 8
-LEVELS = DEEP - SHALLOW + 1
+#: How many values of a sorted signature texts share, from the shallowest region to the deepest.
+DEPTHS = (4, 6, 8)
 #: A region with more shingles than this is split by a longer prefix.
 REGION_SHINGLES = 64_000
 WORD = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
@@ -43,25 +43,25 @@ def shingles(data: np.ndarray, offsets: np.ndarray, n_words: int) -> tuple[np.nd
 
 def _sketch(n_words: int):
     rng = np.random.default_rng(5)
-    factors, terms = rng.integers(0, 2**32, (2, TREES * DEEP), np.uint32)
+    factors, terms = rng.integers(0, 2**32, (2, TREES * DEPTHS[-1]), np.uint32)
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         values, sizes = shingles(*utf8(batch.column("text")), n_words)
         some = sizes > 0
         starts = (np.cumsum(sizes) - sizes)[some]
         same = np.zeros(len(sizes), np.uint64)
-        regions = np.zeros((len(sizes), TREES, LEVELS), np.uint64)
+        regions = np.zeros((len(sizes), TREES, len(DEPTHS)), np.uint64)
         if some.any():
             same[some] = np.add.reduceat(mix(values), starts)
             short = values.astype(np.uint32)
             for tree in range(TREES):
                 prefix = np.full(some.sum(), tree, np.uint64)
-                for depth in range(DEEP):
-                    at = tree * DEEP + depth
+                for depth in range(DEPTHS[-1]):
+                    at = tree * DEPTHS[-1] + depth
                     least = np.minimum.reduceat(short * (factors[at] | np.uint32(1)) + terms[at], starts)
                     prefix = mix(prefix * np.uint64(5) + least)
-                    if depth >= SHALLOW - 1:
-                        regions[some, tree, depth - SHALLOW + 1] = prefix
+                    if depth + 1 in DEPTHS:
+                        regions[some, tree, DEPTHS.index(depth + 1)] = prefix
         flat = lambda x: pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * x[0].size, pa.int32()), pa.array(x.ravel().view(np.int64)))
         return pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id").cast(pa.int64()), "n_shingles": pa.array(sizes, pa.int64()),
                                            "same": pa.array(same.view(np.int64)), "shallow": flat(np.ascontiguousarray(regions[:, :, 0])),
@@ -112,7 +112,7 @@ def _group(rows: pa.Table, percent: int) -> pa.RecordBatch:
 def _regions(sketches: DataFrame) -> DataFrame:
     """(doc_id, region): which texts are compared with each other.
 
-    Texts whose signatures share the first ``SHALLOW`` values in one of the sorted orders are candidates.
+    Texts whose signatures share the first values in one of the sorted orders are candidates.
     A set of candidates that hang together is one region. Where such a set has too many shingles, each
     order cuts it by longer prefixes, to the shortest at which the region is small enough; texts that
     share even the longest one are dealt to parts at random, differently in each order.
@@ -129,12 +129,12 @@ def _regions(sketches: DataFrame) -> DataFrame:
     prefixes = (sketches.join(sized.where(large).select("doc_id"), "doc_id")
                 .select("doc_id", "n_shingles", F.posexplode("regions").alias("place", "key")))
     weights = prefixes.groupBy("key").agg(F.sum("n_shingles").alias("weight"), F.count("*").alias("n"))
-    level = F.col("place") % LEVELS
+    level = F.col("place") % len(DEPTHS)
     fits = ~large | (F.col("n") <= 16)
     parts = F.when(fits, 1).otherwise(F.ceil(F.col("weight") / REGION_SHINGLES))
-    tree = F.floor(F.col("place") / LEVELS)
+    tree = F.floor(F.col("place") / len(DEPTHS))
     cut = (prefixes.join(weights, "key").groupBy("doc_id", tree.alias("tree"))
-           .agg(F.min(F.struct(F.when(fits, level).otherwise(2 * LEVELS - level).alias("rank"), "key", parts.alias("parts"))).alias("best"))
+           .agg(F.min(F.struct(F.when(fits, level).otherwise(2 * len(DEPTHS) - level).alias("rank"), "key", parts.alias("parts"))).alias("best"))
            .select("doc_id", F.xxhash64("best.key", F.pmod(F.xxhash64("doc_id", "tree"), "best.parts")).alias("region")))
     regions = small.union(cut)
     return regions.join(regions.groupBy("region").count().where("count > 1").select("region"), "region").select("doc_id", "region")
