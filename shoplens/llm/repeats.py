@@ -21,7 +21,7 @@ from shoplens.llm.common import map_text, mix, slices, table, utf8, whole_groups
 from shoplens.session import shared_dir
 
 LENGTH = 50
-GRAM = 24
+GRAM = 20
 BEFORE = LENGTH - GRAM
 CONTEXT = BEFORE + LENGTH
 BUCKETS = 4096
@@ -45,7 +45,7 @@ def sample(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     words = np.ndarray(len(data) - 7, "<u8", np.ascontiguousarray(data), strides=(1,)).copy()
     n = len(data) - GRAM + 1
     value = words[:n] * np.uint64(0x9E3779B97F4A7C15)
-    for at in range(8, GRAM, 8):
+    for at in (*range(8, GRAM - 8, 8), GRAM - 8):
         value ^= value >> np.uint64(32)
         value += words[at:at + n]
         value *= np.uint64(0xD6E8FEB86659FD93)
