@@ -119,6 +119,13 @@ def _shared(rows: pa.Table) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({"doc_id": pa.array(docs[new]), "sample": pa.array(key[new])})
 
 
+def _context_hashes(around: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    hashed = left.astype(np.uint64) * np.uint64(64) + right.astype(np.uint64)
+    for word in np.pad(around, ((0, 0), (0, -CONTEXT % 8))).view(np.uint64).T:
+        hashed = mix(hashed * np.uint64(3) + word)
+    return hashed.view(np.int64)
+
+
 def _contexts(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
     """The surroundings of each shared sample place: ``CONTEXT`` bytes, how many lie in the text, and a hash of them."""
     data, offsets = utf8(batch.column("text"))
@@ -138,11 +145,8 @@ def _contexts(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
     around = np.pad(data, (BEFORE, LENGTH))[places[:, None] + np.arange(CONTEXT)]
     at = np.arange(CONTEXT)
     around[(at < BEFORE - left[:, None]) | (at >= BEFORE + right[:, None])] = 0
-    hashed = left.astype(np.uint64) * np.uint64(64) + right.astype(np.uint64)
-    for word in np.pad(around, ((0, 0), (0, -CONTEXT % 8))).view(np.uint64).T:
-        hashed = mix(hashed * np.uint64(3) + word)
     return {"doc_id": batch.column("doc_id").to_numpy()[owner], "place": places - offsets[owner], "sample": key.view(np.int64),
-            "context": hashed.view(np.int64), "left": left, "right": right, "around": around}
+            "context": _context_hashes(around, left, right), "left": left, "right": right, "around": around}
 
 
 def _places(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -165,7 +169,7 @@ def _different(batch: pa.RecordBatch) -> pa.RecordBatch:
     found = {name: column[first] for name, column in found.items()}
     around = np.ascontiguousarray(found["around"])
     return pa.RecordBatch.from_pydict({
-        **{name: pa.array(found[name], pa.int64()) for name in ("sample", "context", "doc_id", "left", "right")},
+        **{name: pa.array(found[name], pa.int64()) for name in ("sample", "doc_id", "left", "right")},
         "around": pa.FixedSizeBinaryArray.from_buffers(pa.binary(CONTEXT), len(around), [None, pa.py_buffer(around)]).cast(pa.binary())})
 
 
@@ -182,9 +186,11 @@ def _ranks(words: np.ndarray, sample: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def _firsts(rows: pa.Table) -> pa.RecordBatch:
     """For each context the first document that has the string from each of its starts, as runs of starts."""
-    rows = rows.take(_earliest(*(rows[name].to_numpy() for name in ("sample", "context", "doc_id")))).combine_chunks()
-    sample_, context, doc, left, right = (rows[name].to_numpy() for name in ("sample", "context", "doc_id", "left", "right"))
+    sample_, doc, left, right = (rows[name].to_numpy() for name in ("sample", "doc_id", "left", "right"))
     around = np.frombuffer(b"".join(rows["around"].to_pylist()), np.uint8).reshape(-1, CONTEXT)
+    context = _context_hashes(around, left, right)
+    first = _earliest(sample_, context, doc)
+    sample_, doc, left, right, around, context = (x[first] for x in (sample_, doc, left, right, around, context))
     n = len(around)
     after, shared_after = _ranks(around[:, BEFORE:], sample_)
     before, shared_before = _ranks(around[:, :BEFORE][:, ::-1], sample_)
@@ -251,7 +257,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     samples = shared.groupBy("doc_id").agg(F.collect_list("sample").alias("samples")).checkpoint()
     marked = docs.hint("merge").join(samples, "doc_id")
     places = map_text(marked, _places, "doc_id long, place long, sample long, context long")
-    firsts = (map_text(marked, _different, "sample long, context long, doc_id long, left long, right long, around binary")
+    firsts = (map_text(marked, _different, "sample long, doc_id long, left long, right long, around binary")
               .repartition("sample").sortWithinPartitions("sample")
               .mapInArrow(lambda batches: (_firsts(x) for x in whole_groups(batches, "sample")), "sample long, context long, low int, high int, first long"))
     ranges = (places.join(firsts, ["sample", "context"]).where("first < doc_id")
