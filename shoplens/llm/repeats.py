@@ -24,7 +24,8 @@ LENGTH = 50
 GRAM = 20
 BEFORE = LENGTH - GRAM
 CONTEXT = BEFORE + LENGTH
-BUCKETS = 4096
+#: Text whose samples may meet in one bucket; the number of buckets follows from it, with no fewer than 2 ** 12.
+BUCKET_BYTES = 128 << 20
 FLUSH = 1_500_000
 
 
@@ -71,21 +72,31 @@ def _unpacked(raw: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(8, -1).T).view("<i8").ravel()
 
 
-def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def bucket_bits(n_bytes: int) -> int:
+    """How many bits of a sample's hash name its bucket, for ``n_bytes`` of text."""
+    return max(12, (n_bytes // BUCKET_BYTES).bit_length())
+
+
+def _keys(values: np.ndarray, bits: int) -> np.ndarray:
+    """The bucket of each hash, followed by 32 more of its bits."""
+    return (values >> np.uint64(64 - bits)) << np.uint64(32) | (values & np.uint64(0xFFFFFFFF))
+
+
+def _samples(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
     """The sample's hashes with their documents, a row for each bucket and some megabytes of text."""
     held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
     def flush() -> pa.RecordBatch:
         docs, values, marks = (np.concatenate(x) for x in zip(*held))
         held.clear()
-        bucket = (values >> np.uint64(52)).astype(np.uint16)
+        bucket = (values >> np.uint64(64 - bits)).astype(np.uint16 if bits <= 16 else np.uint32)
         order = np.lexsort((docs, bucket)) if (np.diff(docs) < 0).any() else np.argsort(bucket, kind="stable")
         docs, values, marks = docs[order], values[order].astype("<u4"), marks[order]
-        cuts = np.append(0, np.cumsum(np.bincount(bucket, minlength=BUCKETS)))
-        full = np.flatnonzero(np.diff(cuts))
-        parts = [slice(cuts[b], cuts[b + 1]) for b in full]
+        bucket = bucket[order]
+        starts = np.flatnonzero(np.diff(bucket.astype(np.int64), prepend=-1))
+        parts = [slice(a, b) for a, b in zip(starts, [*starts[1:], len(bucket)])]
         return pa.RecordBatch.from_pydict({
-            "bucket": pa.array(full, pa.int32()), "docs": pa.array([_packed(np.diff(docs[p], prepend=0)) for p in parts], pa.binary()),
+            "bucket": pa.array(bucket[starts].astype(np.int32)), "docs": pa.array([_packed(np.diff(docs[p], prepend=0)) for p in parts], pa.binary()),
             "hashes": pa.array([values[p].tobytes() for p in parts], pa.binary()),
             "marks": pa.array([marks[p].tobytes() for p in parts], pa.binary())})
 
@@ -126,11 +137,11 @@ def _context_hashes(around: np.ndarray, left: np.ndarray, right: np.ndarray) ->
     return hashed.view(np.int64)
 
 
-def _contexts(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
+def _contexts(batch: pa.RecordBatch, bits: int) -> dict[str, np.ndarray]:
     """The surroundings of each shared sample place: ``CONTEXT`` bytes, how many lie in the text, and a hash of them."""
     data, offsets = utf8(batch.column("text"))
     places, values = sample(data, offsets)
-    key = ((values >> np.uint64(52)) << np.uint64(32) | (values & np.uint64(0xFFFFFFFF))).astype(np.uint64)
+    key = _keys(values, bits)
     owner = np.searchsorted(offsets, places, side="right") - 1
     samples = batch.column("samples")
     wanted = samples.flatten().to_numpy().astype(np.uint64)
@@ -149,8 +160,8 @@ def _contexts(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
             "context": _context_hashes(around, left, right), "left": left, "right": right, "around": around}
 
 
-def _places(batch: pa.RecordBatch) -> pa.RecordBatch:
-    found = _contexts(batch)
+def _places(batch: pa.RecordBatch, bits: int) -> pa.RecordBatch:
+    found = _contexts(batch, bits)
     return pa.RecordBatch.from_pydict({name: pa.array(found[name], pa.int64()) for name in ("doc_id", "place", "sample", "context")})
 
 
@@ -162,9 +173,9 @@ def _earliest(sample: np.ndarray, context: np.ndarray, doc_id: np.ndarray) -> np
     return order[new]
 
 
-def _different(batch: pa.RecordBatch) -> pa.RecordBatch:
+def _different(batch: pa.RecordBatch, bits: int) -> pa.RecordBatch:
     """Each different context once, with the first document that has it."""
-    found = _contexts(batch)
+    found = _contexts(batch, bits)
     first = _earliest(found["sample"], found["context"], found["doc_id"])
     found = {name: column[first] for name, column in found.items()}
     around = np.ascontiguousarray(found["around"])
@@ -244,20 +255,21 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     shared_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
                        F.struct(*[x for x in docs.columns if x != "text"]).alias("row")).where("doc_id is not null")
+    bits = bucket_bits(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
     # A copy of an earlier text goes as a whole, and its strings are the earlier text's.
     texts = docs.select("doc_id", F.sha2("text", 256).alias("same"), F.octet_length("text").alias("end"))
     copies = (texts.join(texts.groupBy("same").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1"), "same")
               .where(f"first < doc_id and end >= {LENGTH}").select("doc_id", F.lit(0).cast("long").alias("start"), F.col("end").cast("long")).checkpoint())
     shared = (docs.select("doc_id", "text", F.pmod(F.xxhash64("text"), F.lit(1 << 32)).alias("mark"))
-              .mapInArrow(_samples, "bucket int, docs binary, hashes binary, marks binary")
+              .mapInArrow(lambda batches: _samples(batches, bits), "bucket int, docs binary, hashes binary, marks binary")
               .repartition("bucket").sortWithinPartitions("bucket")
               .mapInArrow(lambda batches: (_shared(x) for x in whole_groups(batches, "bucket")), "doc_id long, sample long")
               .join(copies, "doc_id", "left_anti"))
     # Merge joins deal the texts by doc_id; the three uses of them share that one shuffle.
     samples = shared.groupBy("doc_id").agg(F.collect_list("sample").alias("samples")).checkpoint()
     marked = docs.hint("merge").join(samples, "doc_id")
-    places = map_text(marked, _places, "doc_id long, place long, sample long, context long")
-    firsts = (map_text(marked, _different, "sample long, doc_id long, left long, right long, around binary")
+    places = map_text(marked, lambda batch: _places(batch, bits), "doc_id long, place long, sample long, context long")
+    firsts = (map_text(marked, lambda batch: _different(batch, bits), "sample long, doc_id long, left long, right long, around binary")
               .repartition("sample").sortWithinPartitions("sample")
               .mapInArrow(lambda batches: (_firsts(x) for x in whole_groups(batches, "sample")), "sample long, context long, low int, high int, first long"))
     ranges = (places.join(firsts, ["sample", "context"]).where("first < doc_id")

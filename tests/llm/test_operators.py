@@ -159,7 +159,9 @@ def test_near_duplicates_equal_all_pairs(odd, documents):
         assert got == {doc: (len(sets[doc]), group[doc]) for doc in sets}
 
 
-def test_repeats_equal_a_scan_of_all_strings(odd):
+@pytest.mark.parametrize("bucket_bytes", [repeats.BUCKET_BYTES, 4])
+def test_repeats_equal_a_scan_of_all_strings(odd, monkeypatch, bucket_bytes):
+    monkeypatch.setattr(repeats, "BUCKET_BYTES", bucket_bytes)
     first, expected = {}, {}
     for doc, text in sorted(texts_of(odd).items()):
         raw = text.encode()
