@@ -269,6 +269,11 @@ def conversion_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return funnel.conversion_funnel(read_feed(spark, folder, "site_events"))
 
 
+def category_conversion_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    return funnel.category_conversion_funnel(read_feed(spark, folder, "site_events"),
+                                             product_table(spark, folder))
+
+
 def session_summary(spark: SparkSession, folder: str) -> DataFrame:
     return funnel.session_summary(read_feed(spark, folder, "site_events"))
 

@@ -57,6 +57,8 @@ CASES = [
     ("ab_effect", jobs.ab_effect, experiments.AB_EFFECT_SQL),
     ("ab_density", jobs.ab_density, experiments.AB_DENSITY_SQL),
     ("conversion_funnel", jobs.conversion_funnel, funnel.CONVERSION_FUNNEL_SQL),
+    ("category_conversion_funnel", jobs.category_conversion_funnel,
+     funnel.CATEGORY_CONVERSION_FUNNEL_SQL),
     ("session_summary", jobs.session_summary, funnel.SESSION_SUMMARY_SQL),
     ("product_funnel", jobs.product_funnel, funnel.PRODUCT_FUNNEL_SQL),
     ("flatten_carts", jobs.flatten_carts, carts.FLATTEN_CARTS_SQL),
