@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,8 +26,12 @@ GRAM = 20
 BEFORE = LENGTH - GRAM
 CONTEXT = BEFORE + LENGTH
 #: Text whose samples may meet in one bucket; the number of buckets follows from it, with no fewer than 2 ** 12.
-BUCKET_BYTES = 128 << 20
+BUCKET_BYTES = 32 << 20
+#: How many samples, and how many contexts, a task gathers before it sends them on.
 FLUSH = 1_500_000
+CONTEXT_FLUSH = 400_000
+#: The bits of a sample that tell contexts apart besides their own hash.
+TAG = 0xFFFF
 
 
 def _spread(values: np.ndarray, width: int, least: bool) -> np.ndarray:
@@ -84,44 +89,43 @@ def _keys(values: np.ndarray, bits: int) -> np.ndarray:
 
 def _samples(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
     """The sample's hashes with their documents, a row for each bucket and some megabytes of text."""
-    held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+    held: list[tuple[np.ndarray, np.ndarray]] = []
 
     def flush() -> pa.RecordBatch:
-        docs, values, marks = (np.concatenate(x) for x in zip(*held))
+        docs, values = (np.concatenate(x) for x in zip(*held))
         held.clear()
         bucket = (values >> np.uint64(64 - bits)).astype(np.uint16 if bits <= 16 else np.uint32)
         order = np.lexsort((docs, bucket)) if (np.diff(docs) < 0).any() else np.argsort(bucket, kind="stable")
-        docs, values, marks = docs[order], values[order].astype("<u4"), marks[order]
+        docs, values = docs[order], values[order].astype("<u4")
         bucket = bucket[order]
         starts = np.flatnonzero(np.diff(bucket.astype(np.int64), prepend=-1))
         parts = [slice(a, b) for a, b in zip(starts, [*starts[1:], len(bucket)])]
         return pa.RecordBatch.from_pydict({
             "bucket": pa.array(bucket[starts].astype(np.int32)), "docs": pa.array([_packed(np.diff(docs[p], prepend=0)) for p in parts], pa.binary()),
-            "hashes": pa.array([values[p].tobytes() for p in parts], pa.binary()),
-            "marks": pa.array([marks[p].tobytes() for p in parts], pa.binary())})
+            "hashes": pa.array([values[p].tobytes() for p in parts], pa.binary())})
 
     for batch in slices(batches):
         data, offsets = utf8(batch.column("text"))
         places, values = sample(data, offsets)
         if len(places):
             owner = np.searchsorted(offsets, places, side="right") - 1
-            held.append((batch.column("doc_id").to_numpy()[owner], values, batch.column("mark").to_numpy()[owner].astype("<u4")))
-        if sum(len(x) for x, _, _ in held) >= FLUSH:
+            held.append((batch.column("doc_id").to_numpy()[owner], values))
+        if sum(len(x) for x, _ in held) >= FLUSH:
             yield flush()
     if held:
         yield flush()
 
 
 def _shared(rows: pa.Table) -> pa.RecordBatch:
-    """(doc_id, sample): hashes that several different texts have."""
+    """(doc_id, sample): hashes that several texts have."""
     docs = [np.cumsum(_unpacked(x)) for x in rows["docs"].to_pylist()]
     key = np.concatenate([np.frombuffer(x, "<u4") for x in rows["hashes"].to_pylist()]).astype(np.int64)
     key |= np.repeat(rows["bucket"].to_numpy().astype(np.int64), [len(x) for x in docs]) << 32
-    docs, marks = np.concatenate(docs), np.frombuffer(b"".join(rows["marks"].to_pylist()), "<u4")
+    docs = np.concatenate(docs)
     order = np.argsort(key)
-    key, docs, marks = key[order], docs[order], marks[order]
+    key, docs = key[order], docs[order]
     starts = np.flatnonzero(np.diff(key, prepend=-1))
-    several = np.minimum.reduceat(marks, starts) < np.maximum.reduceat(marks, starts)
+    several = np.minimum.reduceat(docs, starts) < np.maximum.reduceat(docs, starts)
     keep = np.repeat(several, np.diff(np.append(starts, len(key))))
     key, docs = key[keep], docs[keep]
     order = np.lexsort((docs, key))
@@ -162,7 +166,8 @@ def _contexts(batch: pa.RecordBatch, bits: int) -> dict[str, np.ndarray]:
 
 def _places(batch: pa.RecordBatch, bits: int) -> pa.RecordBatch:
     found = _contexts(batch, bits)
-    return pa.RecordBatch.from_pydict({name: pa.array(found[name], pa.int64()) for name in ("doc_id", "place", "sample", "context")})
+    found["tag"] = found["sample"] & TAG
+    return pa.RecordBatch.from_pydict({name: pa.array(found[name], pa.int64()) for name in ("doc_id", "place", "tag", "context")})
 
 
 def _earliest(sample: np.ndarray, context: np.ndarray, doc_id: np.ndarray) -> np.ndarray:
@@ -173,15 +178,45 @@ def _earliest(sample: np.ndarray, context: np.ndarray, doc_id: np.ndarray) -> np
     return order[new]
 
 
-def _different(batch: pa.RecordBatch, bits: int) -> pa.RecordBatch:
-    """Each different context once, with the first document that has it."""
-    found = _contexts(batch, bits)
-    first = _earliest(found["sample"], found["context"], found["doc_id"])
-    found = {name: column[first] for name, column in found.items()}
-    around = np.ascontiguousarray(found["around"])
-    return pa.RecordBatch.from_pydict({
-        **{name: pa.array(found[name], pa.int64()) for name in ("sample", "doc_id", "left", "right")},
-        "around": pa.FixedSizeBinaryArray.from_buffers(pa.binary(CONTEXT), len(around), [None, pa.py_buffer(around)]).cast(pa.binary())})
+def _different(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
+    """Each different context once with the first document that has it, a compressed row for each bucket of samples."""
+    held: list[dict[str, np.ndarray]] = []
+    pack = zstandard.ZstdCompressor().compress
+
+    def flush() -> pa.RecordBatch:
+        found = {name: np.concatenate([x[name] for x in held]) for name in held[0]}
+        held.clear()
+        first = _earliest(found["sample"], found["context"], found["doc_id"])
+        sample, doc, left, right, around = (found[name][first] for name in ("sample", "doc_id", "left", "right", "around"))
+        bucket = sample >> 32
+        starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+        parts = [slice(a, b) for a, b in zip(starts, [*starts[1:], len(bucket)])]
+        return pa.RecordBatch.from_pydict({
+            "bucket": pa.array(bucket[starts].astype(np.int32)),
+            "contexts": pa.array([pack(b"".join((_packed(doc[p]), sample[p].astype("<u4").tobytes(), left[p].astype(np.uint8).tobytes(),
+                                                 right[p].astype(np.uint8).tobytes(), around[p].tobytes()))) for p in parts], pa.binary())})
+
+    for batch in slices(batches):
+        found = _contexts(batch, bits)
+        if len(found["sample"]):
+            held.append({name: found[name] for name in ("sample", "context", "doc_id", "left", "right", "around")})
+        if sum(len(x["sample"]) for x in held) >= CONTEXT_FLUSH:
+            yield flush()
+    if held:
+        yield flush()
+
+
+def _unpack_contexts(rows: pa.Table) -> tuple[np.ndarray, ...]:
+    """Sample, document, bytes to the left and right, and surroundings of all contexts in ``rows``."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    found = []
+    for bucket, packed in zip(rows["bucket"].to_pylist(), rows["contexts"].to_pylist()):
+        raw = unpack(packed)
+        n = len(raw) // (8 + 4 + 1 + 1 + CONTEXT)
+        doc, sample, left, right, around = (raw[a * n:b * n] for a, b in ((0, 8), (8, 12), (12, 13), (13, 14), (14, 14 + CONTEXT)))
+        found.append((np.frombuffer(sample, "<u4").astype(np.int64) | bucket << 32, _unpacked(doc), np.frombuffer(left, np.uint8).astype(np.int64),
+                      np.frombuffer(right, np.uint8).astype(np.int64), np.frombuffer(around, np.uint8).reshape(-1, CONTEXT)))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def _ranks(words: np.ndarray, sample: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -197,8 +232,7 @@ def _ranks(words: np.ndarray, sample: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def _firsts(rows: pa.Table) -> pa.RecordBatch:
     """For each context the first document that has the string from each of its starts, as runs of starts."""
-    sample_, doc, left, right = (rows[name].to_numpy() for name in ("sample", "doc_id", "left", "right"))
-    around = np.frombuffer(b"".join(rows["around"].to_pylist()), np.uint8).reshape(-1, CONTEXT)
+    sample_, doc, left, right, around = _unpack_contexts(rows)
     context = _context_hashes(around, left, right)
     first = _earliest(sample_, context, doc)
     sample_, doc, left, right, around, context = (x[first] for x in (sample_, doc, left, right, around, context))
@@ -226,7 +260,7 @@ def _firsts(rows: pa.Table) -> pa.RecordBatch:
     high[np.append(row[1:] != row[:-1], True)] = BEFORE
     some = firsts[row, low] != none
     row, low, high = row[some], low[some], high[some]
-    return pa.RecordBatch.from_pydict({"sample": pa.array(sample_[row]), "context": pa.array(context[row]), "low": pa.array(low, pa.int32()),
+    return pa.RecordBatch.from_pydict({"tag": pa.array(sample_[row] & TAG), "context": pa.array(context[row]), "low": pa.array(low, pa.int32()),
                                        "high": pa.array(high, pa.int32()), "first": pa.array(firsts[row, low])})
 
 
@@ -260,19 +294,18 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", F.sha2("text", 256).alias("same"), F.octet_length("text").alias("end"))
     copies = (texts.join(texts.groupBy("same").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1"), "same")
               .where(f"first < doc_id and end >= {LENGTH}").select("doc_id", F.lit(0).cast("long").alias("start"), F.col("end").cast("long")).checkpoint())
-    shared = (docs.select("doc_id", "text", F.pmod(F.xxhash64("text"), F.lit(1 << 32)).alias("mark"))
-              .mapInArrow(lambda batches: _samples(batches, bits), "bucket int, docs binary, hashes binary, marks binary")
-              .repartition("bucket").sortWithinPartitions("bucket")
-              .mapInArrow(lambda batches: (_shared(x) for x in whole_groups(batches, "bucket")), "doc_id long, sample long")
-              .join(copies, "doc_id", "left_anti"))
-    # Merge joins deal the texts by doc_id; the three uses of them share that one shuffle.
-    samples = shared.groupBy("doc_id").agg(F.collect_list("sample").alias("samples")).checkpoint()
+    # Merge joins deal the texts by doc_id, and all uses of them share that one shuffle.
+    samples = (docs.hint("merge").join(copies.select("doc_id"), "doc_id", "left_anti")
+               .mapInArrow(lambda batches: _samples(batches, bits), "bucket int, docs binary, hashes binary")
+               .repartition("bucket").sortWithinPartitions("bucket")
+               .mapInArrow(lambda batches: (_shared(x) for x in whole_groups(batches, "bucket")), "doc_id long, sample long")
+               .groupBy("doc_id").agg(F.collect_list("sample").alias("samples")))
     marked = docs.hint("merge").join(samples, "doc_id")
-    places = map_text(marked, lambda batch: _places(batch, bits), "doc_id long, place long, sample long, context long")
-    firsts = (map_text(marked, lambda batch: _different(batch, bits), "sample long, doc_id long, left long, right long, around binary")
-              .repartition("sample").sortWithinPartitions("sample")
-              .mapInArrow(lambda batches: (_firsts(x) for x in whole_groups(batches, "sample")), "sample long, context long, low int, high int, first long"))
-    ranges = (places.join(firsts, ["sample", "context"]).where("first < doc_id")
+    places = map_text(marked, lambda batch: _places(batch, bits), "doc_id long, place long, tag long, context long")
+    firsts = (marked.mapInArrow(lambda batches: _different(batches, bits), "bucket int, contexts binary")
+              .repartition("bucket").sortWithinPartitions("bucket")
+              .mapInArrow(lambda batches: (_firsts(x) for x in whole_groups(batches, "bucket", 4 << 20)), "tag long, context long, low int, high int, first long"))
+    ranges = (places.join(firsts, ["tag", "context"]).where("first < doc_id")
               .select("doc_id", (F.col("place") - F.col("high")).alias("start"), (F.col("place") - F.col("low") + LENGTH).alias("end"))
               .union(copies).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges")))
 
