@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.calendar import utc_date
-from shoplens.functions.joins import lookup_join
 from shoplens.functions.rounding import half_even
 from shoplens.operators.products import PRODUCTS_SQL
 
@@ -34,15 +33,14 @@ def flatten_carts(cart_feed: DataFrame) -> DataFrame:
         F.coalesce(F.col("_item.quantity"), F.lit(1)).cast("int").alias("quantity"))
 
 
-def cart_lines_valued(lines: DataFrame, products: DataFrame,
-                      product_bound: DataFrame | None = None) -> DataFrame:
+def cart_lines_valued(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Cart lines with catalogue name, department and price; unknown products flagged.
 
     line_value = price_inr x quantity, half-even to 2 places.
     """
     dim = products.select("product_id", "product_name", "category_mapped", "price_inr",
                           F.lit(True).alias("known"))
-    joined = lookup_join(lines, dim, "product_id", "left", bound=product_bound)
+    joined = lines.join(dim, "product_id", "left")
     return joined.select(
         "cart_id", "fetched_at", "line_no", "user_id", "product_id", "quantity", "product_name",
         "category_mapped", "price_inr",

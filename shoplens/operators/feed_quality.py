@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.calendar import month_key, utc_date
-from shoplens.operators.orders import latest_order_versions
-from shoplens.functions.joins import lookup_join
 from shoplens.operators.ranking import attach_scalars, join_null_safe, pin, positions_within
 
 # An order record landing this many days or more after its order date is late.
@@ -76,18 +74,17 @@ def order_status_transitions(order_feed: DataFrame) -> DataFrame:
             .orderBy(F.desc("orders"), "from_status", "to_status"))
 
 
-def constraint_violations(order_feed: DataFrame, product_feed: DataFrame, products: DataFrame,
-                          city_geo: DataFrame, cart_lines: DataFrame) -> DataFrame:
-    """Counts of broken keys, missing required values and orphan references, zeros included."""
-    latest = latest_order_versions(order_feed).select("order_id", "order_date", "product_id", "city")
-    priced = products.where(F.col("price_inr").isNotNull()).select(
-        "product_id", F.lit(True).alias("_priced"))
-    geo = city_geo.select("city", F.lit(True).alias("_known_city"))
-    checked = lookup_join(lookup_join(latest, priced, "product_id", "left"), geo, "city", "left")
-    order_checks = checked.agg(
+def constraint_violations(order_feed: DataFrame, classified: DataFrame, product_feed: DataFrame,
+                          products: DataFrame, cart_lines: DataFrame) -> DataFrame:
+    """Counts of broken keys, missing required values and orphan references, zeros included.
+
+    ``classified`` holds the latest version of each order with its product and city, as
+    ``classify_orders`` gives them.
+    """
+    order_checks = classified.agg(
         F.count(F.when(F.col("order_date").isNull(), True)).alias("order_null_date"),
-        F.count(F.when(F.col("_priced").isNull(), True)).alias("order_unpriced_product"),
-        F.count(F.when(F.col("_known_city").isNull(), True)).alias("order_unknown_city"))
+        F.count(F.when(F.col("price_inr").isNull(), True)).alias("order_unpriced_product"),
+        F.count(F.when(F.col("zone").isNull(), True)).alias("order_unknown_city"))
     order_dupes = order_feed.agg(
         (F.count(F.lit(1)) - F.countDistinct("order_id")).alias("order_duplicate_rows"))
     product_checks = product_feed.groupBy("id").agg(
@@ -95,7 +92,7 @@ def constraint_violations(order_feed: DataFrame, product_feed: DataFrame, produc
         (F.sum("_rows") - F.count(F.lit(1))).alias("product_duplicate_rows"),
         F.count(F.when(F.col("_titled") == 0, True)).alias("product_without_title"))
     known = products.select("product_id", F.lit(True).alias("_known"))
-    cart_checks = lookup_join(cart_lines, known, "product_id", "left").agg(
+    cart_checks = cart_lines.join(known, "product_id", "left").agg(
         F.count(F.when(F.col("_known").isNull(), True)).alias("cart_unknown_product"))
     names = ["order_duplicate_rows", "order_null_date", "order_unpriced_product",
              "order_unknown_city", "product_duplicate_rows", "product_without_title",

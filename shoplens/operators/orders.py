@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.calendar import add_calendar
-from shoplens.functions.joins import lookup_join
 from shoplens.functions.rounding import half_even
 from shoplens.operators.dedup import latest_per_key
 from shoplens.operators.products import PRODUCTS_SQL
@@ -42,22 +41,19 @@ def flag_returns(status: Column) -> Column:
     return F.when(status.eqNullSafe(F.lit("Returned")), 1).otherwise(0).cast("int")
 
 
-def classify_orders(latest: DataFrame, products: DataFrame, city_geo: DataFrame | None,
-                    product_bound: DataFrame | None = None,
-                    geo_bound: DataFrame | None = None) -> DataFrame:
+def classify_orders(latest: DataFrame, products: DataFrame, city_geo: DataFrame | None) -> DataFrame:
     """Attach product and geography to each order version and a rejection ``reason``.
 
     ``reason`` is null for orders that become fact rows, else
-    'missing_order_date' or 'unpriced_product'. Product and city lookups are
-    broadcast after a size check, so the order side is never shuffled for them.
+    'missing_order_date' or 'unpriced_product'. Spark broadcasts the product
+    and city lookups where its estimate of their size allows, and otherwise splits hot products.
     """
     priced = (products.where(F.col("price_inr").isNotNull())
               .select("product_id", "product_name", F.col("category_mapped").alias("category"),
                       "price_inr"))
-    with_product = lookup_join(latest, priced, "product_id", "left", bound=product_bound)
-    with_geo = with_product if city_geo is None else lookup_join(
-        with_product, city_geo.select("city", "state", "zone", "tier"), "city", "left",
-        bound=geo_bound)
+    with_product = latest.join(priced, "product_id", "left")
+    with_geo = with_product if city_geo is None else with_product.join(
+        city_geo.select("city", "state", "zone", "tier"), "city", "left")
     reason = (F.when(F.col("order_date").isNull(), F.lit(REASON_MISSING_DATE))
               .when(F.col("price_inr").isNull(), F.lit(REASON_UNPRICED)))
     return with_geo.withColumn("reason", reason)
@@ -95,25 +91,22 @@ def quarantine_rows(classified: DataFrame) -> DataFrame:
 
 
 def build_fact_orders(order_feed: DataFrame, products: DataFrame, city_geo: DataFrame,
-                      loaded_at: Column | None = None, product_bound: DataFrame | None = None,
-                      geo_bound: DataFrame | None = None) -> DataFrame:
+                      loaded_at: Column | None = None) -> DataFrame:
     """The enriched order fact table, one row per kept order_id.
 
     ``products`` is the product dimension of ``load_products``. Orders whose
     latest version has no date or no priced product are left out; see
     ``quarantined_orders`` for them.
     """
-    classified = classify_orders(latest_order_versions(order_feed), products, city_geo,
-                                 product_bound, geo_bound)
+    classified = classify_orders(latest_order_versions(order_feed), products, city_geo)
     return enrich_orders(classified, loaded_at)
 
 
-def quarantined_orders(order_feed: DataFrame, products: DataFrame,
-                       product_bound: DataFrame | None = None) -> DataFrame:
+def quarantined_orders(order_feed: DataFrame, products: DataFrame) -> DataFrame:
     """Orders whose latest version is rejected, with the reason."""
-    latest = latest_order_versions(order_feed).select(
-        "order_id", "customer_id", "product_id", "order_date", "ingested_at", "city")
-    return quarantine_rows(classify_orders(latest, products, None, product_bound))
+    latest = latest_order_versions(order_feed.select(
+        "order_id", "customer_id", "product_id", "order_date", "ingested_at", "status"))
+    return quarantine_rows(classify_orders(latest, products, None))
 
 
 # DuckDB SQL of the same tables over the landed feeds, used to check the

@@ -30,8 +30,7 @@ def built_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows computed from the landed feeds, as build_fact_orders defines them."""
     feeds = load_feeds(spark, folder)
     dim = products.load_products(feeds.products)
-    return orders.build_fact_orders(feeds.orders, dim, feeds.geo,
-                                    product_bound=feeds.products, geo_bound=feeds.geo)
+    return orders.build_fact_orders(feeds.orders, dim, feeds.geo)
 
 
 def fact_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,9 +53,8 @@ def load_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantined_orders(spark: SparkSession, folder: str) -> DataFrame:
-    feed = read_feed(spark, folder, "product_feed")
     return orders.quarantined_orders(read_feed(spark, folder, "order_feed"),
-                                     products.load_products(feed), product_bound=feed)
+                                     product_table(spark, folder))
 
 
 # Sales summaries
@@ -290,7 +288,7 @@ def flatten_carts(spark: SparkSession, folder: str) -> DataFrame:
 def cart_lines_valued(spark: SparkSession, folder: str) -> DataFrame:
     feed = read_feed(spark, folder, "product_feed")
     return carts.cart_lines_valued(carts.flatten_carts(read_feed(spark, folder, "cart_feed")),
-                                   products.load_products(feed), product_bound=feed)
+                                   products.load_products(feed))
 
 
 def cart_product_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -308,8 +306,11 @@ def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
 
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     feeds = load_feeds(spark, folder)
+    table = products.load_products(feeds.products)
+    latest = orders.latest_order_versions(feeds.orders.select(
+        "order_id", "ingested_at", "status", "order_date", "product_id", "city"))
     return feed_quality.constraint_violations(
-        feeds.orders, feeds.products, products.load_products(feeds.products), feeds.geo,
+        feeds.orders, orders.classify_orders(latest, table, feeds.geo), feeds.products, table,
         carts.flatten_carts(feeds.carts))
 
 

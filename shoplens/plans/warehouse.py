@@ -2,15 +2,15 @@
 
 Every table is replaced as a whole, so running the load again on the same
 feeds, also after a stop midway, leaves the same contents. Order versions
-are deduplicated and classified once and cached for the two writes (kept
-facts and quarantine); the cache is only a shortcut, because recomputing it
-gives the same rows. The fact table is written partitioned by month with
+are deduplicated and classified once; the shared folder keeps the result for
+the kept facts, the quarantine and the checks. The fact table is written partitioned by month with
 AQE rebalancing, so a large month is split across many tasks and files.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,7 @@ from pyspark.sql.types import TimestampType
 from shoplens.operators import carts, customers, feed_quality, orders, products, reports, sales
 from shoplens.operators.ranking import attach_scalars
 from shoplens.schemas import FACT_ORDERS, RUN_MANIFEST
+from shoplens.session import run_dir
 from shoplens.sources.feeds import Feeds
 
 
@@ -107,15 +108,16 @@ def load_finished(spark: SparkSession, layout: WarehouseLayout) -> bool:
 def feed_fingerprint(spark: SparkSession, folder: str, names: list[str]) -> str:
     """A digest of the feed files' paths, sizes and modification times.
 
-    Listed with the binary-file source without reading any file content.
+    Listed with the binary-file source without reading any file content, and summed up as hashes,
+    so that no task holds all names.
     """
     paths = [f"{folder.rstrip('/')}/{n}.parquet" for n in names]
     listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
                .select("path", "length", "modificationTime")
-               .agg(F.sha2(F.concat_ws("|", F.array_sort(F.collect_list(F.concat_ws(
-                   ",", "path", F.col("length").cast("string"),
-                   F.col("modificationTime").cast("string"))))), 256)))
-    return listing.first()[0]
+               .agg(F.count("*"), *[
+                   F.sum(F.xxhash64(F.lit(seed), "path", "length", "modificationTime").cast("decimal(38,0)"))
+                   for seed in (1, 2)]))
+    return hashlib.sha256(repr(tuple(listing.first())).encode()).hexdigest()
 
 
 def stored_fact_orders(spark: SparkSession, feeds: Feeds, folder: str, root: str) -> DataFrame:
@@ -129,9 +131,7 @@ def stored_fact_orders(spark: SparkSession, feeds: Feeds, folder: str, root: str
     path = f"{root.rstrip('/')}/fact-{key[:24]}"
     if not write_completed(spark, path):
         dim = products.load_products(feeds.products)
-        write_fact_orders(orders.build_fact_orders(feeds.orders, dim, feeds.geo,
-                                                   product_bound=feeds.products,
-                                                   geo_bound=feeds.geo), path)
+        write_fact_orders(orders.build_fact_orders(feeds.orders, dim, feeds.geo), path)
     return read_fact_orders(spark, path)
 
 
@@ -209,14 +209,12 @@ def build_warehouse(spark: SparkSession, feeds: Feeds, root: str, api_source: st
     carts.flatten_carts(feeds.carts).write.mode("overwrite").parquet(layout.cart_lines)
     cart_lines = spark.read.parquet(layout.cart_lines)
 
-    classified = orders.classify_orders(orders.latest_order_versions(feeds.orders),
-                                        product_table, feeds.geo, product_bound=product_table,
-                                        geo_bound=feeds.geo).persist()
-    try:
-        write_fact_orders(orders.enrich_orders(classified, stamp), layout.fact_orders)
-        orders.quarantine_rows(classified).write.mode("overwrite").parquet(layout.quarantine)
-    finally:
-        classified.unpersist()
+    latest = run_dir(spark, "latest-orders")
+    orders.classify_orders(orders.latest_order_versions(feeds.orders), product_table,
+                           feeds.geo).write.parquet(latest)
+    classified = spark.read.parquet(latest)
+    write_fact_orders(orders.enrich_orders(classified, stamp), layout.fact_orders)
+    orders.quarantine_rows(classified).write.mode("overwrite").parquet(layout.quarantine)
     fact = read_fact_orders(spark, layout.fact_orders)
 
     customers.customer_dimension(fact, stamp).write.mode("overwrite").parquet(layout.customers)
@@ -224,7 +222,7 @@ def build_warehouse(spark: SparkSession, feeds: Feeds, root: str, api_source: st
 
     reports.warehouse_checks(fact).write.mode("overwrite").parquet(layout.checks)
     checks = spark.read.parquet(layout.checks)
-    feed_quality.constraint_violations(feeds.orders, feeds.products, product_table, feeds.geo,
+    feed_quality.constraint_violations(feeds.orders, classified, feeds.products, product_table,
                                        cart_lines).write.mode("overwrite").parquet(layout.violations)
 
     publish_views(spark, fact, product_table, customer_table)

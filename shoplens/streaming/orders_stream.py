@@ -21,8 +21,7 @@ from shoplens.schemas import FACT_COLUMNS
 def write_order_batch(batch: DataFrame, epoch_id: int, products: DataFrame, city_geo: DataFrame,
                       table: str, quarantine: str) -> None:
     """Write one micro-batch: rejected versions with their reason, then the latest version of each order."""
-    classified = classify_orders(latest_order_versions(batch), products, city_geo,
-                                 product_bound=products, geo_bound=city_geo)
+    classified = classify_orders(latest_order_versions(batch), products, city_geo)
     rejected = quarantine_rows(classified)
     rejected.write.mode("overwrite").parquet(f"{quarantine.rstrip('/')}/batch={epoch_id}")
     accepted = enrich_orders(classified, keep=["ingested_at"]).withColumn("accepted", F.lit(True))
