@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -109,13 +110,15 @@ def _group(rows: pa.Table, percent: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({"doc_id": pa.array(doc[linked]), "lead": pa.array(lead[linked])})
 
 
-def _regions(sketches: DataFrame) -> DataFrame:
-    """(doc_id, region): which texts are compared with each other.
+def _regions(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(doc_id, region): which texts are compared first, and (doc_id, n_shingles, key): whose candidates they don't cover.
 
     Texts whose signatures share the first values in one of the sorted orders are candidates.
     A set of candidates that hang together is one region. Where such a set has too many shingles, each
     order cuts it by longer prefixes, to the shortest at which the region is small enough; texts that
-    share even the longest one are dealt to parts at random, differently in each order.
+    share even the longest one are dealt to parts at random, differently in each order. That joins most
+    texts of large groups cheaply. The shortest prefixes that were too large for one region come back
+    as the second table, for ``_across``.
     """
     shallow = sketches.select("doc_id", F.explode("shallow").alias("key"))
     leads = shallow.groupBy("key").agg(F.min("doc_id").alias("lead"), F.count("*").alias("n")).where("n > 1")
@@ -137,15 +140,37 @@ def _regions(sketches: DataFrame) -> DataFrame:
            .agg(F.min(F.struct(F.when(fits, level).otherwise(2 * len(DEPTHS) - level).alias("rank"), "key", parts.alias("parts"))).alias("best"))
            .select("doc_id", F.xxhash64("best.key", F.pmod(F.xxhash64("doc_id", "tree"), "best.parts")).alias("region")))
     regions = small.union(cut)
-    return regions.join(regions.groupBy("region").count().where("count > 1").select("region"), "region").select("doc_id", "region")
+    regions = regions.join(regions.groupBy("region").count().where("count > 1").select("region"), "region").select("doc_id", "region")
+    return regions, prefixes.where(level == 0).join(weights.where(~fits).select("key"), "key").select("doc_id", "n_shingles", "key")
+
+
+def _across(wide: DataFrame, links: DataFrame) -> DataFrame:
+    """(doc_id, region) such that all texts of a key that ``links`` leave in different groups meet in a region.
+
+    The heaviest group of a key needs no comparison within itself. So its blocks meet those of the other
+    texts only, and these meet each other too. A key whose texts are all in one group is done.
+    """
+    groups = connected_components(links, "doc_id", "lead").toDF("doc_id", "component")
+    members = wide.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    sizes = members.groupBy("key", "component").agg(F.sum("n_shingles").alias("weight"), F.count("*").alias("n"))
+    keys = (sizes.groupBy("key").agg(F.max(F.struct("weight", "n", "component")).alias("main"), F.sum("weight").alias("weight"), F.sum("n").alias("n"))
+            .where("main.n < n"))
+    blocks = lambda weight, n: F.least(F.ceil(weight / REGION_SHINGLES), F.ceil(n / 8))
+    keys = keys.select("key", F.col("main.component").alias("main"), blocks(F.col("main.weight"), F.col("main.n")).alias("first"),
+                       blocks(F.col("weight") - F.col("main.weight"), F.col("n") - F.col("main.n")).alias("others"))
+    dealt = (members.join(keys, "key").withColumn("inside", F.expr("component = main"))
+             .withColumn("mine", F.expr("if(inside, pmod(xxhash64(doc_id), first), first + pmod(xxhash64(doc_id), others))"))
+             .withColumn("other", F.explode(F.expr("sequence(if(inside, first, 0), first + others - 1)"))).where("mine <> other"))
+    return dealt.select("doc_id", F.xxhash64("key", F.least("mine", "other"), F.greatest("mine", "other")).alias("region"))
 
 
 def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> DataFrame:
     """Link texts of ``docs`` (doc_id, text) whose sets of ``n_words``-word shingles have a Jaccard similarity of ``percent`` or more.
 
     Texts with equal sets are linked at once and one of them stands for all. Of the others, those that
-    are candidates by their signatures are compared on their whole sets. A pair at the limit shares one
-    of the short prefixes with a probability over 0.999. Returns doc_id, n_shingles, component_id (the
+    are candidates by their signatures are compared on their whole sets, unless others already join them.
+    A pair at the limit shares one of the short prefixes with a probability over 0.999, however many texts
+    do so. Returns doc_id, n_shingles, component_id (the
     smallest linked id) and kept (whether that is its own).
 
     Null texts and texts without words have no shingles and are linked with nothing. Rows without an id
@@ -157,23 +182,28 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> Dat
     some = sketches.where("n_shingles > 0")
     first = some.groupBy("same", "n_shingles").agg(F.min("doc_id").alias("lead"))
     copies = some.select("doc_id", "same", "n_shingles").join(first, ["same", "n_shingles"]).where("doc_id > lead").select("doc_id", "lead")
-    regions = _regions(some.join(first.select(F.col("lead").alias("doc_id")), "doc_id", "left_semi"))
+    regions, wide = _regions(some.join(first.select(F.col("lead").alias("doc_id")), "doc_id", "left_semi"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             values, sizes = shingles(*utf8(batch.column("text")), n_words)
             ends = np.cumsum(sizes)
-            rows = [(doc, region, values[end - size:end].tobytes())
-                    for doc, regions, end, size in zip(batch.column("doc_id").to_pylist(), batch.column("regions").to_pylist(), ends, sizes)
-                    for region in regions]
-            for start in range(0, len(rows), 2000):
-                ids, where, raw = zip(*rows[start:start + 2000])
-                yield pa.RecordBatch.from_pydict({"doc_id": pa.array(ids, pa.int64()), "region": pa.array(where, pa.int64()), "shingles": pa.array(raw, pa.binary())})
-
-    wanted = regions.groupBy("doc_id").agg(F.collect_list("region").alias("regions"))
-    members = docs.join(wanted, "doc_id").mapInArrow(sets, "doc_id long, region long, shingles binary").checkpoint()
-    links = (members.repartitionByRange("region").sortWithinPartitions("region")
-             .mapInArrow(lambda batches: (_group(x, percent) for x in whole_groups(batches, "region")), "doc_id long, lead long"))
+            raw = [values[end - size:end].tobytes() for end, size in zip(ends, sizes)]
+            rows = ((doc, region, own) for doc, regions, own in zip(batch.column("doc_id").to_pylist(), batch.column("regions").to_pylist(), raw)
+                    for region in regions)
+            while part := list(islice(rows, max(1, (4 << 20) // max(map(len, raw))))):
+                ids, where, own = zip(*part)
+                yield pa.RecordBatch.from_pydict({"doc_id": pa.array(ids, pa.int64()), "region": pa.array(where, pa.int64()), "shingles": pa.array(own, pa.binary())})
+
+    def compare(regions: DataFrame) -> DataFrame:
+        wanted = regions.groupBy("doc_id").agg(F.collect_list("region").alias("regions"))
+        members = docs.join(wanted, "doc_id").mapInArrow(sets, "doc_id long, region long, shingles binary").checkpoint()
+        return (members.repartitionByRange("region").sortWithinPartitions("region")
+                .mapInArrow(lambda batches: (_group(x, percent) for x in whole_groups(batches, "region")), "doc_id long, lead long").checkpoint())
+
+    links, wide = compare(regions), wide.checkpoint()
+    if not wide.isEmpty():
+        links = links.union(compare(_across(wide, links)))
     joined = connected_components(copies.union(links), "doc_id", "lead")
     return (sketches.select("doc_id", "n_shingles").join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

@@ -143,6 +143,17 @@ def test_quality_on_held_out_labels(spark, odd, small_dir):
     assert all(0 <= r.score <= 1 for r in line_quality.score_texts(odd, blank).collect())
 
 
+def test_every_edited_copy_is_joined_to_its_original(spark):
+    """Made-up texts: each copy is 0.83 like the original and about 0.7 like any other copy."""
+    rng = np.random.default_rng(2)
+    rows = [(0, " ".join(f"w{k}" for k in range(2000)))]
+    for doc in range(1, 301):
+        changed = set(rng.choice(2000, 180, replace=False).tolist())
+        rows.append((doc, " ".join(f"c{doc}x{k}" if k in changed else f"w{k}" for k in range(2000))))
+    got = minhash_forest.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), n_words=1).collect()
+    assert len(got) == 301 and {r.component_id for r in got} == {0}
+
+
 def test_near_duplicates_equal_all_pairs(odd, documents):
     for docs, n_words in ((odd, 2), (documents, 2), (documents, 5)):
         sets = {}
