@@ -16,14 +16,15 @@ from shoplens.llm.components import connected_components
 from shoplens.session import shared_dir
 
 BLOCKS = 2
-CODES = 4
+#: The chance that a pair at the cosine limit shares no cap stays under this, whatever the number of rows.
+MISSED = 0.001
 
 
 @dataclass(frozen=True)
 class Filters:
-    """Several codes, each of directions that are sums of one word from each block of dimensions, and the caps' height."""
+    """Several codes and the caps' height. A code has a rotation and directions that are sums of one word from each block of dimensions."""
 
-    codes: tuple[tuple[np.ndarray, ...], ...]
+    codes: tuple[tuple[np.ndarray, tuple[np.ndarray, ...]], ...]
     height: float
 
     def decode(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -32,7 +33,7 @@ class Filters:
         Products add up block by block; a partial sum goes on only while the best words left could
         still lift it over the height.
         """
-        found = [self._decode(unit, words, number) for number, words in enumerate(self.codes)]
+        found = [self._decode(unit @ turn, words, number) for number, (turn, words) in enumerate(self.codes)]
         row, code = (np.concatenate(x) for x in zip(*found))
         order = np.argsort(row, kind="stable")
         return row[order], code[order]
@@ -49,17 +50,47 @@ class Filters:
         return row, code
 
 
-def make_filters(dimensions: int, rows: int, per_vector: int = 32, seed: int = 11) -> Filters:
-    """Random codes with about two directions a row each; a vector lies in the caps of ``per_vector`` on average.
+def make_filters(dimensions: int, rows: int, least: float, per_code: int = 4, seed: int = 11) -> Filters:
+    """As many random codes as it takes for a pair with a cosine of ``least`` to share a cap, but for a chance of ``MISSED``.
 
-    So a cap holds about as many unrelated vectors whatever the number of rows.
+    A code has about two directions a row, and a vector lies in ``per_code`` of its caps on average. So a
+    cap holds about as many unrelated vectors whatever the number of rows. As each code is rotated at
+    random, it misses all pairs of one cosine with the same chance, which is measured on random pairs.
+    Where a code would miss nearly all, its caps are widened.
     """
     sizes = [len(x) for x in np.array_split(np.arange(dimensions), BLOCKS) if len(x)]
     n_words = max(12, int(np.ceil((2 * rows) ** (1 / len(sizes)))))
     rng = np.random.default_rng(seed)
-    codes = tuple(tuple(rng.standard_normal((n_words, size)) / np.sqrt(dimensions) for size in sizes) for _ in range(CODES))
-    share = min(0.5, per_vector / CODES / n_words ** len(sizes))
-    return Filters(codes, NormalDist().inv_cdf(1 - share) / np.sqrt(dimensions))
+    a, b = rng.standard_normal((2, 1000, dimensions))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    if dimensions > 1:
+        b -= (a * b).sum(1, keepdims=True) * a
+        b = least * a + np.sqrt(1 - least**2) * b / np.linalg.norm(b, axis=1, keepdims=True)
+    else:
+        b = a
+    codes, chance = [], 1.0
+    while chance >= MISSED:
+        turn, upper = np.linalg.qr(rng.standard_normal((dimensions, dimensions)))
+        code = ((turn * np.sign(np.diag(upper))).astype(np.float32),
+                tuple(rng.standard_normal((n_words, size)) / np.sqrt(dimensions) for size in sizes))
+        share = per_code / n_words ** len(sizes)
+        height = NormalDist().inv_cdf(1 - share) / np.sqrt(dimensions) if share < 1 else -np.inf
+        missed = _missed(Filters((code,), height), a, b)
+        if missed > 0.8 and share < 1:
+            codes, chance, per_code = [], 1.0, 2 * per_code
+            continue
+        codes.append(code)
+        chance *= missed
+    return Filters(tuple(codes), height)
+
+
+def _missed(filters: Filters, a: np.ndarray, b: np.ndarray) -> float:
+    """The share of pairs of rows that have no cap in common, rounded up by three pairs as none may be seen by luck."""
+    found = 0
+    for start in range(0, len(a), 100):
+        (row, code), (other, same) = (filters.decode(x[start:start + 100]) for x in (a, b))
+        found += len({x for x, _ in set(zip(row.tolist(), code.tolist())) & set(zip(other.tolist(), same.tolist()))})
+    return (len(a) - found + 3) / (len(a) + 3)
 
 
 def _unit(vectors: pa.Array) -> np.ndarray:
@@ -117,8 +148,8 @@ def near_duplicates(vectors: DataFrame, least: float = 0.95, block: int = 512) -
 
     Equal vectors are one class with a count. Each class is dealt to every cap that it lies in; caps
     with more than ``block`` classes are dealt as pairs of blocks, so a hot one is spread over tasks.
-    All cosines within a cap are computed in double precision. Caps find nearly all close pairs, not
-    surely every one; nothing below ``least`` is linked. Returns vec_id, n_links, component_id, kept.
+    All cosines within a cap are computed in double precision. A close pair is missed with a chance under
+    ``MISSED``; nothing below ``least`` is linked. Returns vec_id, n_links, component_id, kept.
 
     Vectors that are null, empty, zero, of another length than most, or that hold nulls or non-finite
     numbers are linked with nothing. Rows with a null id are left out. Repeated ids count as copies.
@@ -130,7 +161,7 @@ def near_duplicates(vectors: DataFrame, least: float = 0.95, block: int = 512) -
     sizes = fine.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
     if sizes is None:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    filters = make_filters(sizes["n"], sizes["count"])
+    filters = make_filters(sizes["n"], sizes["count"], least)
     fine = fine.where(F.size("embedding") == sizes["n"])
     classes = fine.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
 

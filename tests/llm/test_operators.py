@@ -102,6 +102,21 @@ def test_embeddings_equal_all_pairs(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(161, len(rows)))
 
 
+def test_close_pairs_share_a_cap_at_every_size():
+    rng = np.random.default_rng(4)
+    for rows in (2_000, 1_000_000):
+        filters = caps.make_filters(64, rows, 0.95)
+        a, b = rng.standard_normal((2, 1500, 64)) * np.repeat([1, 0.1], 32)  # most of the weight in one half
+        a /= np.linalg.norm(a, axis=1, keepdims=True)
+        b -= (a * b).sum(1, keepdims=True) * a
+        b = 0.95 * a + np.sqrt(1 - 0.95**2) * b / np.linalg.norm(b, axis=1, keepdims=True)
+        found = set()
+        for start in range(0, 1500, 100):
+            one, two = (set(zip(*(x.tolist() for x in filters.decode(v[start:start + 100])))) for v in (a, b))
+            found |= {start + row for row, _ in one & two}
+        assert len(found) >= 1492
+
+
 def test_page_text():
     model = page_text.train()
     page = ("<body><nav><a href=/>Home</a></nav><div class='cookie-notice'>We use cookies, as all do.</div><article><h1>A title</h1>"
