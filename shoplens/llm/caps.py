@@ -8,6 +8,7 @@ from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -143,6 +144,12 @@ def _links(rows: pa.Table, least: float) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({"vec_id": pa.array(vec[some]), "links": pa.array(degree[some]), "lead": pa.array(vec[lead[some]])})
 
 
+def _of_each_length(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, pa.RecordBatch | pa.Table]]:
+    lengths = pc.list_value_length(rows["embedding"])
+    for length in pc.unique(lengths).to_pylist():
+        yield length, rows.filter(pc.equal(lengths, length))
+
+
 def near_duplicates(vectors: DataFrame, least: float = 0.95, block: int = 512) -> DataFrame:
     """Link all rows of ``vectors`` (vec_id, embedding) whose cosine is at least ``least``.
 
@@ -151,29 +158,30 @@ def near_duplicates(vectors: DataFrame, least: float = 0.95, block: int = 512) -
     All cosines within a cap are computed in double precision. A close pair is missed with a chance under
     ``MISSED``; nothing below ``least`` is linked. Returns vec_id, n_links, component_id, kept.
 
-    Vectors that are null, empty, zero, of another length than most, or that hold nulls or non-finite
-    numbers are linked with nothing. Rows with a null id are left out. Repeated ids count as copies.
+    Vectors are compared with those of their own length. Those that are null, empty, zero, or that hold
+    nulls or non-finite numbers are linked with nothing. Rows with a null id are left out. Repeated ids count as copies.
     """
     shared_dir(vectors.sparkSession)
     rows = vectors.select("vec_id", "embedding").where("vec_id is not null")
     fine = rows.where("size(embedding) > 0 and forall(embedding, x -> coalesce(not isnan(x) and abs(x) < double('inf'), false)) "
                       "and exists(embedding, x -> x <> 0)")
-    sizes = fine.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if sizes is None:
+    sizes = fine.groupBy(F.size("embedding").alias("n")).count().where("count > 1").orderBy("n").collect()
+    if not sizes:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    filters = make_filters(sizes["n"], sizes["count"], least)
-    fine = fine.where(F.size("embedding") == sizes["n"])
+    filters = {x["n"]: (place, make_filters(x["n"], x["count"], least)) for place, x in enumerate(sizes)}
+    fine = fine.where(F.size("embedding").isin(list(filters)))
     classes = fine.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
-                row, code = filters.decode(_unit(part.column("embedding")))
-                offsets = pa.array(np.append(0, np.cumsum(np.bincount(row, minlength=part.num_rows))), pa.int32())
-                yield pa.RecordBatch.from_pydict({
-                    "vec_id": part.column("vec_id").cast(pa.int64()), "copies": part.column("copies"),
-                    "embedding": part.column("embedding"), "caps": pa.ListArray.from_arrays(offsets, pa.array(code))})
+                for length, part in _of_each_length(batch.slice(start, 256)):
+                    place, own = filters[length]
+                    row, code = own.decode(_unit(part.column("embedding")))
+                    offsets = pa.array(np.append(0, np.cumsum(np.bincount(row, minlength=part.num_rows))), pa.int32())
+                    yield pa.RecordBatch.from_pydict({
+                        "vec_id": part.column("vec_id").cast(pa.int64()), "copies": part.column("copies"), "embedding": part.column("embedding"),
+                        "caps": pa.ListArray.from_arrays(offsets, pa.array(code * len(filters) + place))})
 
     dealt = classes.mapInArrow(deal, f"vec_id long, copies long, embedding {fine.schema['embedding'].dataType.simpleString()}, caps array<long>").checkpoint()
     parts = dealt.select(F.explode("caps").alias("cap")).groupBy("cap").count().where("count > 1").select(
@@ -185,7 +193,7 @@ def near_duplicates(vectors: DataFrame, least: float = 0.95, block: int = 512) -
     found = (member.select("cap", "low", "high", "mine", "vec_id", "copies", "embedding", "caps")
              .repartition("cap", "low", "high").withColumn("group", F.xxhash64("cap", "low", "high"))
              .sortWithinPartitions("group", "cap", "low", "high")
-             .mapInArrow(lambda batches: (_links(x, least) for x in whole_groups(batches, "group")), "vec_id long, links long, lead long")
+             .mapInArrow(lambda batches: (_links(part, least) for x in whole_groups(batches, "group") for _, part in _of_each_length(x)), "vec_id long, links long, lead long")
              .checkpoint())
     joined = connected_components(found, "vec_id", "lead").withColumnRenamed("node", "vec_id")
     links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))

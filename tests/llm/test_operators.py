@@ -117,6 +117,13 @@ def test_close_pairs_share_a_cap_at_every_size():
         assert len(found) >= 1492
 
 
+def test_embeddings_of_every_length_are_compared(spark):
+    rows = [[1.0, 2.0, 3.0], [1.0, 2.0, 3.01], [3.0, -1.0, 0.0], [1.0, 2.0], [1.0, 2.0], [1.0, 2.01], [5.0], [1.0] * 4]
+    got = caps.near_duplicates(spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in got) == [
+        (0, 1, 0), (1, 1, 0), (2, 0, 2), (3, 2, 3), (4, 2, 3), (5, 2, 3), (6, 0, 6), (7, 0, 7)]
+
+
 def test_page_text():
     model = page_text.train()
     page = ("<body><nav><a href=/>Home</a></nav><div class='cookie-notice'>We use cookies, as all do.</div><article><h1>A title</h1>"
