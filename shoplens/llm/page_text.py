@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from functools import cache
 from html.parser import HTMLParser
@@ -19,8 +20,10 @@ from shoplens.llm.page_layouts import LAYOUTS
 BLOCKS = frozenset("html body article main section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th caption "
                    "blockquote pre figure figcaption nav header footer aside form fieldset details summary address hr center dialog menu".split())
 #: Elements whose content is never text of the page.
-SILENT = frozenset("script style template noscript head title svg math iframe object textarea select button canvas audio video".split())
+SILENT = frozenset("script style template noscript title svg math iframe object textarea select button canvas audio video".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements within which an end tag closes nothing outside.
+SCOPES = frozenset("script style template noscript title iframe object textarea select foreignobject".split())
 #: Elements that an opening tag closes if they are innermost.
 CLOSES = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"},
           "th": {"td", "th", "p"}, **{tag: {"p"} for tag in BLOCKS - {"li", "dt", "dd", "tr", "td", "th"}}}
@@ -38,6 +41,15 @@ CUE_OF = {word: cue for cue, words in CUES.items() for word in words}
 WORDS = re.compile(r"[a-z]+")
 
 
+@dataclass
+class Open:
+    """An open tag, its element (-1 where nothing is shown), and the place of the innermost open block up to it."""
+
+    tag: str
+    element: int
+    block: int
+
+
 @dataclass
 class Element:
     tag: str
@@ -52,58 +64,71 @@ class Element:
 class PageParser(HTMLParser):
     """Reads a page into its block elements and the runs of text in them, in page order.
 
-    ``text`` holds (element, characters); inline markup adds to the run of its block.
+    ``text`` holds (element, characters); inline markup adds to the run of its block. Hidden and silent
+    elements are no part of the page, but end where shown ones would, also without an end tag.
     """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.elements = [Element("page", -1)]
         self.text: list[tuple[int, list[str]]] = []
-        self.open = [0]
-        self.silent: list[str] = []
+        self.open = [Open("page", 0, 0)]
+        self.counts: list[Counter[str]] = [Counter()]  # open tags of each scope
         self.links = 0
         self.new_run = True
 
+    def push(self, tag: str, element: int = -1) -> None:
+        if tag in SCOPES:
+            self.counts.append(Counter())
+        self.counts[-1][tag] += 1
+        self.open.append(Open(tag, element, len(self.open) if tag in BLOCKS or tag in SCOPES or tag == "button" else self.open[-1].block))
+
+    def pop(self) -> Open:
+        last = self.open.pop()
+        self.counts[-1][last.tag] -= 1
+        if last.tag in SCOPES:
+            self.counts.pop()
+        self.new_run |= last.element >= 0
+        return last
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.silent:
-            if tag == self.silent[0] and tag not in VOID:
-                self.silent.append(tag)
-            return
+        if tag in BLOCKS:
+            while self.open[at := self.open[-1].block].tag in CLOSES[tag]:
+                while len(self.open) > at:
+                    self.pop()
         named = dict(attrs)
-        if tag in SILENT or (tag not in VOID and ("hidden" in named or "display:none" in (named.get("style") or "").replace(" ", ""))):
-            self.silent = [tag]
+        silent = tag in SILENT or (tag not in VOID and ("hidden" in named or "display:none" in (named.get("style") or "").replace(" ", "")))
+        if self.open[-1].element < 0:
+            if tag not in VOID and (silent or tag in BLOCKS or tag in SCOPES or self.counts[-1][tag]):
+                self.push(tag)
+        elif silent:
+            self.push(tag)
         elif tag == "br":
             self.handle_data(" ")
         elif tag == "a":
             self.links += 1
         elif tag in BLOCKS:
-            while self.elements[self.open[-1]].tag in CLOSES[tag]:
-                self.open.pop()
             self.new_run, self.links = True, 0
             if tag in VOID:
                 return
             names = WORDS.findall(" ".join(named.get(x) or "" for x in ("class", "id", "role")).lower())
-            self.elements.append(Element(tag, self.open[-1], {CUE_OF[x] for x in names if x in CUE_OF},
+            self.elements.append(Element(tag, self.open[-1].element, {CUE_OF[x] for x in names if x in CUE_OF},
                                          "keep" if "keep" in named else "drop" if "drop" in named else ""))
-            self.open.append(len(self.elements) - 1)
+            self.push(tag, len(self.elements) - 1)
 
     def handle_endtag(self, tag: str) -> None:
-        if self.silent:
-            if tag == self.silent[0]:
-                self.silent.pop()
-        elif tag == "a":
-            self.links = max(0, self.links - 1)
-        elif tag in BLOCKS:
-            self.new_run = True
-            for depth in range(len(self.open) - 1, max(0, len(self.open) - 200), -1):
-                if self.elements[self.open[depth]].tag == tag:
-                    del self.open[depth:]
-                    break
+        if self.open[-1].element >= 0:
+            if tag == "a":
+                self.links = max(0, self.links - 1)
+            self.new_run |= tag in BLOCKS
+        if self.counts[-1][tag] and any(x.tag == tag for x in self.open[-200:]):
+            while self.pop().tag != tag:
+                pass
 
     def handle_data(self, data: str) -> None:
-        if self.silent:
+        at = self.open[-1].element
+        if at < 0:
             return
-        at = self.open[-1]
         if self.new_run or not self.text:
             self.text.append((at, []))
             self.new_run = False

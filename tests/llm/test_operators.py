@@ -165,6 +165,19 @@ def test_quality_on_held_out_labels(spark, odd, small_dir):
     assert all(0 <= r.score <= 1 for r in line_quality.score_texts(odd, blank).collect())
 
 
+def shown(html):
+    page = page_text.parse(html)
+    return [(page.elements[at].tag, "".join(parts)) for at, parts in page.text if "".join(parts).strip()]
+
+
+def test_silent_elements_end_without_an_end_tag():
+    assert shown("<html><head><title>T</title><meta charset=utf-8><body><p>one") == [("p", "one")]
+    assert shown("<div><p hidden>no<b>no<p>one</div><p>two") == [("p", "one"), ("p", "two")]
+    assert shown("<ul><li style='display: none'>no<ul><li>no</ul>no<li>one</ul>two") == [("li", "one"), ("page", "two")]
+    assert shown("<div><p>one<span hidden>no<span>no</span>no</div>two") == [("p", "one"), ("page", "two")]
+    assert shown("<p>one <span hidden>no <span>no</span> no</span>more<object></p>no</object> still") == [("p", "one more still")]
+
+
 def test_every_edited_copy_is_joined_to_its_original(spark):
     """Made-up texts: each copy is 0.83 like the original and about 0.7 like any other copy."""
     rng = np.random.default_rng(2)
