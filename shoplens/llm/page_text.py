@@ -121,7 +121,7 @@ class PageParser(HTMLParser):
             if tag == "a":
                 self.links = max(0, self.links - 1)
             self.new_run |= tag in BLOCKS
-        if self.counts[-1][tag] and any(x.tag == tag for x in self.open[-200:]):
+        if self.counts[-1][tag]:
             while self.pop().tag != tag:
                 pass
 

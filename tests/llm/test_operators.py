@@ -178,6 +178,10 @@ def test_silent_elements_end_without_an_end_tag():
     assert shown("<p>one <span hidden>no <span>no</span> no</span>more<object></p>no</object> still") == [("p", "one more still")]
 
 
+def test_end_tags_close_elements_however_deep():
+    assert shown("<nav>" + "<div>" * 500 + "menu</nav>text") == [("div", "menu"), ("page", "text")]
+
+
 def test_every_edited_copy_is_joined_to_its_original(spark):
     """Made-up texts: each copy is 0.83 like the original and about 0.7 like any other copy."""
     rng = np.random.default_rng(2)
