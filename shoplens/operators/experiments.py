@@ -286,6 +286,37 @@ def ab_comparison(fact: DataFrame) -> DataFrame:
         "winner", F.col("effect_size_label").alias("effect_size"))
 
 
+def ab_test_by_customer(fact: DataFrame, metrics: list[str] | None = None) -> DataFrame:
+    """Compare arms A and B of each metric with customers, not orders, as the independent units.
+
+    One customer's orders are alike and may fall in both arms, which makes order-level tests too sure.
+    The standard error comes from how much each customer moves the difference of the two means. An arm
+    without orders leaves its mean and what depends on it null.
+    """
+    metrics = metrics or ALL_METRICS
+    values = (fact.where(F.col("ab_group").isin(*ARMS)).select("customer_id", "ab_group", F.inline(F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.col(check_metric(m)).cast("double").alias("value")) for m in metrics])))
+        .where("value is not null"))
+    per_arm = [part for arm, name in zip(ARMS, "ab") for part in (
+        F.count_if(F.col("ab_group") == arm).alias(f"k_{name}"),
+        F.sum(F.when(F.col("ab_group") == arm, F.col("value")).otherwise(0)).alias(f"s_{name}"))]
+    customers = values.groupBy("metric", "customer_id").agg(*per_arm)
+    means = customers.groupBy("metric").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("k_a").alias("n_a"), F.sum("k_b").alias("n_b"),
+        F.try_divide(F.sum("s_a"), F.sum("k_a")).alias("mean_a"), F.try_divide(F.sum("s_b"), F.sum("k_b")).alias("mean_b"))
+    moved = F.expr("(s_b - mean_b * k_b) / n_b - (s_a - mean_a * k_a) / n_a")
+    # The means are one row per metric.
+    squares = (customers.join(F.broadcast(means.where("n_a > 0 and n_b > 0")), "metric")
+               .groupBy("metric").agg(F.sum(moved * moved).alias("squares")))
+    every = fact.sparkSession.createDataFrame([(m,) for m in metrics], "metric string")
+    rows = every.join(means, "metric", "left").join(squares, "metric", "left").fillna(0, ["customers", "n_a", "n_b"])
+    error = F.sqrt(F.try_divide(F.col("customers"), F.col("customers") - 1) * F.col("squares"))
+    p_value = F.when(F.col("standard_error") > 0, normal_two_sided_p(F.col("difference") / F.col("standard_error")))
+    return (rows.withColumn("difference", F.col("mean_b") - F.col("mean_a")).withColumn("standard_error", error)
+            .withColumn("p_value", p_value).withColumn("significant", F.col("p_value") < ALPHA)
+            .select("metric", "customers", "n_a", "n_b", "mean_a", "mean_b", "difference", "standard_error", "p_value", "significant"))
+
+
 def ab_density(describe: DataFrame, points: int = 200) -> DataFrame:
     """Fitted normal density per arm at ``points`` even x across mean +- 3 std.
 

@@ -12,8 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import (approx, carts, cohorts, customers, experiments, feed_quality,
-                                forecast, funnel, orders, products, reports, sales, topk)
+from shoplens.operators import (approx, baskets, carts, cohorts, customers, experiments, feed_quality,
+                                forecast, funnel, journeys, orders, pricing, products, propensity,
+                                reports, rollups, sales, seasonal, topk)
 from shoplens.plans import dashboard, warehouse
 from shoplens.schemas import RUN_MANIFEST
 from shoplens.session import run_dir, shared_dir
@@ -139,6 +140,24 @@ def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
                               ["Electronics", "Beauty"], [], "Delivered")
 
 
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    return rollups.sales_cube(fact_rows(spark, folder))
+
+
+def revenue_as_known(spark: SparkSession, folder: str) -> DataFrame:
+    return rollups.revenue_as_known(read_feed(spark, folder, "order_feed"), product_table(spark, folder))
+
+
+# Prices of the day and payments
+def orders_at_day_price(spark: SparkSession, folder: str) -> DataFrame:
+    return pricing.orders_at_day_price(read_feed(spark, folder, "order_feed"), read_feed(spark, folder, "product_feed"))
+
+
+def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return pricing.payment_reconciliation(read_feed(spark, folder, "order_feed"), read_feed(spark, folder, "product_feed"),
+                                          read_feed(spark, folder, "payment_feed"))
+
+
 # Customers, RFM and cohorts
 def customer_dimension(spark: SparkSession, folder: str) -> DataFrame:
     return customers.customer_dimension(fact_rows(spark, folder))
@@ -200,6 +219,20 @@ def cohort_revenue_retention(spark: SparkSession, folder: str) -> DataFrame:
     return cohorts.cohort_revenue_retention(fact_rows(spark, folder))
 
 
+def repeat_purchase_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return propensity.repeat_purchase_scores(fact_rows(spark, folder), days=30)
+
+
+def time_to_second_order(spark: SparkSession, folder: str) -> DataFrame:
+    return rollups.time_to_second_order(fact_rows(spark, folder))
+
+
+def customers_in_any_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily, weekly and monthly active customers, answered from stored daily sketches."""
+    stored = rollups.store_daily_sketches(spark, fact_rows(spark, folder), run_dir(spark, "customer-sketches"))
+    return rollups.customers_in_ranges(stored, (1, 7, 30))
+
+
 # Forecast
 def revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.revenue_trend(fact_rows(spark, folder))
@@ -221,6 +254,10 @@ def grouped_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.grouped_revenue_forecast(fact_rows(spark, folder), ["category"], periods=3)
 
 
+def seasonal_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return seasonal.seasonal_forecast(fact_rows(spark, folder))
+
+
 # A/B tests
 def ab_describe(spark: SparkSession, folder: str) -> DataFrame:
     return experiments.ab_describe(fact_rows(spark, folder), "amount")
@@ -250,6 +287,10 @@ def ab_test_by_category(spark: SparkSession, folder: str) -> DataFrame:
     return experiments.ab_test_by_category(fact_rows(spark, folder), "amount")
 
 
+def ab_test_by_customer(spark: SparkSession, folder: str) -> DataFrame:
+    return experiments.ab_test_by_customer(fact_rows(spark, folder))
+
+
 def ab_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return experiments.ab_comparison(fact_rows(spark, folder))
 
@@ -280,7 +321,19 @@ def product_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return funnel.product_funnel(read_feed(spark, folder, "site_events"))
 
 
+def abandoned_carts(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.abandoned_carts(read_feed(spark, folder, "site_events"), product_table(spark, folder))
+
+
+def channel_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.channel_attribution(fact_rows(spark, folder), read_feed(spark, folder, "site_events"), lookback_days=30)
+
+
 # Carts
+def bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.bought_together(read_feed(spark, folder, "cart_feed"), product_table(spark, folder), top_n=10)
+
+
 def flatten_carts(spark: SparkSession, folder: str) -> DataFrame:
     return carts.flatten_carts(read_feed(spark, folder, "cart_feed"))
 

@@ -37,12 +37,17 @@ SITE_EVENTS = _schema(
     ("received_at", TimestampType()), ("traffic_source", StringType()),
     ("device", StringType()), ("props", StringType()))
 
+PAYMENT_FEED = _schema(
+    ("payment_id", LongType()), ("order_id", StringType()), ("kind", StringType()),
+    ("state", StringType()), ("amount", LongType()), ("paid_at", TimestampType()))
+
 FEED_SCHEMAS = {
     "product_feed": PRODUCT_FEED,
     "city_geo": CITY_GEO,
     "order_feed": ORDER_FEED,
     "cart_feed": CART_FEED,
     "site_events": SITE_EVENTS,
+    "payment_feed": PAYMENT_FEED,
 }
 
 FACT_ORDERS = _schema(

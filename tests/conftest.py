@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 from shoplens.session import RECOMMENDED_CONF
 
-FEEDS = ["order_feed", "product_feed", "cart_feed", "site_events", "city_geo"]
+FEEDS = ["order_feed", "product_feed", "cart_feed", "site_events", "city_geo", "payment_feed"]
 
 
 def data_root() -> str:
@@ -70,6 +70,7 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 def _normal(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
+        out[c] = [tuple(x.tolist()) for x in out[c]] if len(out) and hasattr(out[c].iloc[0], "tolist") and out[c].dtype == object else out[c]
         if str(out[c].dtype).startswith("datetime"):
             col = pd.to_datetime(out[c])
             if col.dt.tz is not None:

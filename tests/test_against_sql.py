@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from shoplens.operators import (carts, cohorts, customers, experiments, feed_quality, forecast,
-                                funnel, orders, products, reports, sales, topk)
+from shoplens.operators import (baskets, carts, cohorts, customers, experiments, feed_quality, forecast,
+                                funnel, journeys, orders, pricing, products, reports, rollups, sales, topk)
 from shoplens.plans import jobs
 from tests.conftest import assert_frames_match, duck
 
@@ -74,6 +74,14 @@ CASES = [
     ("stream_daily_revenue", jobs.stream_daily_revenue, sales.DAILY_REVENUE_SQL),
     ("stream_event_counts", jobs.stream_event_counts, funnel.STREAM_EVENT_COUNTS_SQL),
     ("stream_session_funnel", jobs.stream_session_funnel, funnel.CONVERSION_FUNNEL_SQL),
+    ("orders_at_day_price", jobs.orders_at_day_price, pricing.ORDERS_AT_DAY_PRICE_SQL),
+    ("payment_reconciliation", jobs.payment_reconciliation, pricing.PAYMENT_RECONCILIATION_SQL),
+    ("abandoned_carts", jobs.abandoned_carts, journeys.ABANDONED_CARTS_SQL),
+    ("channel_attribution", jobs.channel_attribution, journeys.CHANNEL_ATTRIBUTION_SQL),
+    ("bought_together", jobs.bought_together, baskets.BOUGHT_TOGETHER_SQL),
+    ("sales_cube", jobs.sales_cube, rollups.SALES_CUBE_SQL),
+    ("revenue_as_known", jobs.revenue_as_known, rollups.REVENUE_AS_KNOWN_SQL),
+    ("time_to_second_order", jobs.time_to_second_order, rollups.TIME_TO_SECOND_ORDER_SQL),
 ]
 
 
