@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -50,11 +51,13 @@ class Piece:
 
 
 @cache
-def encoding(path: str) -> tiktoken.Encoding:
-    """The byte-level vocabulary of a rank file; special tokens' strings in a text are ordinary text."""
-    with open(path, "rb") as lines:
+def encoding(folder: str, name: str) -> tiktoken.Encoding:
+    """The byte-level vocabulary of the rank file ``name``.tiktoken, with the added tokens of ``name``.json."""
+    with open(os.path.join(folder, f"{name}.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.join(folder, f"{name}.json"), encoding="utf-8") as tokenizer:
+        added = {token["content"]: token["id"] for token in json.load(tokenizer)["added_tokens"]}
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 class Packer:
@@ -117,10 +120,11 @@ def _rows(placed: list[tuple[Piece, int, int]], id_type: pa.DataType) -> pa.Reco
         "ids": pa.array([p.ids for p, _, _ in placed], pa.list_(pa.int32()))})
 
 
-def pack(docs: DataFrame, ranks_path: str, limits: Limits = Limits(), prompt_chars: str | None = None) -> DataFrame:
+def pack(docs: DataFrame, vocabulary: tuple[str, str], limits: Limits = Limits(), prompt_chars: str | None = None) -> DataFrame:
     """Tokenize ``docs`` (doc_id, text) and place every token in exactly one sequence.
 
-    ``ranks_path`` is a byte-level rank file that every executor can open. Each text's ids end with an
+    ``vocabulary`` is the folder and the name of a byte-level vocabulary that every executor can open (see
+    ``encoding``). An added token's string in a text becomes that token. Each text's ids end with an
     end-of-text id. ``prompt_chars`` names a column with the number of leading code points that bear no
     loss (instructions); without it all tokens do. Returns one row per piece with its ids, its place in
     the document and in its sequence. Each task packs the rows it reads, so nothing is shuffled and the
@@ -132,7 +136,7 @@ def pack(docs: DataFrame, ranks_path: str, limits: Limits = Limits(), prompt_cha
     prompt = F.coalesce(F.col(prompt_chars), F.lit(0)) if prompt_chars else F.lit(0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(ranks_path).encode_ordinary
+        encode = partial(encoding(*vocabulary).encode, allowed_special="all")
         packer = Packer(limits, TaskContext.get().partitionId() << 36)
         id_type = None
         for batch in slices(batches):
@@ -151,7 +155,11 @@ def pack(docs: DataFrame, ranks_path: str, limits: Limits = Limits(), prompt_cha
              "sequence_id long, offset long, ids array<int>")
 
 
+def byte_level() -> tuple[str, str]:
+    """The folder and name of the default vocabulary."""
+    return os.environ["TOKENIZER_DIR"], "byte_bpe_50k"
+
+
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens."""
-    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return pack(table(spark, folder, "documents"), ranks).drop("ids", "loss_tokens")
+    return pack(table(spark, folder, "documents"), byte_level()).drop("ids", "loss_tokens")

@@ -38,10 +38,6 @@ def texts_of(docs):
     return {r.doc_id: r.text or "" for r in docs.select("doc_id", "text").collect()}
 
 
-def ranks():
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-
-
 def test_pieces_give_the_text_back_and_score_best(odd):
     vocabulary = unigram.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     assert all(r.round_trip for r in unigram.encode_texts(odd, vocabulary).collect())
@@ -79,17 +75,30 @@ def test_personal_data_equals_plain_patterns(odd, documents):
 
 def test_every_token_lies_in_one_sequence(odd):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    pieces = packing.pack(odd, ranks()).toPandas()
+    pieces = packing.pack(odd, packing.byte_level()).toPandas()
     for doc, text in texts_of(odd).items():
         own = pieces[pieces.doc_id == doc].sort_values("start")
         assert [i for ids in own.ids for i in ids] == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
         assert all(zlib.crc32(np.array(r.ids, "<u4").tobytes()) == r.ids_crc32 for r in own.itertuples())
     for _, rows in pieces.sort_values("offset").groupby("sequence_id"):
         assert (rows.offset == rows.length.cumsum() - rows.length).all() and rows.length.sum() <= 2048
-    tight = packing.pack(odd, ranks(), packing.Limits(64, 2, 40)).toPandas().groupby("sequence_id")
+    added = odd.sparkSession.createDataFrame([(1, "a<|endoftext|> b")], "doc_id long, text string")
+    assert packing.pack(added, packing.byte_level()).first().ids == [*tokenizer.encode("a<|endoftext|> b").ids, 1]
+    tight = packing.pack(odd, packing.byte_level(), packing.Limits(64, 2, 40)).toPandas().groupby("sequence_id")
     assert tight.length.sum().max() <= 64 and tight.size().max() <= 2 and tight.loss_tokens.sum().max() <= 40
 
 
+def test_prompts_bear_no_loss_and_little_is_padded(spark):
+    words = spark.range(600).selectExpr("id as doc_id", "repeat('word ', cast(5 + id * 7 % 900 as int)) as text", "cast(id % 3 * 50 as int) as asked").coalesce(1)
+    pieces = packing.pack(words, packing.byte_level(), packing.Limits(2048, 64, 2000), "asked").toPandas()
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for row in words.limit(9).collect():
+        own = pieces[pieces.doc_id == row.doc_id]
+        assert own.loss_tokens.sum() == own.doc_tokens.iloc[0] - len(tokenizer.encode(row.text[:row.asked]).ids)
+    sums = pieces.groupby("sequence_id")[["length", "loss_tokens"]].sum()
+    assert sums.loss_tokens.max() <= 2000 and sums.length.sum() > 0.96 * 2048 * len(sums)
+
+
 def test_embeddings_equal_all_pairs(spark):
     rng = np.random.default_rng(1)
     centre = rng.standard_normal((40, 16))
@@ -233,7 +242,7 @@ def test_components(spark):
 def test_empty_tables(spark, odd):
     none = odd.limit(0)
     for function in (pii.personal_data, licenses.license_report, minhash_forest.near_duplicates, repeats.remove_repeats, digests.fingerprint_neighbours,
-                     lambda docs: packing.pack(docs, ranks())):
+                     lambda docs: packing.pack(docs, packing.byte_level())):
         assert function(none).isEmpty()
     assert caps.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).isEmpty()
 
