@@ -6,8 +6,6 @@ All but the last return rows with the columns of ``documents``.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,7 +42,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def training_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pieces of tokenized documents with their places in sequences of 2048 tokens."""
-    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return packing.pack(docs, packing.byte_level())
 
 
 STAGES = [
