@@ -37,4 +37,29 @@ LAYOUTS = [
     "<div class=content keep><p>{m}</p><ul><li>{s}</li><li>{s}</li></ul><p>{m}</p></div><form><p>{s}</p></form>",
     "<body><div class=site-header><a>{s}</a></div><div class=sidebar><p>{l}</p></div><div class=article-body keep><h1>{t}</h1><p>{m}</p><p>{s}</p></div>"
     "<div class=comments><div class=comment><p>{l}</p></div></div></body>",
+    # Pages without telling names: plain blocks, tables, single paragraphs and bare text.
+    "<body><div><ul><li><a>{s}</a></li><li><a>{s}</a></li><li><a>{s}</a></li></ul></div><div keep><div>{l}</div><div>{m}</div><div>{l}</div></div>"
+    "<div>&copy; {s}</div></body>",
+    "<body><div><a>{s}</a> <a>{s}</a></div><div keep><h1>{t}</h1><p>{l}</p><p>{m}</p></div><div>{s}</div></body>",
+    "<body><div keep>{l}</div><div keep>{m}</div><div keep>{l}</div></body>",
+    "<body><div keep><h2>{t}</h2>{l}<br><br>{l}</div><div><a>{s}</a> <a>{s}</a></div></body>",
+    "<body><table><tr><td><ul><li><a>{s}</a></li><li><a>{s}</a></li></ul></td><td keep><h1>{t}</h1><p>{l}</p><p>{m}</p></td></tr>"
+    "<tr><td>&copy; {s}</td></tr></table></body>",
+    "<body><table><tr><td><a>{s}</a><br><a>{s}</a></td><td keep>{l}<br><br>{m}</td></tr></table></body>",
+    "<p keep>{s}.</p>",
+    "<div keep>{l}</div>",
+    "{m}",
+    "{l}",
+    "{s}",
+    "<body keep>{l}<p>{m}</p>{l}</body>",
+    # Links and short lists that belong to the article.
+    "<body><nav><ul><li><a>{s}</a></li><li><a>{s}</a></li></ul></nav><article keep><h1>{t}</h1><p>{l}</p><p><a>{t}</a></p><ul><li><a>{t}</a></li>"
+    "<li><a>{s}</a></li></ul><p>{m}</p></article><footer>{s}</footer></body>",
+    "<body><div class=menu><a>{s}</a><a>{s}</a></div><main keep><p>{l}</p><ul><li><a>{t}</a></li><li><a>{t}</a></li><li><a>{t}</a></li></ul><p>{l}</p></main>"
+    "<div class=related><ul><li><a>{t}</a></li><li><a>{t}</a></li></ul></div></body>",
+    # Nothing but menus and notices.
+    "<body><nav><ul><li><a>{s}</a></li><li><a>{s}</a></li></ul></nav><footer><p>{m}</p></footer></body>",
 ]
+
+#: Layouts whose text outside all elements is main text.
+BARE = frozenset(layout for layout in LAYOUTS if layout.startswith("{"))

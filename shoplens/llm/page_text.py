@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.llm.common import map_text, strings, table
-from shoplens.llm.page_layouts import LAYOUTS
+from shoplens.llm.page_layouts import BARE, LAYOUTS
 
 BLOCKS = frozenset("html body article main section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th caption "
                    "blockquote pre figure figcaption nav header footer aside form fieldset details summary address hr center dialog menu".split())
@@ -59,6 +59,7 @@ class Element:
     size: int = 0
     linked: int = 0
     stops: int = 0
+    share: float = 0.0
 
 
 class PageParser(HTMLParser):
@@ -111,7 +112,9 @@ class PageParser(HTMLParser):
             self.new_run, self.links = True, 0
             if tag in VOID:
                 return
-            names = WORDS.findall(" ".join(named.get(x) or "" for x in ("class", "id", "role")).lower())
+            # The names of a whole page tell of its state, such as a closed menu.
+            told = () if tag in ("html", "body") else ("class", "id", "role")
+            names = WORDS.findall(" ".join(named.get(x) or "" for x in told).lower())
             self.elements.append(Element(tag, self.open[-1].element, {CUE_OF[x] for x in names if x in CUE_OF},
                                          "keep" if "keep" in named else "drop" if "drop" in named else ""))
             self.push(tag, len(self.elements) - 1)
@@ -144,13 +147,17 @@ def parse(html: str) -> PageParser:
     page = PageParser()
     page.feed(html)
     page.close()
+    total = sum(element.size for element in page.elements) or 1
+    for element in page.elements:
+        element.share = element.size / total
     return page
 
 
 def features(element: Element) -> dict[str, float]:
     size = math.log1p(element.size)
     return {"any": 1.0, f"tag {element.tag}": 1.0, **{f"cue {cue}": 1.0 for cue in element.cues}, "size": size / 5,
-            "links": element.linked / (element.size or 1), "stops": min(element.stops, 20) / (5 + size), "bare": float(not element.size)}
+            "links": element.linked / (element.size or 1), "stops": min(element.stops, 20) / (5 + size), "bare": float(not element.size),
+            "share": element.share}
 
 
 @dataclass(frozen=True)
@@ -206,7 +213,10 @@ def _filled(layout: str, rng: random.Random) -> str:
 def train(fillings: int = 6, rounds: int = 300) -> Model:
     """Fit the model to the labelled layouts, each filled several times, by gradient steps on the likelihood."""
     rng = random.Random(3)
-    pages = [parse(_filled(layout, rng)).elements for _ in range(fillings) for layout in LAYOUTS]
+    pages = []
+    for layout in LAYOUTS * fillings:
+        pages.append(parse(_filled(layout, rng)).elements)
+        pages[-1][0].mark = "keep" if layout in BARE else ""
     names = sorted({name for page in pages for element in page for name in features(element)})
     column = {name: at for at, name in enumerate(names)}
     x, first, second = (np.zeros(len(names) + 4) for _ in range(3))
