@@ -17,8 +17,8 @@ from shoplens.session import shared_dir
 TREES = 16
 #: How many values of a sorted signature texts share, from the shallowest region to the deepest.
 DEPTHS = (4, 6, 8)
-#: A region with more shingles than this is split by a longer prefix.
-REGION_SHINGLES = 64_000
+#: A region with more shingles than this, 8 MB, is split by a longer prefix.
+REGION_SHINGLES = 1 << 20
 WORD = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 SHINGLE_BITS = np.uint64(48)
 
@@ -71,29 +71,44 @@ def _sketch(n_words: int):
 
 
 def group_sets(values: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
-    """For each set the first one that it is linked to, directly or through others.
+    """For each set another one, the same for all sets that are linked directly or through others.
 
-    ``values`` holds the sets one after the other. A set that has been reached is compared with all
-    that haven't, so the search ends early where many sets are alike.
+    ``values`` holds the sets one after the other. A set that has been reached is compared with those that
+    haven't and are neither too small nor too large, so the search ends early where many sets are alike.
     """
     _, values = np.unique(values, return_inverse=True)
-    starts = np.cumsum(sizes) - sizes
+    values, starts = values.astype(np.int32), np.cumsum(sizes) - sizes
     lead = np.full(len(sizes), -1)
-    mark = np.zeros(values.max() + 1, np.int64)
+    mark = np.zeros(values.max() + 1, np.int32)
+    # The sets that are left, by size, and their values; those reached since stay until they are a quarter.
+    left = np.argsort(sizes, kind="stable")
+    places = lambda sets: np.repeat(starts[sets] - (np.cumsum(sizes[sets]) - sizes[sets]), sizes[sets]) + np.arange(sizes[sets].sum())
+    rest, ends = values[places(left)], np.cumsum(sizes[left])
+    gone = 0
     for first in range(len(sizes)):
         if lead[first] >= 0:
             continue
         lead[first] = first
+        gone += 1
         reached = [first]
-        while reached and (lead < 0).any():
+        while reached and gone < len(left):
             at = reached.pop()
-            own = values[starts[at]:starts[at] + sizes[at]]
+            own, size = values[starts[at]:starts[at] + sizes[at]], sizes[at]
+            low, high = np.searchsorted(sizes[left], [-(-percent * size // 100), 100 * size // percent + 1])
+            if low == high:
+                continue
+            near = left[low:high]
+            begin = ends[low] - sizes[near[0]]
             mark[own] = 1
-            both = np.add.reduceat(mark[values], starts)
+            both = np.add.reduceat(mark[rest[begin:ends[high - 1]]], ends[low:high] - sizes[near] - begin)
             mark[own] = 0
-            new = np.flatnonzero((lead < 0) & (100 * both >= percent * (sizes + sizes[at] - both)))
+            new = near[(lead[near] < 0) & (100 * both >= percent * (sizes[near] + size - both))]
             lead[new] = first
             reached += new.tolist()
+            gone += len(new)
+            if 4 * gone > len(left):
+                left = left[lead[left] < 0]
+                rest, ends, gone = values[places(left)], np.cumsum(sizes[left]), 0
     return lead
 
 
@@ -197,8 +212,8 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> Dat
 
     def compare(regions: DataFrame) -> DataFrame:
         wanted = regions.groupBy("doc_id").agg(F.collect_list("region").alias("regions"))
-        members = docs.join(wanted, "doc_id").mapInArrow(sets, "doc_id long, region long, shingles binary").checkpoint()
-        return (members.repartitionByRange("region").sortWithinPartitions("region")
+        members = docs.join(wanted, "doc_id").mapInArrow(sets, "doc_id long, region long, shingles binary")
+        return (members.repartition("region").sortWithinPartitions("region")
                 .mapInArrow(lambda batches: (_group(x, percent) for x in whole_groups(batches, "region")), "doc_id long, lead long").checkpoint())
 
     links, wide = compare(regions), wide.checkpoint()
