@@ -53,10 +53,16 @@ def gram_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 def _grams(batch: pa.RecordBatch) -> pa.RecordBatch:
     grams, sizes, n_words = gram_hashes(*utf8(batch.column("text")))
     offsets = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
-    return pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "n_words": pa.array(n_words, pa.int64()),
+    return pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "text_hash": batch.column("text_hash"), "n_words": pa.array(n_words, pa.int64()),
                                        "grams": pa.ListArray.from_arrays(offsets, pa.array(grams.view(np.int64)))})
 
 
+def _words(docs: DataFrame) -> DataFrame:
+    """The words' number and triples of each row, which its id and a hash of its text name."""
+    return map_text(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")), _grams,
+                    f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash long, n_words long, grams array<long>")
+
+
 def _templates(spark: SparkSession) -> DataFrame:
     """A row per word triple of each phrase and notice: a table of fixed size."""
     rows = []
@@ -67,51 +73,46 @@ def _templates(spark: SparkSession) -> DataFrame:
 
 
 def license_spans(docs: DataFrame, least_share: float = 0.7, gap: int = 3) -> DataFrame:
-    """Places of license notices: doc_id, label, phrase, first_word, n_words of the span, and share.
+    """Places of license notices: doc_id, text_hash, label, phrase, first_word, n_words of the span, and share.
 
     Every rolling word triple of every text is joined with the triples of the templates. Matches vote
     for the diagonal (word in the text minus word in the template) on which they lie. A phrase stands
     where its diagonal has all its triples. Diagonals of a notice that lie within ``gap`` words of each
-    other are one place with words put in or left out; it counts if its different triples are at least
-    ``least_share`` of the template's. Texts that are null, empty or under three words have no places.
+    other are one place with words put in or left out; it counts if its votes are at least
+    ``least_share`` of the template's triples.
+
+    Texts that are null, empty or under three words have no places, and an empty table gives no rows.
+    The places of a repeated row are given once; different texts under one id keep their own places.
     """
-    grams = map_text(docs.select("doc_id", "text"), _grams, _GRAMS.format(docs.schema["doc_id"].dataType.simpleString()))
-    hits = (grams.select("doc_id", F.posexplode("grams").alias("word", "gram"))
-            .join(F.broadcast(_templates(docs.sparkSession)), "gram"))
-    diagonals = (hits.groupBy("doc_id", "template", "label", "phrase", "n_grams", (F.col("word") - F.col("at")).alias("diagonal"))
+    hits = (_words(docs).select("doc_id", "text_hash", F.posexplode("grams").alias("word", "gram"))
+            .join(F.broadcast(_templates(docs.sparkSession)), "gram").drop("gram").distinct())
+    text = ["doc_id", "text_hash", "template", "label", "phrase", "n_grams"]
+    diagonals = (hits.groupBy(*text, (F.col("word") - F.col("at")).alias("diagonal"))
                  .agg(F.count("*").alias("votes"), F.min("word").alias("low"), F.max("word").alias("high")))
-    phrases = diagonals.where("phrase and votes = n_grams").select(
-        "doc_id", "label", "phrase", F.col("low").cast("long").alias("first_word"),
-        (F.col("n_grams") + F.lit(GRAM - 1)).cast("long").alias("n_words"), F.lit(1.0).alias("share"))
-    by_place = Window.partitionBy("doc_id", "template").orderBy("diagonal", "low")
-    new = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(by_place) > gap, F.lit(True))
-    notices = (diagonals.where("not phrase").withColumn("place", F.sum(new.cast("int")).over(by_place))
-               .groupBy("doc_id", "template", "label", "phrase", "n_grams", "place")
-               .agg(F.sum("votes").alias("votes"), F.min("low").alias("low"), F.max("high").alias("high"))
-               .withColumn("share", F.least(F.lit(1.0), F.col("votes") / F.col("n_grams")))
-               .where(F.col("share") >= least_share)
-               .select("doc_id", "label", "phrase", F.col("low").cast("long").alias("first_word"),
-                       (F.col("high") - F.col("low") + GRAM).cast("long").alias("n_words"), "share"))
-    return phrases.union(notices)
-
-
-_GRAMS = "doc_id {}, n_words long, grams array<long>"
+    by_place = Window.partitionBy("doc_id", "text_hash", "template").orderBy("diagonal")
+    new = F.col("phrase") | F.coalesce(F.col("diagonal") - F.lag("diagonal").over(by_place) > gap, F.lit(True))
+    return (diagonals.withColumn("new", new.cast("int")).withColumn("place", F.sum("new").over(by_place))
+            .groupBy(*text, "place").agg(F.sum("votes").alias("votes"), F.min("low").alias("low"), F.max("high").alias("high"))
+            .withColumn("share", F.least(F.lit(1.0), F.col("votes") / F.col("n_grams")))
+            .where(F.col("share") >= F.when(F.col("phrase"), 1.0).otherwise(least_share))
+            .select("doc_id", "text_hash", "label", "phrase", F.col("low").cast("long").alias("first_word"),
+                    (F.col("high") - F.col("low") + GRAM).cast("long").alias("n_words"), "share"))
 
 
 def license_report(docs: DataFrame) -> DataFrame:
-    """One row per document with its number of words, places of the phrases, labels and best share.
+    """One row per row of ``docs`` with its number of words, places of the phrases, labels and best share.
 
     ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` are of the phrases; ``labels`` has
     those of the notices too; ``score`` is the largest share of a template that stands in the text.
+    Repeated rows and different texts under one id, or under none, each have their own text's values.
     """
-    words = map_text(docs.select("doc_id", "text"), _grams, _GRAMS.format(docs.schema["doc_id"].dataType.simpleString()))
     base = F.when(F.col("phrase"), F.col("first_word"))
-    found = license_spans(docs).groupBy("doc_id").agg(
+    found = license_spans(docs).groupBy(F.col("doc_id").alias("doc"), F.col("text_hash").alias("hash")).agg(
         F.count(base).alias("n_base"), F.min(base).alias("first_word"), F.max(base).alias("last_word"),
         F.collect_set(F.when(F.col("phrase"), F.col("label"))).alias("base_labels"),
         F.collect_set("label").alias("labels"), F.max("share").alias("score"))
     joined = lambda name: F.concat_ws(",", F.array_sort(F.coalesce(name, F.array().cast("array<string>")))).alias(name)
-    return words.select("doc_id", "n_words").join(found, "doc_id", "left").select(
+    return _words(docs).select("doc_id", "text_hash", "n_words").join(found, F.expr("doc_id <=> doc and text_hash = hash"), "left").select(
         "doc_id", "n_words", F.coalesce("n_base", F.lit(0)).alias("n_base"), "first_word", "last_word",
         joined("base_labels"), joined("labels"), F.coalesce("score", F.lit(0.0)).alias("score"))
 

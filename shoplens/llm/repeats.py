@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -275,6 +275,26 @@ def _cut(text: bytes, ranges: np.ndarray) -> tuple[bytes, int]:
     return np.frombuffer(text, np.uint8)[~gone].tobytes(), int(gone[0] + (gone[1:] & ~gone[:-1]).sum())
 
 
+def _own_ids(docs: DataFrame) -> tuple[DataFrame, int]:
+    """``docs`` with an id for each different text, in the order of doc_id, and how many low bits of it tell texts of one doc_id apart.
+
+    Where no doc_id has several texts, that is the doc_id as it is.
+    """
+    same = F.xxhash64(F.coalesce("text", F.lit("")))
+    several = docs.groupBy("doc_id").agg(F.min(same).alias("low"), F.max(same).alias("high")).where("low < high").select("doc_id").checkpoint()
+    if several.isEmpty():
+        return docs, 0
+    numbers = (docs.select("doc_id", same.alias("same")).join(several, "doc_id", "left_semi").distinct()
+               .withColumn("number", F.row_number().over(Window.partitionBy("doc_id").orderBy("same")) - 1).checkpoint())
+    low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
+    most = numbers.agg(F.max("number")).first()[0]
+    bits = most.bit_length()
+    if max(-low, high + 1).bit_length() + bits > 63:
+        raise ValueError(f"a doc_id has {most + 1} texts, which leaves too few bits for ids up to {max(-low, high)}")
+    numbered = docs.withColumn("same", same).join(numbers, ["doc_id", "same"], "left")
+    return numbered.select((F.shiftleft("doc_id", bits) + F.coalesce("number", F.lit(0))).alias("doc_id"), "text", "row"), bits
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Remove from each text of ``docs`` (doc_id, text) every byte that lies in a string of 50 bytes which also
     starts in a text with a smaller doc_id.
@@ -283,17 +303,19 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     text; a character that lost some of its bytes goes from that text) and row, a struct of the other columns.
     Strings are judged on the texts as they came, in UTF-8.
 
-    A null text counts as empty, and texts under 50 bytes are left alone. Rows without an id are left out; for
-    rows that repeat an id, neither counts as earlier. An empty table gives no rows.
+    A null text counts as empty, and texts under 50 bytes are left alone. Rows without an id are left out; of
+    rows that repeat an id, with the same text or another, none counts as earlier. An empty table gives no rows.
     """
     shared_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
                        F.struct(*[x for x in docs.columns if x != "text"]).alias("row")).where("doc_id is not null")
+    docs, low_bits = _own_ids(docs)
+    earlier = F.shiftright("first", low_bits) < F.shiftright("doc_id", low_bits)
     bits = bucket_bits(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
     # A copy of an earlier text goes as a whole, and its strings are the earlier text's.
     texts = docs.select("doc_id", F.sha2("text", 256).alias("same"), F.octet_length("text").alias("end"))
     copies = (texts.join(texts.groupBy("same").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1"), "same")
-              .where(f"first < doc_id and end >= {LENGTH}").select("doc_id", F.lit(0).cast("long").alias("start"), F.col("end").cast("long")).checkpoint())
+              .where(earlier & (F.col("end") >= LENGTH)).select("doc_id", F.lit(0).cast("long").alias("start"), F.col("end").cast("long")).checkpoint())
     # Merge joins deal the texts by doc_id, and all uses of them share that one shuffle.
     samples = (docs.hint("merge").join(copies.select("doc_id"), "doc_id", "left_anti")
                .mapInArrow(lambda batches: _samples(batches, bits), "bucket int, docs binary, hashes binary")
@@ -305,7 +327,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     firsts = (marked.mapInArrow(lambda batches: _different(batches, bits), "bucket int, contexts binary")
               .repartition("bucket").sortWithinPartitions("bucket")
               .mapInArrow(lambda batches: (_firsts(x) for x in whole_groups(batches, "bucket", 4 << 20)), "tag long, context long, low int, high int, first long"))
-    ranges = (places.join(firsts, ["tag", "context"]).where("first < doc_id")
+    ranges = (places.join(firsts, ["tag", "context"]).where(earlier)
               .select("doc_id", (F.col("place") - F.col("high")).alias("start"), (F.col("place") - F.col("low") + LENGTH).alias("end"))
               .union(copies).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges")))
 
@@ -325,7 +347,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             "kept": pa.array([y.decode(errors="ignore") for y, _ in kept]), "row": batch.column("row")})
 
     schema = StructType.fromDDL("doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string").add(docs.schema["row"])
-    return map_text(docs.hint("merge").join(ranges, "doc_id", "left"), cut, schema)
+    return map_text(docs.hint("merge").join(ranges, "doc_id", "left"), cut, schema).withColumn("doc_id", F.shiftright("doc_id", low_bits))
 
 
 def clean_documents(spark: SparkSession, folder: str) -> DataFrame:

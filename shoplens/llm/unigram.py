@@ -26,7 +26,8 @@ class Vocabulary:
     """Pieces with log scores as a double-array trie over UTF-8 bytes.
 
     The child of state s by byte b is state ``base[s] + b`` if ``check`` of that is s; ``piece`` of a
-    state is the id that ends there, or -1.
+    state is the id that ends there, or -1. ``model`` prepares texts as its file says; without one, spaces
+    become markers and a marker goes in front.
     """
 
     text: list[bytes]
@@ -35,9 +36,20 @@ class Vocabulary:
     base: np.ndarray
     check: np.ndarray
     piece: np.ndarray
+    model: sentencepiece.SentencePieceProcessor | None = None
 
+    @property
+    def lead(self) -> int:
+        """How many markers go in front of a text."""
+        return len(self.prepare(["a"])[0]) - 1
 
-def build_vocabulary(pieces: Sequence[tuple[str, float]], byte_ids: Sequence[int]) -> Vocabulary:
+    def prepare(self, texts: list[str]) -> list[str]:
+        """``texts`` with markers for spaces, in the form that is segmented."""
+        return self.model.normalize(texts) if self.model else [SPACE + x.replace(" ", SPACE) if x else "" for x in texts]
+
+
+def build_vocabulary(pieces: Sequence[tuple[str, float]], byte_ids: Sequence[int],
+                     model: sentencepiece.SentencePieceProcessor | None = None) -> Vocabulary:
     """``pieces``: text and log score by id, with None as the text of control and byte pieces."""
     children: list[dict[int, int]] = [{}]
     ends = {0: -1}
@@ -70,7 +82,7 @@ def build_vocabulary(pieces: Sequence[tuple[str, float]], byte_ids: Sequence[int
     text = [(text or "").replace(SPACE, " ").encode() for text, _ in pieces]
     for byte, number in enumerate(byte_ids):
         text[number] = bytes([byte])
-    return Vocabulary(text, np.array([score for _, score in pieces]), np.array(byte_ids, np.int32), base, check, piece)
+    return Vocabulary(text, np.array([score for _, score in pieces]), np.array(byte_ids, np.int32), base, check, piece, model)
 
 
 def load_vocabulary(path: str) -> Vocabulary:
@@ -88,7 +100,7 @@ def load_vocabulary(path: str) -> Vocabulary:
         share = 1 / (1 - scores[usual])
         scores[usual] = np.log(share / share.sum())
     return build_vocabulary([(None if i in special else model.id_to_piece(i), scores[i]) for i in ids],
-                            [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)])
+                            [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)], model)
 
 
 def _edges(vocabulary: Vocabulary, data: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -166,10 +178,10 @@ def segment(vocabulary: Vocabulary, chunks: list[str]) -> tuple[np.ndarray, np.n
 def encode(vocabulary: Vocabulary, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all ``texts`` in a row, and how many each text has.
 
-    Spaces become markers and a marker goes in front; each different chunk between markers is
-    segmented once. An empty text has no ids.
+    Texts are prepared as the model file says, and each different chunk between markers is segmented
+    once. An empty text has no ids.
     """
-    chunks = [CHUNK.findall(SPACE + x.replace(" ", SPACE)) if x else [] for x in texts]
+    chunks = [CHUNK.findall(x) for x in vocabulary.prepare(texts)]
     codes, unique = pd.factorize(np.array([c for row in chunks for c in row], object))
     ids, sizes = segment(vocabulary, unique.tolist())
     begins = np.cumsum(sizes) - sizes
@@ -181,14 +193,15 @@ def encode(vocabulary: Vocabulary, texts: list[str]) -> tuple[np.ndarray, np.nda
 
 def decode(vocabulary: Vocabulary, ids: np.ndarray) -> str:
     """The text of ``ids``: markers are spaces, the one in front goes, byte pieces join to characters."""
-    return b"".join(map(vocabulary.text.__getitem__, ids.tolist()))[1:].decode(errors="replace")
+    return b"".join(map(vocabulary.text.__getitem__, ids.tolist()))[vocabulary.lead:].decode(errors="replace")
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Encode ``text`` of each row of ``docs``: doc_id, ids, n_ids, n_bytes (ids that spell single bytes),
     and whether decoding the ids gives the text back.
 
-    Only a text that itself holds the marker doesn't come back, as markers read as spaces. A null
+    A text doesn't come back if it holds the marker, as markers read as spaces, or if the model file has
+    its characters or spaces changed before it is segmented. A null
     text counts as empty and has no ids; repeated rows are encoded each; an empty table gives no rows.
     """
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:

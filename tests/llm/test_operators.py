@@ -5,10 +5,13 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import tempfile
 import zlib
 
 import numpy as np
 import pytest
+import sentencepiece
+from sentencepiece import sentencepiece_model_pb2
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -55,6 +58,25 @@ def test_pieces_give_the_text_back_and_score_best(odd):
         assert small.score[ids].sum() == pytest.approx(best(" " + text)) and unigram.decode(small, ids) == text
 
 
+def test_texts_are_prepared_as_the_model_file_says():
+    """A small model written by hand, with the library's usual preparation of texts."""
+    usual = sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc", add_dummy_prefix=True, escape_whitespaces=True, remove_extra_whitespaces=True)
+    model = sentencepiece_model_pb2.ModelProto.FromString(usual.serialized_model_proto())
+    model.trainer_spec.model_type, model.trainer_spec.byte_fallback = 1, True
+    kinds = [("<unk>", 0, 2), ("<s>", 0, 3), ("</s>", 0, 3), *[(f"<0x{x:02X}>", 0, 6) for x in range(256)]]
+    own = [(x, -1.37 * k - 1.5, 1) for k, x in enumerate(["▁", "fi", "▁a", "a", "ve", "b", "f", "i", "ab", "v", "▁ab", "e", "1"])]
+    del model.pieces[:]
+    for piece, score, kind in kinds + own:
+        model.pieces.add(piece=piece, score=score, type=kind)
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "small.model")
+    with open(path, "wb") as file:
+        file.write(model.SerializeToString())
+    library, vocabulary = sentencepiece.SentencePieceProcessor(model_file=path), unigram.load_vocabulary(path)
+    for text in ("  ﬁve  a ", "ab\nab", "", " ", "①a ｆ", "é abba", "five ab a"):
+        ids, _ = unigram.encode(vocabulary, [text])
+        assert ids.tolist() == library.encode(text) and unigram.decode(vocabulary, ids) == library.decode(ids.tolist())
+
+
 def test_personal_data_equals_plain_patterns(odd, documents):
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
                 "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
@@ -166,6 +188,15 @@ def test_licenses_equal_a_word_scan(odd, documents):
             assert row.base_labels == ",".join(sorted({x[1] for x in found}))
 
 
+def test_notices_in_repeated_rows_and_under_one_id(spark):
+    """Made-up rows: a repeated one, two texts under one id, and one without an id."""
+    rows = [(1, "Under the MIT license."), (1, "Under the MIT license."), (2, "a cc by nc b cc by nc"), (2, "nothing of the kind"),
+            (None, "see Apache License, Version 2"), (None, None)]
+    got = licenses.license_report(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_base, r.base_labels) for r in got) == [
+        (0, 0, 0, ""), (0, 5, 1, "apache-2"), (1, 4, 1, "mit"), (1, 4, 1, "mit"), (2, 4, 0, ""), (2, 8, 2, "cc-by-nc")]
+
+
 def test_quality_on_held_out_labels(spark, odd, small_dir):
     folder = small_dir.replace("sf0.001", "sf0.01")
     scores = line_quality.score_documents(spark, folder).join(table(spark, folder, "labels"), "doc_id").where("held_out").toPandas()
@@ -233,6 +264,16 @@ def test_repeats_equal_a_scan_of_all_strings(odd, monkeypatch, bucket_bytes):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.kept_sha256) for r in repeats.remove_repeats(odd).collect()} == expected
 
 
+def test_repeats_between_texts_under_one_id(spark):
+    """Made-up rows: neither text of an id is earlier than the other, and each loses its own strings only."""
+    one, two, three = (" ".join(f"{x}{k}" for k in range(40)) for x in "abc")
+    rows = [(1, one), (2, two + one), (2, three), (2, three + two), (2, three), (3, two), (4, one), (4, two[:60]), (-5, three[:70])]
+    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_bytes, r.n_removed) for r in got) == sorted(
+        (doc, len(text), gone) for (doc, text), gone in zip(rows, [0, len(one), 70, 70, 70, len(two), len(one), 60, 0]))
+    assert all(r.row.doc_id == r.doc_id for r in got)
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, 101), (101, 100), (7, 7), (None, 3)]
     got = dict(map(tuple, components.connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()))
