@@ -3,7 +3,7 @@
 CSV options keep every value intact: RFC 4180 quoting with doubled quotes,
 multi-line fields for descriptions with line breaks, UTF-8, no trimming of
 spaces, microsecond
-timestamps, and an explicit marker so null and empty text stay apart.
+timestamps. A null is an empty field and an empty text a quoted one, so they stay apart.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from shoplens.schemas import CART_LINES, DIM_PRODUCTS, FACT_ORDERS
 
-# A code point that Unicode keeps out of texts, so that no value reads as a null.
+# What the reader takes an empty field for: a code point that Unicode keeps out of texts. It is never written.
 NULL_MARK = "\ufdd0"
 
 CSV_OPTIONS = {
@@ -25,7 +25,6 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": NULL_MARK,
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "dateFormat": "yyyy-MM-dd",
 }
@@ -50,12 +49,12 @@ STAGED_SCHEMAS = {
 
 def write_staged_csv(df: DataFrame, path: str) -> None:
     """Write a headed, quoted UTF-8 CSV folder, replacing what was there."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS, emptyValue='""').csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS, nullValue="", emptyValue='""').csv(path)
 
 
 def read_staged_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a staged CSV folder with its explicit schema; a missing folder is an error."""
-    return spark.read.schema(STAGED_SCHEMAS[name]).options(**CSV_OPTIONS, emptyValue="").csv(path)
+    return spark.read.schema(STAGED_SCHEMAS[name]).options(**CSV_OPTIONS, nullValue=NULL_MARK, emptyValue="").csv(path)
 
 
 def stage_feeds_csv(spark: SparkSession, products: DataFrame, cart_lines: DataFrame,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.calendar import add_calendar
 from shoplens.functions.formatting import format_inr
 from shoplens.functions.stats import normal_two_sided_p, student_t_two_sided_p
-from shoplens.operators import cohorts, customers, experiments, forecast, reports, sales
+from shoplens.operators import cohorts, customers, experiments, feed_quality, forecast, reports, sales
 from shoplens.operators.orders import price_amount
 from shoplens.operators.products import extract_rating, inr_price, map_category
 from tests.builders import fact_table
@@ -288,3 +288,26 @@ def test_utc_dates_do_not_follow_the_session_zone(spark):
         assert row.d == dt.date(2024, 1, 1) and row.h == 1_704_070_800_000_000
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_broken_keys_and_missing_values_are_counted(spark):
+    orders = spark.createDataFrame([("ORD-1",), ("ORD-1",), ("ORD-1",), ("ORD-2",), ("ORD-3",)], "order_id string")
+    day = dt.date(2024, 5, 1)
+    classified = spark.createDataFrame([(day, 10.0, "West"), (None, 10.0, None), (day, None, None)],
+                                       "order_date date, price_inr double, zone string")
+    feed = spark.createDataFrame([(1, "Desk"), (1, None), (2, None), (2, None), (2, None), (3, "Lamp")], "id long, title string")
+    products = spark.createDataFrame([(1,), (3,)], "product_id long")
+    lines = spark.createDataFrame([(1,), (2,), (9,), (None,), (3,)], "product_id long")
+    got = dict(map(tuple, feed_quality.constraint_violations(orders, classified, feed, products, lines).collect()))
+    assert got == {"order_duplicate_rows": 2, "order_null_date": 1, "order_unpriced_product": 1, "order_unknown_city": 2,
+                   "product_duplicate_rows": 3, "product_without_title": 1, "cart_unknown_product": 3}
+    none = feed_quality.constraint_violations(*(x.limit(0) for x in (orders, classified, feed, products, lines))).collect()
+    assert [r.violations for r in none] == [0] * 7
+
+
+def test_rupee_report_labels(spark):
+    summary = spark.createDataFrame([("Electronics", 50_060_000, 1_234_567, 12.34), ("Beauty", 250_000, 1_000, 0.0), ("Other", 999, 7, 100.0)],
+                                    "category string, total_revenue long, total_orders long, return_rate_pct double")
+    assert [tuple(r) for r in reports.inr_report(summary).collect()] == [
+        ("Electronics", 50_060_000, "₹5.01 Cr", "1,234,567", "12.3%"), ("Beauty", 250_000, "₹2.5L", "1,000", "0.0%"),
+        ("Other", 999, "₹999", "7", "100.0%")]
