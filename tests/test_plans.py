@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 
-from shoplens.operators import experiments, feed_quality, sales, topk
-from shoplens.plans import jobs, warehouse
+from shoplens.operators import experiments, feed_quality, journeys, orders, rollups, sales, topk
+from shoplens.plans import dashboard, jobs, warehouse
+from shoplens.sources import staging
 from shoplens.sources.feeds import read_feed
 
 
@@ -48,3 +49,9 @@ def test_filter_on_stored_fact_table_prunes_months(spark, small_dir):
     text = plan(filtered)
     assert "PartitionFilters: [isnotnull(month" in text and "2024-10" in text
     assert "PushedFilters" in text
+
+
+def test_order_versions_are_not_sorted_before_the_shuffle(spark, small_dir):
+    text = plan(orders.latest_order_versions(read_feed(spark, small_dir, "order_feed")))
+    assert text.count("Exchange") == 1
+    assert "Sort" not in text.split("Exchange")[1]
