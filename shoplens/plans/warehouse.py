@@ -3,8 +3,8 @@
 Every table is replaced as a whole, so running the load again on the same
 feeds, also after a stop midway, leaves the same contents. Order versions
 are deduplicated and classified once; the shared folder keeps the result for
-the kept facts, the quarantine and the checks. The fact table is written partitioned by month with
-AQE rebalancing, so a large month is split across many tasks and files.
+the kept facts, the quarantine and the checks. The fact table is written partitioned by month, by
+the tasks that hold its rows, so a large month is split across many tasks and files.
 """
 
 from __future__ import annotations
@@ -79,8 +79,11 @@ def _ts(value: dt.datetime):
 
 
 def write_fact_orders(fact: DataFrame, path: str) -> None:
-    """Write the fact table partitioned by month, files sorted by date for pruning."""
-    (fact.hint("rebalance", "month").sortWithinPartitions("month", "date")
+    """Write the fact table partitioned by month, files sorted by date for pruning.
+
+    Each task writes a file for every month it holds. The wide fact rows are not shuffled again for that.
+    """
+    (fact.sortWithinPartitions("month", "date")
      .write.mode("overwrite").partitionBy("month").parquet(path))
 
 
@@ -213,7 +216,7 @@ def build_warehouse(spark: SparkSession, feeds: Feeds, root: str, api_source: st
     orders.classify_orders(orders.latest_order_versions(feeds.orders), product_table,
                            feeds.geo).write.parquet(latest)
     classified = spark.read.parquet(latest)
-    write_fact_orders(orders.enrich_orders(classified, stamp), layout.fact_orders)
+    write_fact_orders(orders.enrich_orders(classified, stamp).hint("rebalance", "month"), layout.fact_orders)
     orders.quarantine_rows(classified).write.mode("overwrite").parquet(layout.quarantine)
     fact = read_fact_orders(spark, layout.fact_orders)
 

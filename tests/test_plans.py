@@ -55,3 +55,11 @@ def test_order_versions_are_not_sorted_before_the_shuffle(spark, small_dir):
     text = plan(orders.latest_order_versions(read_feed(spark, small_dir, "order_feed")))
     assert text.count("Exchange") == 1
     assert "Sort" not in text.split("Exchange")[1]
+
+
+def test_fact_rows_are_written_by_the_tasks_that_hold_them(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    month = jobs.fact_rows(spark, small_dir).where("month = '2024-10'").repartition(3)
+    warehouse.write_fact_orders(month, f"{root}/fact")
+    stored = warehouse.read_fact_orders(spark, f"{root}/fact")
+    assert len(stored.inputFiles()) == 3 and stored.count() == month.count()
