@@ -18,8 +18,11 @@ from shoplens.operators.ranking import attach_scalars
 
 
 def first_arrivals(events: DataFrame, columns: list[str]) -> DataFrame:
-    """Each event once, with ``columns`` as they were in its first arrival."""
-    return (events.groupBy("event_id").agg(F.min(F.struct("received_at", *columns)).alias("event"))
+    """Each event once, with ``columns`` as they were in its first arrival.
+
+    Few events arrive twice, so they are dealt out by id before they are sorted by it, not sorted on both sides.
+    """
+    return (events.select("event_id", "received_at", *columns).repartition("event_id").groupBy("event_id").agg(F.min(F.struct("received_at", *columns)).alias("event"))
             .select("event_id", "event.*").drop("received_at"))
 
 

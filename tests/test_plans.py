@@ -63,3 +63,9 @@ def test_fact_rows_are_written_by_the_tasks_that_hold_them(spark, small_dir):
     warehouse.write_fact_orders(month, f"{root}/fact")
     stored = warehouse.read_fact_orders(spark, f"{root}/fact")
     assert len(stored.inputFiles()) == 3 and stored.count() == month.count()
+
+
+def test_events_are_not_sorted_before_the_shuffle(spark, small_dir):
+    text = plan(journeys.first_arrivals(read_feed(spark, small_dir, "site_events"), ["session_id", "event_ts"]))
+    assert text.count("Exchange") == 1
+    assert "Sort" not in text.split("Exchange")[1]
