@@ -23,37 +23,43 @@ from shoplens.session import shared_dir
 def dashboard_results(fact: DataFrame) -> dict[str, Callable[[], DataFrame]]:
     """Every result the dashboard shows, by name, as lazy builders over ``fact``.
 
-    The RFM segments feed two results and are computed (and checkpointed)
-    once, on first use.
+    Tables that feed several results are computed (and checkpointed) once, on first use.
     """
-    segments: list[DataFrame] = []
-    lock = Lock()
+    def once(build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+        made: list[DataFrame] = []
+        lock = Lock()
 
-    def rfm() -> DataFrame:
-        with lock:
-            if not segments:
-                segments.append(pin(customers.rfm_segments(fact)))
-            return segments[0]
+        def get() -> DataFrame:
+            with lock:
+                if not made:
+                    made.append(pin(build()))
+                return made[0]
+        return get
+
+    categories = once(lambda: sales.category_summary(fact))
+    cities = once(lambda: sales.city_performance(fact))
+    rfm = once(lambda: customers.customer_rfm(fact))
+    segments = once(lambda: customers.segments_from_rfm(customers.with_recency(rfm())))
 
     return {
         "kpis": lambda: sales.kpis(fact),
         "kpi_growth": lambda: sales.kpi_growth(fact),
         "monthly_revenue": lambda: sales.monthly_revenue(fact),
         "weekly_trend": lambda: sales.weekly_trend(fact),
-        "category_summary": lambda: sales.category_summary(fact),
-        "city_performance": lambda: sales.city_performance(fact),
+        "category_summary": categories,
+        "city_performance": cities,
         "payment_summary": lambda: sales.payment_summary(fact),
         "ab_summary": lambda: sales.ab_summary(fact),
-        "customer_rfm": lambda: customers.customer_rfm(fact),
+        "customer_rfm": rfm,
         "category_share": lambda: sales.category_share(fact),
         "status_mix": lambda: sales.status_mix(fact),
-        "category_leaders": lambda: sales.category_leaders(sales.category_summary(fact)),
-        "top_cities": lambda: sales.top_cities(sales.city_performance(fact)),
-        "city_leaders": lambda: sales.city_leaders(sales.top_cities(sales.city_performance(fact))),
+        "category_leaders": lambda: sales.category_leaders(categories()),
+        "top_cities": lambda: sales.top_cities(cities()),
+        "city_leaders": lambda: sales.city_leaders(sales.top_cities(cities())),
         "top_products": lambda: topk.top_products(fact),
         "recent_orders": lambda: topk.recent_orders(fact),
-        "rfm_summary": lambda: customers.rfm_summary(rfm()),
-        "segment_share": lambda: customers.segment_share(rfm()),
+        "rfm_summary": lambda: customers.rfm_summary(segments()),
+        "segment_share": lambda: customers.segment_share(segments()),
         "actuals_and_forecast": lambda: forecast.actuals_and_forecast(fact),
         "cohort_retention": lambda: cohorts.cohort_retention(cohorts.cohort_counts(fact)),
         "ab_test_all": lambda: experiments.ab_test_all(fact),

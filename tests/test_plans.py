@@ -69,3 +69,13 @@ def test_events_are_not_sorted_before_the_shuffle(spark, small_dir):
     text = plan(journeys.first_arrivals(read_feed(spark, small_dir, "site_events"), ["session_id", "event_ts"]))
     assert text.count("Exchange") == 1
     assert "Sort" not in text.split("Exchange")[1]
+
+
+def test_dashboard_computes_shared_tables_once(spark, small_dir, monkeypatch):
+    calls = []
+    build = sales.city_performance
+    monkeypatch.setattr(sales, "city_performance", lambda fact: calls.append(1) or build(fact))
+    results = dashboard.dashboard_results(jobs.fact_rows(spark, small_dir))
+    for name in ("city_performance", "top_cities", "city_leaders"):
+        assert results[name]().count() > 0
+    assert len(calls) == 1
