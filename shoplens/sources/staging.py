@@ -17,6 +17,9 @@ from shoplens.schemas import CART_LINES, DIM_PRODUCTS, FACT_ORDERS
 # What the reader takes an empty field for: a code point that Unicode keeps out of texts. It is never written.
 NULL_MARK = "\ufdd0"
 
+# A file whose fields may hold line breaks is read whole by one task, so large tables are written as many files.
+ROWS_PER_FILE = 250_000
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -49,7 +52,8 @@ STAGED_SCHEMAS = {
 
 def write_staged_csv(df: DataFrame, path: str) -> None:
     """Write a headed, quoted UTF-8 CSV folder, replacing what was there."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS, nullValue="", emptyValue='""').csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS, nullValue="", emptyValue='""',
+                                         maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def read_staged_csv(spark: SparkSession, path: str, name: str) -> DataFrame:

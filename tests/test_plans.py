@@ -79,3 +79,12 @@ def test_dashboard_computes_shared_tables_once(spark, small_dir, monkeypatch):
     for name in ("city_performance", "top_cities", "city_leaders"):
         assert results[name]().count() > 0
     assert len(calls) == 1
+
+
+def test_staged_csv_is_split_into_files_of_limited_length(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(staging, "ROWS_PER_FILE", 100)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = jobs.fact_rows(spark, small_dir).select(*staging.STAGED_ORDER_COLUMNS).limit(950).coalesce(1)
+    staging.write_staged_csv(rows, f"{root}/orders")
+    stored = staging.read_staged_csv(spark, f"{root}/orders", "orders")
+    assert len(stored.inputFiles()) == 10 and stored.count() == 950
