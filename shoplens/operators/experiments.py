@@ -294,13 +294,16 @@ def ab_test_by_customer(fact: DataFrame, metrics: list[str] | None = None) -> Da
     without orders leaves its mean and what depends on it null.
     """
     metrics = metrics or ALL_METRICS
-    values = (fact.where(F.col("ab_group").isin(*ARMS)).select("customer_id", "ab_group", F.inline(F.array(*[
-        F.struct(F.lit(m).alias("metric"), F.col(check_metric(m)).cast("double").alias("value")) for m in metrics])))
-        .where("value is not null"))
-    per_arm = [part for arm, name in zip(ARMS, "ab") for part in (
-        F.count_if(F.col("ab_group") == arm).alias(f"k_{name}"),
-        F.sum(F.when(F.col("ab_group") == arm, F.col("value")).otherwise(0)).alias(f"s_{name}"))]
-    customers = values.groupBy("metric", "customer_id").agg(*per_arm)
+    # One row per customer holds all metrics until the orders are summed up: a row per metric would take
+    # several times the memory and shuffle.
+    per_arm = [part for m in metrics for arm, name in zip(ARMS, "ab") for part in (
+        F.count(F.when(F.col("ab_group") == arm, F.col(check_metric(m)))).alias(f"{m}_k_{name}"),
+        F.coalesce(F.sum(F.when(F.col("ab_group") == arm, F.col(m).cast("double"))), F.lit(0.0)).alias(f"{m}_s_{name}"))]
+    customers = (fact.where(F.col("ab_group").isin(*ARMS)).groupBy("customer_id").agg(*per_arm)
+                 .select("customer_id", F.inline(F.array(*[
+                     F.struct(F.lit(m).alias("metric"), *[F.col(f"{m}_{part}").alias(part) for part in ("k_a", "s_a", "k_b", "s_b")])
+                     for m in metrics])))
+                 .where("k_a + k_b > 0"))
     means = customers.groupBy("metric").agg(
         F.count(F.lit(1)).alias("customers"), F.sum("k_a").alias("n_a"), F.sum("k_b").alias("n_b"),
         F.try_divide(F.sum("s_a"), F.sum("k_a")).alias("mean_a"), F.try_divide(F.sum("s_b"), F.sum("k_b")).alias("mean_b"))

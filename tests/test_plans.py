@@ -88,3 +88,9 @@ def test_staged_csv_is_split_into_files_of_limited_length(spark, small_dir, monk
     staging.write_staged_csv(rows, f"{root}/orders")
     stored = staging.read_staged_csv(spark, f"{root}/orders", "orders")
     assert len(stored.inputFiles()) == 10 and stored.count() == 950
+
+
+def test_customer_ab_test_keeps_one_row_per_customer_in_the_shuffle(spark, small_dir):
+    text = plan(experiments.ab_test_by_customer(jobs.fact_rows(spark, small_dir)))
+    assert "Exchange hashpartitioning(customer_id" in text
+    assert "Exchange hashpartitioning(metric#" not in text.split("Exchange hashpartitioning(customer_id")[-1]
