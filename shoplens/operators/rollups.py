@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.calendar import month_key, month_start, utc_date
@@ -22,17 +22,27 @@ def sales_cube(fact: DataFrame) -> DataFrame:
     ``level`` names the columns that a row keeps, such as 'month+city'; the others are totals and null.
     Orders without a city are a city of their own.
 
-    The orders are reduced to one row per customer and finest group before they are copied to the
-    eight levels, and customers are counted anew at each.
+    Sums of the eight levels come from those of the finest groups. Customers are counted anew at each
+    level: all groups that one bought in are brought together, so that the customer is counted once for
+    each total without a row per customer and level being kept.
     """
-    finest = fact.groupBy(*CUBE_COLUMNS, "customer_id").agg(
+    finest = fact.groupBy(*CUBE_COLUMNS).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("revenue"), F.sum("is_returned").alias("returns"))
-    sums = [F.sum(c).alias(c) for c in ("orders", "revenue", "returns")]
-    levels = [[c for i, c in enumerate(CUBE_COLUMNS) if kept >> i & 1] for kept in range(2 ** len(CUBE_COLUMNS))]
-    people = (finest.groupingSets([[*kept, "customer_id"] for kept in levels], *CUBE_COLUMNS, "customer_id")
-              .agg(F.grouping_id().alias("totalled"), *sums))
-    level = F.concat_ws("+", *[F.when(F.col("totalled").bitwiseAND(8 >> i) == 0, F.lit(c)) for i, c in enumerate(CUBE_COLUMNS)])
-    rows = people.groupBy("totalled", *CUBE_COLUMNS).agg(*sums, F.count(F.lit(1)).alias("unique_customers"))
+    sums = finest.cube(*CUBE_COLUMNS).agg(
+        F.grouping_id().alias("totalled"), *[F.sum(c).alias(c) for c in ("orders", "revenue", "returns")])
+
+    def groups_at(totalled: int) -> Column:
+        def kept(group: Column) -> Column:
+            return F.struct(F.lit(totalled).cast("long").alias("totalled"), *[
+                (F.lit(None).cast("string") if totalled & 4 >> i else group[c]).alias(c) for i, c in enumerate(CUBE_COLUMNS)])
+        return F.array_distinct(F.transform("groups", kept))
+
+    customers = (fact.select("customer_id", *CUBE_COLUMNS).distinct().repartition("customer_id")
+                 .groupBy("customer_id").agg(F.collect_list(F.struct(*CUBE_COLUMNS)).alias("groups")))
+    people = (customers.select(F.explode(F.array(*map(groups_at, range(2 ** len(CUBE_COLUMNS))))).alias("level"))
+              .select(F.inline("level")).groupBy("totalled", *CUBE_COLUMNS).agg(F.count(F.lit(1)).alias("unique_customers")))
+    rows = join_null_safe(sums, people, ["totalled", *CUBE_COLUMNS])
+    level = F.concat_ws("+", *[F.when(F.col("totalled").bitwiseAND(4 >> i) == 0, F.lit(c)) for i, c in enumerate(CUBE_COLUMNS)])
     return rows.select(
         F.when(level == "", "all").otherwise(level).alias("level"), *CUBE_COLUMNS,
         F.col("orders").alias("total_orders"), F.col("revenue").alias("total_revenue"),

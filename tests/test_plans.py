@@ -94,3 +94,9 @@ def test_customer_ab_test_keeps_one_row_per_customer_in_the_shuffle(spark, small
     text = plan(experiments.ab_test_by_customer(jobs.fact_rows(spark, small_dir)))
     assert "Exchange hashpartitioning(customer_id" in text
     assert "Exchange hashpartitioning(metric#" not in text.split("Exchange hashpartitioning(customer_id")[-1]
+
+
+def test_sales_cube_copies_no_customers_to_its_levels(spark, small_dir):
+    text = plan(rollups.sales_cube(jobs.fact_rows(spark, small_dir)))
+    copies = [line for line in text.splitlines() if "Expand" in line]
+    assert copies and not any("customer_id" in line for line in copies)
