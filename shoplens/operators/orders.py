@@ -21,12 +21,12 @@ REASON_UNPRICED = "unpriced_product"
 QUARANTINE_COLUMNS = ["order_id", "customer_id", "product_id", "order_date", "ingested_at", "reason"]
 
 
-def latest_order_versions(order_feed: DataFrame) -> DataFrame:
+def latest_order_versions(order_feed: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per order_id: the version with the latest ingested_at (then greatest status).
 
     Exact re-deliveries collapse; corrected versions replace earlier ones.
     """
-    return latest_per_key(order_feed, ["order_id"], ["ingested_at", "status"])
+    return latest_per_key(order_feed, ["order_id"], ["ingested_at", "status"], partitions)
 
 
 def price_amount(unit_price: Column, quantity: Column, discount: Column,
@@ -91,14 +91,15 @@ def quarantine_rows(classified: DataFrame) -> DataFrame:
 
 
 def build_fact_orders(order_feed: DataFrame, products: DataFrame, city_geo: DataFrame,
-                      loaded_at: Column | None = None) -> DataFrame:
+                      loaded_at: Column | None = None, partitions: int | None = None) -> DataFrame:
     """The enriched order fact table, one row per kept order_id.
 
     ``products`` is the product dimension of ``load_products``. Orders whose
     latest version has no date or no priced product are left out; see
-    ``quarantined_orders`` for them.
+    ``quarantined_orders`` for them. ``partitions`` is the number of
+    partitions that order versions are dealt out to.
     """
-    classified = classify_orders(latest_order_versions(order_feed), products, city_geo)
+    classified = classify_orders(latest_order_versions(order_feed, partitions), products, city_geo)
     return enrich_orders(classified, loaded_at)
 
 

@@ -24,6 +24,13 @@ from shoplens.session import run_dir
 from shoplens.sources.feeds import Feeds
 
 
+# Order feed bytes (Parquet) per partition of the fact build: some 300,000 to 500,000 orders, which a task sorts in memory.
+FEED_BYTES_PER_PARTITION = 8 << 20
+
+# Price lists up to this many products (some 50 MB in memory) are sent to every executor.
+BROADCAST_PRODUCTS = 500_000
+
+
 @dataclass(frozen=True)
 class WarehouseLayout:
     """Folders of the warehouse tables under one root."""
@@ -108,33 +115,54 @@ def load_finished(spark: SparkSession, layout: WarehouseLayout) -> bool:
             and not fact_is_missing_or_empty(spark, layout.fact_orders))
 
 
+def feed_files(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
+    """Path, length and modification time of the feeds' files, listed without reading any file content."""
+    paths = [f"{folder.rstrip('/')}/{n}.parquet" for n in names]
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+            .select("path", "length", "modificationTime"))
+
+
 def feed_fingerprint(spark: SparkSession, folder: str, names: list[str]) -> str:
     """A digest of the feed files' paths, sizes and modification times.
 
-    Listed with the binary-file source without reading any file content, and summed up as hashes,
-    so that no task holds all names.
+    They are summed up as hashes, so that no task holds all names.
     """
-    paths = [f"{folder.rstrip('/')}/{n}.parquet" for n in names]
-    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
-               .select("path", "length", "modificationTime")
+    listing = (feed_files(spark, folder, names)
                .agg(F.count("*"), *[
                    F.sum(F.xxhash64(F.lit(seed), "path", "length", "modificationTime").cast("decimal(38,0)"))
                    for seed in (1, 2)]))
     return hashlib.sha256(repr(tuple(listing.first())).encode()).hexdigest()
 
 
+def stored_price_list(spark: SparkSession, product_feed: DataFrame) -> DataFrame:
+    """The product columns that fact rows need, written to the shared folder and read back.
+
+    A list of up to ``BROADCAST_PRODUCTS`` is broadcast, so the wide order rows aren't shuffled
+    again to be priced. A longer one is dealt out by product and looked up in hash tables, without
+    sorting the orders; adaptive execution splits hot products.
+    """
+    path = run_dir(spark, "price-list")
+    (products.load_products(product_feed)
+     .select("product_id", "product_name", "category_mapped", "price_inr").write.parquet(path))
+    prices = spark.read.parquet(path)
+    return prices.hint("broadcast" if prices.count() <= BROADCAST_PRODUCTS else "shuffle_hash")
+
+
 def stored_fact_orders(spark: SparkSession, feeds: Feeds, folder: str, root: str) -> DataFrame:
     """The fact table of a feed snapshot: built and written once, then read.
 
     The table lives under ``root`` in a folder named by the fingerprint of
     the order, product and city feeds, so a changed feed builds a new one.
-    Reads prune by month like any stored fact table.
+    Reads prune by month like any stored fact table. The build has as many
+    partitions as the order feed's size asks for, so its sorts stay in memory.
     """
     key = feed_fingerprint(spark, folder, ["order_feed", "product_feed", "city_geo"])
     path = f"{root.rstrip('/')}/fact-{key[:24]}"
     if not write_completed(spark, path):
-        dim = products.load_products(feeds.products)
-        write_fact_orders(orders.build_fact_orders(feeds.orders, dim, feeds.geo), path)
+        size = feed_files(spark, folder, ["order_feed"]).agg(F.sum("length")).first()[0] or 0
+        write_fact_orders(orders.build_fact_orders(
+            feeds.orders, stored_price_list(spark, feeds.products), feeds.geo,
+            partitions=size // FEED_BYTES_PER_PARTITION + 1), path)
     return read_fact_orders(spark, path)
 
 

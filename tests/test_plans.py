@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark.sql import functions as F
+
 from shoplens.operators import experiments, feed_quality, journeys, orders, rollups, sales, topk
 from shoplens.plans import dashboard, jobs, warehouse
 from shoplens.sources import staging
-from shoplens.sources.feeds import read_feed
+from shoplens.sources.feeds import load_feeds, read_feed
 
 
 def plan(df) -> str:
@@ -65,6 +67,31 @@ def test_fact_rows_are_written_by_the_tasks_that_hold_them(spark, small_dir):
     assert len(stored.inputFiles()) == 3 and stored.count() == month.count()
 
 
+def test_fact_build_has_partitions_in_proportion_to_the_feed(spark, small_dir, monkeypatch):
+    size = warehouse.feed_files(spark, small_dir, ["order_feed"]).first()["length"]
+    monkeypatch.setattr(warehouse, "FEED_BYTES_PER_PARTITION", size // 6 + 1)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    stored = warehouse.stored_fact_orders(spark, load_feeds(spark, small_dir), small_dir, root)
+    files = stored.where("month = '2024-10'").select(F.input_file_name().alias("file"))
+    assert files.distinct().count() == 6
+    assert stored.count() == jobs.built_fact_rows(spark, small_dir).count()
+
+
+def test_orders_are_priced_without_a_second_shuffle_or_sort(spark, small_dir, monkeypatch):
+    feeds = load_feeds(spark, small_dir)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        short = orders.classify_orders(feeds.orders, warehouse.stored_price_list(spark, feeds.products), None)
+        assert "BroadcastHashJoin" in plan(short) and "hashpartitioning" not in plan(short)
+        monkeypatch.setattr(warehouse, "BROADCAST_PRODUCTS", 1)
+        long = orders.classify_orders(feeds.orders, warehouse.stored_price_list(spark, feeds.products), None)
+        assert "ShuffledHashJoin" in plan(long) and "Sort" not in plan(long)
+        assert long.exceptAll(short).isEmpty() and long.count() == short.count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_events_are_not_sorted_before_the_shuffle(spark, small_dir):
     text = plan(journeys.first_arrivals(read_feed(spark, small_dir, "site_events"), ["session_id", "event_ts"]))
     assert text.count("Exchange") == 1
